@@ -26,7 +26,7 @@ def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFram
 def anti_join(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
     """Rows of ``left`` whose key equals no key of ``right``; NULLs match nothing."""
     rk = right_key or key
-    return left.join(distinct_keys(right, rk, key), on=key, how="left_anti")
+    return left.join(distinct_keys(right, rk, key), on=key, how="left_anti").select(*left.columns)
 
 
 def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
@@ -40,4 +40,5 @@ def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None =
         return left
     if stats["null_keys"] > 0:
         return left.where(F.lit(False))
-    return left.where(F.col(key).isNotNull()).join(distinct_keys(right, rk, key), on=key, how="left_anti")
+    kept = left.where(F.col(key).isNotNull()).join(distinct_keys(right, rk, key), on=key, how="left_anti")
+    return kept.select(*left.columns)

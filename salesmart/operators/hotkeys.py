@@ -61,14 +61,17 @@ def split_hot_key_join(
         raise ValueError(f"unsupported join type {how!r}")
     if how in ("left_semi", "left_anti"):
         right = right.where(F.col(key).isNotNull()).select(key).distinct()
+        order = list(left.columns)
+    else:
+        order = list(left.columns) + [c for c in right.columns if c != key]
     hot = hot_keys(left, key, hot_share, min_rows)
     if not hot:
-        return left.join(right, on=key, how=how)
+        return left.join(right, on=key, how=how).select(*order)
     is_hot = F.col(key).isin(hot)
     hot_right = right.where(is_hot)
     if hot_right.count() > len(hot):
         # The right side is not keyed after all: no size bound, no broadcast.
-        return left.join(right, on=key, how=how)
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), on=key, how=how)
+        return left.join(right, on=key, how=how).select(*order)
+    hot_part = left.where(is_hot).join(F.broadcast(hot_right), on=key, how=how).select(*order)
     cold_part = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot), on=key, how=how)
-    return hot_part.unionByName(cold_part)
+    return hot_part.unionByName(cold_part.select(*order))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import settings
-from salesmart.plans import reports
+from salesmart.plans import analytics, quality, reports
 from salesmart.tables import read_tables
 
 
@@ -68,3 +68,149 @@ def customers_without_ship_to_report(spark: SparkSession, source_dir: str) -> Da
 def invalid_postal_codes_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers of addresses whose code is not six characters, stamped with the run date."""
     return _report("invalid_postal_codes", spark, source_dir)
+
+
+# Report variants and analytics
+
+
+def unsold_items_plain_anti_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items on no order line, ignoring NULL item ids on lines."""
+    return analytics.unsold_items_plain_anti(read_tables(spark, source_dir), settings.run_date(spark))
+
+
+def customers_without_ship_to_plain_anti_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with no delivery address, ignoring NULL customer ids on addresses."""
+    return analytics.customers_without_ship_to_plain_anti(read_tables(spark, source_dir), settings.run_date(spark))
+
+
+def items_unsold_previous_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items with no line dated in the month before the run date."""
+    return analytics.items_unsold_previous_month(read_tables(spark, source_dir), settings.run_date(spark))
+
+
+def customers_shipped_previous_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with an address row created in the month before the run date."""
+    return analytics.customers_shipped_previous_month(read_tables(spark, source_dir), settings.run_date(spark))
+
+
+def invalid_postal_codes_previous_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last month's address rows with a missing or malformed code."""
+    return analytics.invalid_postal_codes_previous_month(read_tables(spark, source_dir), settings.run_date(spark))
+
+
+def customer_monthly_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per customer and month."""
+    return analytics.customer_monthly_orders(read_tables(spark, source_dir))
+
+
+def customer_weekly_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per customer and week."""
+    return analytics.customer_weekly_orders(read_tables(spark, source_dir))
+
+
+def customer_order_span_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and first and last order date per customer."""
+    return analytics.customer_order_span(read_tables(spark, source_dir))
+
+
+def daily_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units and revenue per line date."""
+    return analytics.daily_revenue(read_tables(spark, source_dir))
+
+
+def new_customers_per_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New customers per month and how many have a known salesperson."""
+    return analytics.new_customers_per_month(read_tables(spark, source_dir))
+
+
+def category_monthly_amount_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per category and month."""
+    return analytics.category_monthly_amount(read_tables(spark, source_dir))
+
+
+def salesperson_monthly_commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and commission per salesperson and month."""
+    return analytics.salesperson_monthly_commission(read_tables(spark, source_dir))
+
+
+def salesperson_commission_as_of_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The commission report counting orders up to the as-of date."""
+    return analytics.salesperson_commission_as_of(read_tables(spark, source_dir), settings.as_of_date(spark))
+
+
+def price_override_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines charged below or above list price, per item."""
+    return analytics.price_override_summary(read_tables(spark, source_dir))
+
+
+def top_items_by_quantity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 items with the most units."""
+    return analytics.top_items_by_quantity(read_tables(spark, source_dir))
+
+
+def top_customers_by_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 customers with the most revenue."""
+    return analytics.top_customers_by_revenue(read_tables(spark, source_dir))
+
+
+def report_totals_reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grand totals of the reports side by side."""
+    return analytics.report_totals_reconciliation(read_tables(spark, source_dir), settings.run_date(spark))
+
+
+def approx_distinct_buyers_per_item_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per item."""
+    return analytics.approx_distinct_buyers_per_item(read_tables(spark, source_dir))
+
+
+def approx_frequent_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items on at least one percent of lines."""
+    return analytics.approx_frequent_items(read_tables(spark, source_dir))
+
+
+def approx_line_revenue_quantiles_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 95th percentile of line revenue per category."""
+    return analytics.approx_line_revenue_quantiles(read_tables(spark, source_dir))
+
+
+# Data-quality checks
+
+
+def orphan_order_lines_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose order is missing."""
+    return quality.orphan_order_lines(read_tables(spark, source_dir))
+
+
+def lines_with_unknown_item_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose item is missing."""
+    return quality.lines_with_unknown_item(read_tables(spark, source_dir))
+
+
+def customers_with_unknown_salesperson_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers assigned to a salesperson that does not exist."""
+    return quality.customers_with_unknown_salesperson(read_tables(spark, source_dir))
+
+
+def orders_without_lines_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with no line."""
+    return quality.orders_without_lines(read_tables(spark, source_dir))
+
+
+def duplicate_order_lines_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line rows stored more than once."""
+    return quality.duplicate_order_lines(read_tables(spark, source_dir))
+
+
+def postal_code_lengths_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address rows by code length and digit-only flag."""
+    return quality.postal_code_lengths(read_tables(spark, source_dir))
+
+
+def required_columns_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Presence and type of each required column."""
+    return quality.required_columns_check(spark, read_tables(spark, source_dir))
+
+
+def high_water_marks_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Greatest creation date, rows and NULL-date rows per table."""
+    return quality.high_water_marks(read_tables(spark, source_dir))

@@ -8,10 +8,18 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart import settings
-from salesmart.plans import analytics, quality, reports
+from salesmart.functions.dates import utc_instant
+from salesmart.operators.marks import high_water_mark
+from salesmart.plans import analytics, loads, publishing, quality, reports, upsert
+from salesmart.session import new_work_folder
+from salesmart.sources import CatalogTable
 from salesmart.tables import read_tables
 
 
@@ -214,3 +222,148 @@ def required_columns_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def high_water_marks_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Greatest creation date, rows and NULL-date rows per table."""
     return quality.high_water_marks(read_tables(spark, source_dir))
+
+
+# Loads, snapshots and publishing.  The snapshot a load starts from is the
+# rows inserted before the snapshot time; output goes to a fresh work folder
+# and a fresh catalog schema, so every run starts from empty sinks.
+
+
+def _work(spark: SparkSession, label: str) -> tuple[str, Callable[[str], CatalogTable]]:
+    folder = new_work_folder(spark, label)
+    schema = "salesmart_" + folder.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {schema} LOCATION '{folder}/warehouse'")
+    return folder, (lambda name: CatalogTable(f"{schema}.{name}"))
+
+
+def full_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the six tables into new Parquet folders; rows written per table."""
+    folder, _ = _work(spark, "full-snapshot")
+    return loads.full_snapshot(spark, read_tables(spark, source_dir).as_dict(), f"{folder}/snapshot")
+
+
+def _incremental(table: str, spark: SparkSession, source_dir: str) -> DataFrame:
+    spec = loads.LOADS_BY_TABLE[table]
+    folder, database = _work(spark, f"load-{table}")
+    source = read_tables(spark, source_dir).as_dict()[table]
+    snapshot = loads.snapshot_of(source, settings.snapshot_time(spark))
+    result = loads.incremental_load(source, snapshot, loads.load_sinks(spec, folder, database), table=table)
+    return result.delta
+
+
+def incremental_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append customers created after the loaded mark; the appended rows."""
+    return _incremental("customers", spark, source_dir)
+
+
+def incremental_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append catalogue items created after the loaded mark; the appended rows."""
+    return _incremental("catalog_items", spark, source_dir)
+
+
+def incremental_order_details_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append order lines created after the lines' own mark; the appended rows."""
+    return _incremental("order_details", spark, source_dir)
+
+
+def incremental_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append order headers created after the orders mark; the appended rows."""
+    return _incremental("order_headers", spark, source_dir)
+
+
+def incremental_salesperson_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append salespeople created after the loaded mark; the appended rows."""
+    return _incremental("salesperson", spark, source_dir)
+
+
+def incremental_ship_to_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append delivery addresses created after the loaded mark, database first; the appended rows."""
+    return _incremental("ship_to", spark, source_dir)
+
+
+def incremental_load_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the six loads in order; mark and rows appended per table."""
+    folder, database = _work(spark, "load-run")
+    sources = read_tables(spark, source_dir).as_dict()
+    taken_at = settings.snapshot_time(spark)
+    snapshots = {name: loads.snapshot_of(df, taken_at) for name, df in sources.items()}
+    return loads.run_incremental_loads(sources, snapshots, folder, database)
+
+
+def order_details_after_orders_mark_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines created after the order headers' snapshot mark."""
+    t = read_tables(spark, source_dir)
+    return loads.rows_after_other_mark(t.order_details, loads.snapshot_of(t.order_headers, settings.snapshot_time(spark)))
+
+
+def snapshot_union_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines as a warehouse holds them after one load: snapshot plus delta."""
+    lines = read_tables(spark, source_dir).order_details
+    return loads.current_view(lines, loads.snapshot_of(lines, settings.snapshot_time(spark)))
+
+
+def customer_order_total_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer revenue report over snapshot-plus-delta tables."""
+    t = read_tables(spark, source_dir)
+    taken_at = settings.snapshot_time(spark)
+    current = {
+        name: loads.current_view(getattr(t, name), loads.snapshot_of(getattr(t, name), taken_at))
+        for name in ("customers", "order_headers", "order_details")
+    }
+    return reports.customer_order_total(t.replace(**current), settings.run_date(spark))
+
+
+def load_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table: snapshot, delta, late and undated rows of a load after the snapshot."""
+    return loads.load_audit(read_tables(spark, source_dir).as_dict(), settings.snapshot_time(spark))
+
+
+def late_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines a mark-based load never picks up."""
+    return loads.late_rows(read_tables(spark, source_dir).order_details, settings.snapshot_time(spark))
+
+
+def catch_up_load_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catch the order-line load up from its snapshot mark in 30-day windows."""
+    folder, _ = _work(spark, "catch-up")
+    lines = read_tables(spark, source_dir).order_details
+    start = high_water_mark(loads.snapshot_of(lines, settings.snapshot_time(spark)))
+    return loads.catch_up_in_windows(lines, start, f"{folder}/order_details_filtered")
+
+
+def daily_replay_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines a nightly mark-based load appends, with the day that appends them."""
+    return loads.daily_replay(read_tables(spark, source_dir).order_details)
+
+
+def ship_to_latest_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest delivery address per customer, merged from the snapshot and then the delta."""
+    folder, _ = _work(spark, "ship-to-latest")
+    ship_to = read_tables(spark, source_dir).ship_to
+    taken_at = settings.snapshot_time(spark)
+    table = upsert.KeyedTable(f"{folder}/ship_to_latest", "cust_id", upsert.latest_address_rank)
+    table.merge(loads.snapshot_of(ship_to, taken_at))
+    table.merge(ship_to.where(F.col("inserted_at") >= utc_instant(taken_at)))
+    return table.read(spark, ship_to.schema)
+
+
+def order_details_snapshot_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot order lines partitioned by creation month; rows per month."""
+    folder, _ = _work(spark, "lines-by-month")
+    return loads.snapshot_by_month(read_tables(spark, source_dir).order_details, f"{folder}/order_details_by_month")
+
+
+def report_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute and publish the ten reports for the run date; rows per report."""
+    folder, database = _work(spark, "report-run")
+    return publishing.run_reports(spark, read_tables(spark, source_dir), settings.run_date(spark), f"{folder}/reports", database)
+
+
+def report_history_keep_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the commission report for the day before the run date, the run date, and the run date again."""
+    folder, _ = _work(spark, "report-history")
+    day = settings.run_date(spark)
+    spec = reports.REPORTS_BY_NAME["salesperson_commission"]
+    target = publishing.run_history(read_tables(spark, source_dir), spec, [day - timedelta(days=1), day, day], folder)
+    schema = "salesman_id bigint, total_order_amount decimal(18,2), commission decimal(18,2), current_date date"
+    return spark.read.schema(schema).parquet(target.path)

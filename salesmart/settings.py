@@ -9,7 +9,7 @@ the as-of commission report the same way.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +31,17 @@ def run_date(spark: SparkSession) -> date:
 
 def as_of_date(spark: SparkSession) -> date:
     return _setting(spark, "salesmart.as_of", DEFAULT_AS_OF)
+
+
+# Insert time at which the example snapshot was taken: rows inserted before
+# it are in the snapshot, later rows arrive through incremental loads.
+DEFAULT_SNAPSHOT_TIME = datetime(2024, 7, 1, tzinfo=timezone.utc)
+
+
+def snapshot_time(spark: SparkSession) -> datetime:
+    """Setting ``salesmart.snapshot_time`` (ISO timestamp, UTC if no offset)."""
+    value = spark.conf.get("salesmart.snapshot_time", None)
+    if not value:
+        return DEFAULT_SNAPSHOT_TIME
+    moment = datetime.fromisoformat(value)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

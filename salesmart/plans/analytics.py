@@ -19,7 +19,13 @@ from salesmart.functions.dates import previous_month
 from salesmart.functions.postal import is_six_ascii_digits
 from salesmart.operators import anti_join, split_hot_key_join, top_k
 from salesmart.plans import reports
-from salesmart.plans.facts import customer_facts, lines_per_item, lines_per_order, salesperson_facts
+from salesmart.plans.facts import (
+    customer_facts,
+    lines_per_item,
+    lines_per_order,
+    salesperson_facts,
+    share_line_aggregates,
+)
 from salesmart.tables import SalesTables
 
 
@@ -30,7 +36,7 @@ def _customer_period_orders(t: SalesTables, bucket: Column, bucket_name: str) ->
     headers = t.order_headers.where(F.col("cust_id").isNotNull() & F.col("created_date").isNotNull()).select(
         "order_id", "cust_id", bucket.alias(bucket_name)
     )
-    per_order = headers.join(lines_per_order(t.order_details).select("order_id", "revenue"), "order_id", "left")
+    per_order = headers.join(lines_per_order(t).select("order_id", "revenue"), "order_id", "left")
     per_period = per_order.groupBy("cust_id", bucket_name).agg(
         F.count(F.lit(1)).alias("orders"), as_amount(F.sum("revenue")).alias("revenue")
     )
@@ -119,7 +125,7 @@ def salesperson_monthly_commission(t: SalesTables) -> DataFrame:
         "order_id", "cust_id", month_start("created_date").alias("month")
     )
     per_customer = (
-        headers.join(lines_per_order(t.order_details), "order_id", "inner")
+        headers.join(lines_per_order(t), "order_id", "inner")
         .groupBy("cust_id", "month")
         .agg(F.sum("priced_lines").alias("priced_lines"), F.sum("revenue").alias("revenue"))
         .where(F.col("priced_lines") > 0)
@@ -215,7 +221,7 @@ def top_items_by_quantity(t: SalesTables, k: int = 20) -> DataFrame:
     """The ``k`` items with the most units ordered, ties by smaller item id."""
     units = (
         t.catalog_items.select("item_id", "item_description")
-        .join(lines_per_item(t.order_details).select("item_id", "units"), "item_id", "inner")
+        .join(lines_per_item(t).select("item_id", "units"), "item_id", "inner")
         .where(F.col("units").isNotNull())
         .select("item_id", "item_description", F.col("units").cast("bigint").alias("units"))
     )
@@ -238,9 +244,11 @@ def top_customers_by_revenue(t: SalesTables, k: int = 100) -> DataFrame:
 def report_totals_reconciliation(t: SalesTables, run_date: date) -> DataFrame:
     """One row with the grand total of each report's measure.
 
-    The seven totals are stacked as (measure, value) rows and pivoted by a
-    single aggregation, so the plan stays one distributed job.
+    The order-line aggregates are computed once and shared by the seven
+    reports; their totals are stacked as (measure, value) rows and pivoted
+    by a single aggregation.
     """
+    t = share_line_aggregates(t)
     measures = [
         ("units_by_item", reports.item_quantity(t, run_date), "sum", T.LongType()),
         ("units_by_category", reports.category_quantity(t, run_date), "sum", T.LongType()),

@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import line_revenue
+from salesmart.sources.publish import fix
 from salesmart.tables import SalesTables
 
 
-def lines_per_order(order_details: DataFrame) -> DataFrame:
+def lines_per_order(t: SalesTables) -> DataFrame:
     """Per non-NULL ``order_id``: line count, priced-line count, units and revenue.
 
     ``revenue`` skips lines whose quantity or price is NULL and is NULL when
     no line is priced; ``priced_lines`` counts the lines it sums.
     """
+    if "lines_per_order" in t.shared:
+        return t.shared["lines_per_order"]
     rev = line_revenue()
     return (
-        order_details.where(F.col("order_id").isNotNull())
+        t.order_details.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -36,11 +39,13 @@ def lines_per_order(order_details: DataFrame) -> DataFrame:
     )
 
 
-def lines_per_item(order_details: DataFrame) -> DataFrame:
+def lines_per_item(t: SalesTables) -> DataFrame:
     """Per non-NULL ``item_id``: line count, units and revenue, NULLs skipped."""
+    if "lines_per_item" in t.shared:
+        return t.shared["lines_per_item"]
     rev = line_revenue()
     return (
-        order_details.where(F.col("item_id").isNotNull())
+        t.order_details.where(F.col("item_id").isNotNull())
         .groupBy("item_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -61,7 +66,7 @@ def order_facts(tables: SalesTables, order_filter=None) -> DataFrame:
     headers = tables.order_headers.select("order_id", "cust_id", "created_date")
     if order_filter is not None:
         headers = headers.where(order_filter)
-    return headers.join(lines_per_order(tables.order_details), on="order_id", how="inner")
+    return headers.join(lines_per_order(tables), on="order_id", how="inner")
 
 
 def customer_facts(tables: SalesTables, order_filter=None) -> DataFrame:
@@ -87,3 +92,17 @@ def salesperson_facts(tables: SalesTables, order_filter=None) -> DataFrame:
         .groupBy("salesman_id")
         .agg(F.sum("priced_lines").alias("priced_lines"), F.sum("revenue").alias("revenue"))
     )
+
+
+def share_line_aggregates(t: SalesTables) -> SalesTables:
+    """Compute the per-order and per-item line aggregates once for several reports.
+
+    Each report prunes the aggregate to the columns it needs, so separate
+    reports never share a scan of the order lines on their own.  Fixing both
+    aggregates in the checkpoint folder turns one scan per report into one
+    scan per aggregate; the reports then read the much smaller stored rows.
+    """
+    return t.with_shared(
+        lines_per_order=fix(lines_per_order(t)),
+        lines_per_item=fix(lines_per_item(t)),
+    )

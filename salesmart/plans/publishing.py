@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans.facts import share_line_aggregates
 from salesmart.plans.quality import require_columns
 from salesmart.plans.reports import REPORTS, ReportSpec
 from salesmart.sources import ParquetFolder
@@ -62,6 +63,7 @@ def run_reports(
     Returns one row per report with its table name and published row count.
     """
     require_columns(tables)
+    tables = share_line_aggregates(tables)
     summary = []
     for spec in specs:
         fixed = publish_report(spec.build(tables, run_date), spec, folder_root, database)
@@ -76,6 +78,7 @@ def run_history(
     folder_root: str,
 ) -> ParquetFolder:
     """Publish ``spec`` for each run date in turn, keeping every date's partition."""
+    tables = share_line_aggregates(tables)
     for d in run_dates:
         publish_history(spec.build(tables, d), spec, folder_root, d)
     return report_folder(spec, folder_root)

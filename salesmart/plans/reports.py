@@ -45,7 +45,7 @@ def customer_order_total(t: SalesTables, run_date: date) -> DataFrame:
 
 
 def _items_with_lines(t: SalesTables) -> DataFrame:
-    return t.catalog_items.join(lines_per_item(t.order_details), on="item_id", how="left")
+    return t.catalog_items.join(lines_per_item(t), on="item_id", how="left")
 
 
 def item_quantity(t: SalesTables, run_date: date) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,9 @@ class SalesTables:
     ``catalog_items.item_id`` and ``order_headers.order_id`` are keys: unique
     and never NULL.  ``order_details`` and ``ship_to`` have no key and may
     hold repeated rows.
+
+    ``shared`` holds aggregates computed once for several jobs of one run,
+    by name (see ``plans.facts.share_line_aggregates``).
     """
 
     salesperson: DataFrame
@@ -36,13 +40,18 @@ class SalesTables:
     order_headers: DataFrame
     order_details: DataFrame
     ship_to: DataFrame
+    shared: Mapping[str, DataFrame] = field(default_factory=dict, compare=False)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "shared"}
 
     def replace(self, **frames: DataFrame) -> "SalesTables":
+        """New tables with some frames replaced; shared aggregates are dropped."""
         return SalesTables(**{**self.as_dict(), **frames})
 
+    def with_shared(self, **aggregates: DataFrame) -> "SalesTables":
+        return SalesTables(**self.as_dict(), shared={**self.shared, **aggregates})
+
     def register_views(self, suffix: str = "") -> None:
         """Name each table as a temporary view for SQL."""
         for name, df in self.as_dict().items():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart import settings
 from salesmart.functions.dates import utc_instant
 from salesmart.operators.marks import high_water_mark
-from salesmart.plans import analytics, loads, publishing, quality, reports, upsert
+from salesmart.plans import analytics, forecast, imputation, loads, publishing, quality, reports, upsert
 from salesmart.session import new_work_folder
 from salesmart.sources import CatalogTable
 from salesmart.tables import read_tables
@@ -367,3 +367,13 @@ def report_history_keep_job(spark: SparkSession, source_dir: str) -> DataFrame:
     target = publishing.run_history(read_tables(spark, source_dir), spec, [day - timedelta(days=1), day, day], folder)
     schema = "salesman_id bigint, total_order_amount decimal(18,2), commission decimal(18,2), current_date date"
     return spark.read.schema(schema).parquet(target.path)
+
+
+def category_imputation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalogue item with its category, missing ones predicted from the description."""
+    return imputation.impute_categories(read_tables(spark, source_dir).catalog_items)
+
+
+def monthly_units_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's units per category from the monthly history."""
+    return forecast.forecast_next_month(read_tables(spark, source_dir))

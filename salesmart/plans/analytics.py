@@ -19,13 +19,7 @@ from salesmart.functions.dates import previous_month
 from salesmart.functions.postal import is_six_ascii_digits
 from salesmart.operators import anti_join, split_hot_key_join, top_k
 from salesmart.plans import reports
-from salesmart.plans.facts import (
-    customer_facts,
-    lines_per_item,
-    lines_per_order,
-    salesperson_facts,
-    share_line_aggregates,
-)
+from salesmart.plans.facts import customer_facts, lines_per_item, lines_per_order, salesperson_facts
 from salesmart.tables import SalesTables
 
 
@@ -244,29 +238,51 @@ def top_customers_by_revenue(t: SalesTables, k: int = 100) -> DataFrame:
 def report_totals_reconciliation(t: SalesTables, run_date: date) -> DataFrame:
     """One row with the grand total of each report's measure.
 
-    The order-line aggregates are computed once and shared by the seven
-    reports; their totals are stacked as (measure, value) rows and pivoted
-    by a single aggregation.
+    Each report's rows partition one of two fact tables, so its total is a
+    sum over that table: the item and category reports over catalogue items
+    joined with their line aggregate, the customer and salesperson reports
+    over customers joined with theirs.  The two tables are stacked (tagged
+    by side) under one aggregation, so each line aggregate is computed once
+    and the order lines are scanned twice in all.  ``run_date`` only stamps
+    the reports and changes no total.
     """
-    t = share_line_aggregates(t)
-    measures = [
-        ("units_by_item", reports.item_quantity(t, run_date), "sum", T.LongType()),
-        ("units_by_category", reports.category_quantity(t, run_date), "sum", T.LongType()),
-        ("lines_by_customer", reports.customer_order_count(t, run_date), "count", T.LongType()),
-        ("revenue_by_customer", reports.customer_order_total(t, run_date), "total_order", T.DecimalType(18, 2)),
-        ("revenue_by_category", reports.category_amount(t, run_date), "sum", T.DecimalType(18, 2)),
-        ("revenue_by_salesperson", reports.salesperson_commission(t, run_date), "total_order_amount", T.DecimalType(18, 2)),
-        ("list_amount_by_item", reports.item_list_amount(t, run_date), "sum", T.DecimalType(18, 2)),
-    ]
-    stacked = None
-    for name, df, col, _ in measures:
-        part = df.select(F.lit(name).alias("measure"), F.col(col).cast(T.DecimalType(38, 2)).alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col("measure") == name, F.col("value"))), F.lit(0)).cast(dtype).alias(name)
-            for name, _, _, dtype in measures
-        ]
+    money = T.DecimalType(38, 2)
+    items = t.catalog_items.select("item_id", "unit_price").join(lines_per_item(t), "item_id", "inner").select(
+        F.lit(True).alias("item_side"),
+        F.col("units").cast(money).alias("units"),
+        as_amount("revenue").cast(money).alias("revenue"),
+        as_amount(F.col("unit_price") * F.col("units")).cast(money).alias("list_amount"),
+        F.lit(None).cast(money).alias("lines"),
+        F.lit(None).cast("boolean").alias("known_salesperson"),
+    )
+    known = t.salesperson.select("salesman_id").distinct().withColumn("known_salesperson", F.lit(True))
+    customers = (
+        t.customers.select("cust_id", "salesman_id")
+        .join(customer_facts(t), "cust_id", "inner")
+        .join(known, "salesman_id", "left")
+        .select(
+            F.lit(False).alias("item_side"),
+            F.lit(None).cast(money).alias("units"),
+            as_amount("revenue").cast(money).alias("revenue"),
+            F.lit(None).cast(money).alias("list_amount"),
+            F.col("lines").cast(money).alias("lines"),
+            F.coalesce("known_salesperson", F.lit(False)).alias("known_salesperson"),
+        )
+    )
+    side = F.col("item_side")
+
+    def total(value, when, dtype):
+        return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast(dtype)
+
+    amount = T.DecimalType(18, 2)
+    return items.unionByName(customers).agg(
+        total(F.col("units"), side, T.LongType()).alias("units_by_item"),
+        total(F.col("units"), side, T.LongType()).alias("units_by_category"),
+        total(F.col("lines"), ~side, T.LongType()).alias("lines_by_customer"),
+        total(F.col("revenue"), ~side, amount).alias("revenue_by_customer"),
+        total(F.col("revenue"), side, amount).alias("revenue_by_category"),
+        total(F.col("revenue"), ~side & F.col("known_salesperson"), amount).alias("revenue_by_salesperson"),
+        total(F.col("list_amount"), side, amount).alias("list_amount_by_item"),
     )
 
 

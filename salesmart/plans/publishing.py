@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans.facts import share_line_aggregates
+from salesmart.plans.facts import release_line_aggregates, share_line_aggregates
 from salesmart.plans.quality import require_columns
 from salesmart.plans.reports import REPORTS, ReportSpec
 from salesmart.sources import ParquetFolder
@@ -63,11 +63,14 @@ def run_reports(
     Returns one row per report with its table name and published row count.
     """
     require_columns(tables)
-    tables = share_line_aggregates(tables)
+    shared = share_line_aggregates(tables)
     summary = []
-    for spec in specs:
-        fixed = publish_report(spec.build(tables, run_date), spec, folder_root, database)
-        summary.append((spec.name, spec.table, fixed.count(), run_date))
+    try:
+        for spec in specs:
+            fixed = publish_report(spec.build(shared, run_date), spec, folder_root, database)
+            summary.append((spec.name, spec.table, fixed.count(), run_date))
+    finally:
+        release_line_aggregates(shared)
     return spark.createDataFrame(summary, "report string, table_name string, rows bigint, run_date date")
 
 
@@ -78,7 +81,10 @@ def run_history(
     folder_root: str,
 ) -> ParquetFolder:
     """Publish ``spec`` for each run date in turn, keeping every date's partition."""
-    tables = share_line_aggregates(tables)
-    for d in run_dates:
-        publish_history(spec.build(tables, d), spec, folder_root, d)
+    shared = share_line_aggregates(tables)
+    try:
+        for d in run_dates:
+            publish_history(spec.build(shared, d), spec, folder_root, d)
+    finally:
+        release_line_aggregates(shared)
     return report_folder(spec, folder_root)

@@ -42,14 +42,18 @@ def later_mark(a, b):
 def rows_after(df: DataFrame, mark, column: str = "created_date", on_empty: str = "all") -> DataFrame:
     """Rows whose ``column`` is strictly after ``mark``.
 
-    With no mark (nothing loaded yet) ``on_empty="all"`` takes every row,
-    NULL cursors included, and ``"none"`` takes nothing.  The mark is a
-    literal, so the comparison is pushed to the Parquet or JDBC scan.
+    With no mark, ``on_empty="all"`` takes every row, NULL cursors included
+    (nothing has been loaded yet), ``"dated"`` takes the rows that have a
+    cursor (rows were loaded, but none had one), and ``"none"`` takes
+    nothing.  The mark is a literal, so the comparison is pushed to the
+    Parquet or JDBC scan.
     """
     if mark is None:
         if on_empty == "all":
             return df
+        if on_empty == "dated":
+            return df.where(F.col(column).isNotNull())
         if on_empty == "none":
             return df.where(F.lit(False))
-        raise ValueError(f"on_empty must be 'all' or 'none', not {on_empty!r}")
+        raise ValueError(f"on_empty must be 'all', 'dated' or 'none', not {on_empty!r}")
     return df.where(F.col(column) > mark_literal(mark))

@@ -95,22 +95,41 @@ def incremental_load(
     Each sink's mark is the greatest non-NULL ``cursor`` over the snapshot
     and that sink; all marks are taken before anything is written.  Sinks
     with the same mark get the same fixed rows.  With no mark at all,
-    ``on_empty="all"`` loads every source row.
+    ``on_empty="all"`` loads every source row while the sink is still empty;
+    a sink that already holds rows, none of them dated, gets only the dated
+    source rows, so a rerun never appends the same undated rows twice.
     """
     spark = source.sparkSession
     base = high_water_mark(snapshot, cursor)
-    marks = []
+    plans = []
     for sink in sinks:
         stored = sink.read(spark)
-        marks.append(later_mark(base, high_water_mark(stored, cursor) if stored is not None else None))
+        state = None if stored is None else stored.agg(F.max(cursor).alias("mark"), F.count(F.lit(1)).alias("rows")).first()
+        mark = later_mark(base, None if state is None else _as_mark(stored, cursor, state["mark"]))
+        empty = mark is None and state is not None and state["rows"] > 0 and on_empty == "all"
+        plans.append((sink, mark, "dated" if empty else on_empty))
     fixed: dict[str, DataFrame] = {}
-    for sink, mark in zip(sinks, marks):
-        key = repr(mark)
+    for sink, mark, when_empty in plans:
+        key = repr((mark, when_empty))
         if key not in fixed:
-            fixed[key] = fix(rows_after(source, mark, cursor, on_empty))
+            fixed[key] = fix(rows_after(source, mark, cursor, when_empty))
         sink.append(fixed[key])
-    first = fixed[repr(marks[0])] if sinks else fix(rows_after(source, base, cursor, on_empty))
-    return LoadResult(table, marks[0] if sinks else base, first.count(), first)
+    if plans:
+        first_mark, first_key = plans[0][1], repr((plans[0][1], plans[0][2]))
+        first = fixed[first_key]
+    else:
+        first_mark, first = base, fix(rows_after(source, base, cursor, on_empty))
+    return LoadResult(table, first_mark, first.count(), first)
+
+
+def _as_mark(stored: DataFrame, cursor: str, value):
+    """A sink's greatest cursor in the form :func:`high_water_mark` returns."""
+    if value is None:
+        return None
+    dtype = stored.schema[cursor].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return high_water_mark(stored, cursor)
+    return value
 
 
 def load_sinks(spec: LoadSpec, folder_root: str, database: Callable[[str], object]) -> list:

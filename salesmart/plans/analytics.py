@@ -338,6 +338,7 @@ def approx_line_revenue_quantiles(t: SalesTables, accuracy: int = 10_000) -> Dat
     ).select("category", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
+# Check SQL (DuckDB) stating each result, over views named after the tables; tests compare with it.
 CUSTOMER_MONTHLY_ORDERS_SQL = """
 WITH o AS (
   SELECT o.order_id, o.cust_id, date_trunc('month', o.created_date)::DATE AS month

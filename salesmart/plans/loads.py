@@ -318,7 +318,7 @@ def snapshot_by_month(source: DataFrame, folder: str, cursor: str = "created_dat
     return stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB) for the loads, over views named after the tables.
+# Check SQL (DuckDB) stating each load result, over views named after the tables; tests compare with it.
 # {snapshot_time} is the snapshot's UTC insert time, {table} a source table.
 
 _SNAPSHOT_MARK = "(SELECT MAX(created_date) FROM {table} WHERE inserted_at < TIMESTAMPTZ '{snapshot_time}')"

@@ -108,6 +108,7 @@ def high_water_marks(t: SalesTables, cursor: str = "created_date") -> DataFrame:
     return out
 
 
+# Check SQL (DuckDB) stating each result, over views named after the tables; tests compare with it.
 ORPHAN_ORDER_LINES_SQL = """
 SELECT * FROM order_details od
 WHERE od.order_id IS NULL OR NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = od.order_id)

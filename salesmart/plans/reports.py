@@ -1,7 +1,7 @@
 """The ten sales reports, each stamped with its run date.
 
-Each report is a pure function of the tables and the run date.  They follow
-the meaning of the original report SQL, whatever a title suggests: "order
+Each report is a pure function of the tables and the run date, and computes
+exactly what its definition states, whatever its table name suggests: "order
 count" is a count of order lines, the item amount uses the list price, and the
 two NOT IN reports return nothing when the subquery column holds a NULL.
 
@@ -152,7 +152,7 @@ REPORTS = (
 REPORTS_BY_NAME = {spec.name: spec for spec in REPORTS}
 
 
-# Reference SQL (DuckDB) for the reports, over views named after the tables.
+# Check SQL (DuckDB) stating each report, over views named after the tables; tests compare with it.
 CUSTOMER_ORDER_COUNT_SQL = """
 SELECT c.cust_id, c.cust_name, CAST(COUNT(od.order_id) AS BIGINT) AS "count", DATE '{run_date}' AS "current_date"
 FROM customers c

@@ -245,7 +245,7 @@ def full_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def _incremental(table: str, spark: SparkSession, source_dir: str) -> DataFrame:
     spec = loads.LOADS_BY_TABLE[table]
     folder, database = _work(spark, f"load-{table}")
-    source = read_tables(spark, source_dir).as_dict()[table]
+    source = getattr(read_tables(spark, source_dir), table)
     snapshot = loads.snapshot_of(source, settings.snapshot_time(spark))
     result = loads.incremental_load(source, snapshot, loads.load_sinks(spec, folder, database), table=table)
     return result.delta

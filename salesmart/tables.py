@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,9 @@ REQUIRED_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
+TABLE_NAMES = ("salesperson", "customers", "catalog_items", "order_headers", "order_details", "ship_to")
+
+
 class SalesTables:
     """The six tables of the sales-order system, as DataFrames.
 
@@ -30,27 +31,50 @@ class SalesTables:
     and never NULL.  ``order_details`` and ``ship_to`` have no key and may
     hold repeated rows.
 
+    Tables may be given as DataFrames or read on first use through
+    ``loader(name)``, so a job pays only for the tables it touches.
     ``shared`` holds aggregates computed once for several jobs of one run,
     by name (see ``plans.facts.share_line_aggregates``).
     """
 
-    salesperson: DataFrame
-    customers: DataFrame
-    catalog_items: DataFrame
-    order_headers: DataFrame
-    order_details: DataFrame
-    ship_to: DataFrame
-    shared: Mapping[str, DataFrame] = field(default_factory=dict, compare=False)
+    __slots__ = ("_frames", "_loader", "shared")
+
+    def __init__(
+        self,
+        salesperson: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        catalog_items: DataFrame | None = None,
+        order_headers: DataFrame | None = None,
+        order_details: DataFrame | None = None,
+        ship_to: DataFrame | None = None,
+        shared: Mapping[str, DataFrame] | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        given = zip(TABLE_NAMES, (salesperson, customers, catalog_items, order_headers, order_details, ship_to))
+        self._frames = {name: df for name, df in given if df is not None}
+        self._loader = loader
+        self.shared = dict(shared or {})
+        missing = [n for n in TABLE_NAMES if n not in self._frames]
+        if missing and loader is None:
+            raise TypeError("missing tables: " + ", ".join(missing))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_NAMES:
+            raise AttributeError(name)
+        frames = object.__getattribute__(self, "_frames")
+        if name not in frames:
+            frames[name] = object.__getattribute__(self, "_loader")(name)
+        return frames[name]
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "shared"}
+        return {name: getattr(self, name) for name in TABLE_NAMES}
 
     def replace(self, **frames: DataFrame) -> "SalesTables":
         """New tables with some frames replaced; shared aggregates are dropped."""
-        return SalesTables(**{**self.as_dict(), **frames})
+        return SalesTables(**{**self._frames, **frames}, loader=self._loader)
 
     def with_shared(self, **aggregates: DataFrame) -> "SalesTables":
-        return SalesTables(**self.as_dict(), shared={**self.shared, **aggregates})
+        return SalesTables(**self._frames, shared={**self.shared, **aggregates}, loader=self._loader)
 
     def register_views(self, suffix: str = "") -> None:
         """Name each table as a temporary view for SQL."""
@@ -59,6 +83,6 @@ class SalesTables:
 
 
 def read_tables(spark: SparkSession, folder: str) -> SalesTables:
-    """Read the six tables from ``folder/<table>.parquet``."""
+    """The six tables of ``folder/<table>.parquet``, each read on first use."""
     base = folder.rstrip("/")
-    return SalesTables(**{name: spark.read.parquet(f"{base}/{name}.parquet") for name in REQUIRED_COLUMNS})
+    return SalesTables(loader=lambda name: spark.read.parquet(f"{base}/{name}.parquet"))

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import month_start, utc_day, utc_instant
 from salesmart.operators.marks import high_water_mark, later_mark, mark_literal, rows_after
+from salesmart.plans.quality import require_columns
 from salesmart.sources import ParquetFolder
 from salesmart.sources.publish import fix
 from salesmart.tables import SNAPSHOT_ORDER
@@ -148,8 +149,10 @@ def run_incremental_loads(
 ) -> DataFrame:
     """Run the loads in order; the first failure stops the run.
 
+    A source lacking a required column stops the run before any load.
     Returns per table the mark used and the rows appended to each sink.
     """
+    require_columns({spec.table: sources[spec.table] for spec in loads})
     results = []
     for spec in loads:
         r = incremental_load(

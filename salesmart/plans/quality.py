@@ -79,12 +79,16 @@ class MissingColumns(ValueError):
     """A source table lacks a column the jobs need."""
 
 
-def require_columns(t: SalesTables) -> None:
-    """Stop when a source table lacks a required column."""
-    frames = t.as_dict()
+def require_columns(t: SalesTables | dict[str, DataFrame]) -> None:
+    """Stop when a source table lacks a required column.
+
+    Accepts the six tables or any subset given as ``{name: DataFrame}``.
+    """
+    frames = t if isinstance(t, dict) else t.as_dict()
     missing = [
         f"{table}.{column}"
         for table, columns in REQUIRED_COLUMNS.items()
+        if table in frames
         for column in columns
         if column.lower() not in {c.lower() for c in frames[table].columns}
     ]

@@ -198,3 +198,15 @@ def test_upsert_matches_sql(spark, scratch):
     table.merge(loads.snapshot_of(ship_to, SNAPSHOT_TIME))
     table.merge(ship_to.where(F.col("inserted_at") >= F.lit(SNAPSHOT_TIME)))
     assert_same_bag(table.read(spark, ship_to.schema), duck(folder), loads.SHIP_TO_LATEST_UPSERT_SQL)
+
+
+def test_load_run_stops_on_missing_column(spark, scratch):
+    from salesmart.plans.quality import MissingColumns
+
+    t = read_tables(spark, data_dir("sf0.001"))
+    sources = t.as_dict()
+    sources["ship_to"] = sources["ship_to"].drop("postal_code")
+    snapshots = {n: loads.snapshot_of(df, SNAPSHOT_TIME) for n, df in sources.items()}
+    with pytest.raises(MissingColumns):
+        loads.run_incremental_loads(sources, snapshots, scratch, lambda name: ParquetFolder(f"{scratch}/db/{name}"))
+    assert ParquetFolder(f"{scratch}/customers_filtered").read(spark) is None

@@ -185,6 +185,34 @@ def customers_without_ship_to_plain_anti(t: SalesTables, run_date: date) -> Data
     return reports.stamp(anti_join(t.customers.select("cust_id", "cust_name"), t.ship_to, "cust_id"), run_date)
 
 
+def customer_repeat_rate(t: SalesTables) -> DataFrame:
+    """Monthly cohorts: of the customers whose first order fell in a month, how many order again later.
+
+    A cohort is the known customers whose first dated order is in
+    ``cohort_month``.  For each later month with activity, ``active``
+    counts the cohort's customers with an order that month and ``rate`` is
+    ``active / customers``.  Customers are reduced to distinct (customer,
+    month) pairs first, so a customer with thousands of orders counts once
+    per month.
+    """
+    orders = t.order_headers.where(F.col("cust_id").isNotNull() & F.col("created_date").isNotNull())
+    active = (
+        orders.select("cust_id", month_start("created_date").alias("month"))
+        .distinct()
+        .join(t.customers.select("cust_id"), "cust_id", "left_semi")
+    )
+    cohorts = active.groupBy("cust_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
+    counts = (
+        active.join(cohorts, "cust_id")
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("rate")
+    )
+
+
 # Prices, top-k and reconciliation
 
 
@@ -507,3 +535,19 @@ SELECT
   (SELECT CAST(COALESCE(SUM(i.unit_price * od.item_quantity), 0) AS DECIMAL(18,2))
      FROM order_details od JOIN catalog_items i ON i.item_id = od.item_id) AS list_amount_by_item
 """
+
+CUSTOMER_REPEAT_RATE_SQL = """
+WITH active AS (
+  SELECT DISTINCT o.cust_id, date_trunc('month', o.created_date)::DATE AS month
+  FROM order_headers o
+  WHERE o.created_date IS NOT NULL AND o.cust_id IN (SELECT cust_id FROM customers)
+), cohorts AS (
+  SELECT cust_id, MIN(month) AS cohort_month FROM active GROUP BY cust_id
+), sizes AS (
+  SELECT cohort_month, COUNT(*) AS customers FROM cohorts GROUP BY cohort_month
+)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       s.customers, COUNT(*) AS active, COUNT(*) / s.customers AS rate
+FROM active a JOIN cohorts c ON c.cust_id = a.cust_id JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, months_since, s.customers
+"""

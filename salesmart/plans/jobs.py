@@ -146,6 +146,11 @@ def salesperson_commission_as_of_report(spark: SparkSession, source_dir: str) ->
     return analytics.salesperson_commission_as_of(read_tables(spark, source_dir), settings.as_of_date(spark))
 
 
+def customer_repeat_rate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each monthly customer cohort that orders again in later months."""
+    return analytics.customer_repeat_rate(read_tables(spark, source_dir))
+
+
 def price_override_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines charged below or above list price, per item."""
     return analytics.price_override_summary(read_tables(spark, source_dir))

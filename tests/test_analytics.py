@@ -46,6 +46,7 @@ CASES = {
         analytics.CUSTOMERS_WITHOUT_SHIP_TO_PLAIN_ANTI_SQL,
     ),
     "price_override_summary": (lambda t: analytics.price_override_summary(t), analytics.PRICE_OVERRIDE_SUMMARY_SQL),
+    "customer_repeat_rate": (lambda t: analytics.customer_repeat_rate(t), analytics.CUSTOMER_REPEAT_RATE_SQL),
     "top_items_by_quantity": (lambda t: analytics.top_items_by_quantity(t), analytics.TOP_ITEMS_BY_QUANTITY_SQL),
     "top_customers_by_revenue": (
         lambda t: analytics.top_customers_by_revenue(t),

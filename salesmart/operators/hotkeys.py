@@ -51,11 +51,15 @@ def split_hot_key_join(
     how: str = "inner",
     hot_share: float = 0.01,
     min_rows: int = 100_000,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``left`` to a ``right`` side keyed on ``key``, splitting hot left keys.
 
     ``right`` must hold at most one row per key for ``inner`` and ``left``
     joins; for ``left_semi`` and ``left_anti`` only its distinct keys matter.
+    ``hot`` gives the hot keys when they are cheaper to find elsewhere (for
+    example on the table ``left`` was derived from).  The result is exact
+    whichever keys are treated as hot; the choice only moves work.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"unsupported join type {how!r}")
@@ -64,7 +68,8 @@ def split_hot_key_join(
         order = list(left.columns)
     else:
         order = list(left.columns) + [c for c in right.columns if c != key]
-    hot = hot_keys(left, key, hot_share, min_rows)
+    if hot is None:
+        hot = hot_keys(left, key, hot_share, min_rows)
     if not hot:
         return left.join(right, on=key, how=how).select(*order)
     is_hot = F.col(key).isin(hot)

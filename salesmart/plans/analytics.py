@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from salesmart.functions import as_amount, commission, line_revenue, month_start, week_start
 from salesmart.functions.dates import previous_month
 from salesmart.functions.postal import is_six_ascii_digits
-from salesmart.operators import anti_join, split_hot_key_join, top_k
+from salesmart.operators import anti_join, hot_keys, split_hot_key_join, top_k
 from salesmart.plans import reports
 from salesmart.plans.facts import customer_facts, lines_per_item, lines_per_order, salesperson_facts
 from salesmart.tables import SalesTables
@@ -320,15 +320,18 @@ def report_totals_reconciliation(t: SalesTables, run_date: date) -> DataFrame:
 def approx_distinct_buyers_per_item(t: SalesTables, relative_sd: float = 0.02) -> DataFrame:
     """Estimated distinct customers per catalogue item (HyperLogLog++).
 
-    Each task keeps one small sketch per item, so an item on every receipt
-    costs the same as any other.
+    Repeated (order, item) pairs collapse first; an order with a huge number
+    of items joins through the hot-key split; each task then keeps one small
+    sketch per item, so an item on every receipt costs the same as any other.
     """
-    lines = t.order_details.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull()).select(
-        "order_id", "item_id"
+    pairs = (
+        t.order_details.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull())
+        .select("order_id", "item_id")
+        .distinct()
     )
     buyers = t.order_headers.where(F.col("cust_id").isNotNull()).select("order_id", "cust_id")
     return (
-        lines.join(buyers, "order_id", "inner")
+        split_hot_key_join(pairs, buyers, "order_id", "inner", hot=hot_keys(t.order_details, "order_id"))
         .groupBy("item_id")
         .agg(F.approx_count_distinct("cust_id", relative_sd).cast("double").alias("approx_buyers"))
         .join(t.catalog_items.select("item_id"), "item_id", "left_semi")

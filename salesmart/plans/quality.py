@@ -18,8 +18,12 @@ LINE_COLUMNS = ("order_id", "item_id", "item_quantity", "detail_unit_price", "cr
 
 
 def orphan_order_lines(t: SalesTables) -> DataFrame:
-    """Lines whose order id is NULL or matches no order header, repeats kept."""
-    return anti_join(t.order_details, t.order_headers, "order_id")
+    """Lines whose order id is NULL or matches no order header, repeats kept.
+
+    An order with a huge number of lines is checked against a broadcast of
+    the few hot order ids instead of sending all its lines to one task.
+    """
+    return split_hot_key_join(t.order_details, t.order_headers, "order_id", "left_anti")
 
 
 def lines_with_unknown_item(t: SalesTables) -> DataFrame:

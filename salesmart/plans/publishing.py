@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,19 +57,29 @@ def run_reports(
     folder_root: str,
     database: Callable[[str], object],
     specs: Sequence[ReportSpec] = REPORTS,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """Compute and publish each report for one run date, in order.
+    """Compute and publish each report for one run date.
 
     Stops before computing anything when a required column is missing.
-    Returns one row per report with its table name and published row count.
+    Reports are independent, so up to ``parallelism`` of them are submitted
+    at once from separate threads and Spark's scheduler interleaves their
+    stages; a report whose last stages are small no longer leaves the
+    cluster idle.  If any report fails, the error is raised after the
+    reports already running finish.  Returns one row per report, in
+    ``specs`` order, with its table name and published row count.
     """
     require_columns(tables)
     shared = share_line_aggregates(tables)
-    summary = []
+
+    def publish_one(spec: ReportSpec):
+        spark.sparkContext.setJobGroup(f"report-{spec.name}", f"publish {spec.table}")
+        fixed = publish_report(spec.build(shared, run_date), spec, folder_root, database)
+        return spec.name, spec.table, fixed.count(), run_date
+
     try:
-        for spec in specs:
-            fixed = publish_report(spec.build(shared, run_date), spec, folder_root, database)
-            summary.append((spec.name, spec.table, fixed.count(), run_date))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            summary = list(pool.map(publish_one, specs))
     finally:
         release_line_aggregates(shared)
     return spark.createDataFrame(summary, "report string, table_name string, rows bigint, run_date date")

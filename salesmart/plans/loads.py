@@ -94,7 +94,8 @@ def incremental_load(
     """Append the rows of ``source`` created after the mark to every sink, in order.
 
     Each sink's mark is the greatest non-NULL ``cursor`` over the snapshot
-    and that sink; all marks are taken before anything is written.  Sinks
+    and that sink, asked of the sink itself (a database answers with one
+    small query); all marks are taken before anything is written.  Sinks
     with the same mark get the same fixed rows.  With no mark at all,
     ``on_empty="all"`` loads every source row while the sink is still empty;
     a sink that already holds rows, none of them dated, gets only the dated
@@ -103,11 +104,15 @@ def incremental_load(
     spark = source.sparkSession
     base = high_water_mark(snapshot, cursor)
     plans = []
+    timestamps = isinstance(source.schema[cursor].dataType, (T.TimestampType, T.TimestampNTZType))
     for sink in sinks:
-        stored = sink.read(spark)
-        state = None if stored is None else stored.agg(F.max(cursor).alias("mark"), F.count(F.lit(1)).alias("rows")).first()
-        mark = later_mark(base, None if state is None else _as_mark(stored, cursor, state["mark"]))
-        empty = mark is None and state is not None and state["rows"] > 0 and on_empty == "all"
+        if timestamps:
+            stored = sink.read(spark)
+            state = None if stored is None else (high_water_mark(stored, cursor), stored.count())
+        else:
+            state = sink.cursor_state(spark, cursor)
+        mark = later_mark(base, None if state is None else state[0])
+        empty = mark is None and state is not None and state[1] > 0 and on_empty == "all"
         plans.append((sink, mark, "dated" if empty else on_empty))
     fixed: dict[str, DataFrame] = {}
     for sink, mark, when_empty in plans:
@@ -123,16 +128,6 @@ def incremental_load(
     return LoadResult(table, first_mark, first.count(), first)
 
 
-def _as_mark(stored: DataFrame, cursor: str, value):
-    """A sink's greatest cursor in the form :func:`high_water_mark` returns."""
-    if value is None:
-        return None
-    dtype = stored.schema[cursor].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return high_water_mark(stored, cursor)
-    return value
-
-
 def load_sinks(spec: LoadSpec, folder_root: str, database: Callable[[str], object]) -> list:
     """The Parquet folder and database table of a load, in write order."""
     parquet = ParquetFolder(f"{folder_root.rstrip('/')}/{spec.sink}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -28,3 +29,11 @@ class CatalogTable:
         if not spark.catalog.tableExists(self.qualified_name):
             return None
         return spark.table(self.qualified_name)
+
+    def cursor_state(self, spark: SparkSession, column: str):
+        """Greatest ``column`` and row count of the table; None if it does not exist."""
+        stored = self.read(spark)
+        if stored is None:
+            return None
+        row = stored.agg(F.max(column).alias("mark"), F.count(F.lit(1)).alias("row_count")).first()
+        return row["mark"], row["row_count"]

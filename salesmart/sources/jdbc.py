@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,16 @@ class JdbcTable:
         """Drop, recreate and fill the table."""
         df.write.format("jdbc").options(**self._options(), dbtable=self.table).mode("overwrite").save()
 
-    def greatest(self, spark: SparkSession, column: str):
-        """The table's greatest ``column``, computed by the database."""
-        df = self.read(spark)
-        return df.agg(F.max(column)).first()[0]
+    def cursor_state(self, spark: SparkSession, column: str):
+        """Greatest ``column`` and row count, computed by the database in one query.
+
+        Returns None when the table does not exist yet.
+        """
+        query = f"SELECT MAX({column}) AS mark, COUNT(*) AS row_count FROM {self.table}"
+        try:
+            row = spark.read.format("jdbc").options(**self._options()).option("query", query).load().first()
+        except Exception as exc:  # the database reports a missing table in its own words
+            if "exist" in str(exc).lower() or "not found" in str(exc).lower():
+                return None
+            raise
+        return row["mark"], row["row_count"]

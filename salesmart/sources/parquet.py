@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -75,3 +76,11 @@ class ParquetFolder:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
+
+    def cursor_state(self, spark: SparkSession, column: str):
+        """Greatest ``column`` and row count of the folder; None if it does not exist."""
+        stored = self.read(spark)
+        if stored is None:
+            return None
+        row = stored.agg(F.max(column).alias("mark"), F.count(F.lit(1)).alias("row_count")).first()
+        return row["mark"], row["row_count"]

@@ -210,3 +210,19 @@ def test_load_run_stops_on_missing_column(spark, scratch):
     with pytest.raises(MissingColumns):
         loads.run_incremental_loads(sources, snapshots, scratch, lambda name: ParquetFolder(f"{scratch}/db/{name}"))
     assert ParquetFolder(f"{scratch}/customers_filtered").read(spark) is None
+
+
+def test_timestamp_cursor_load(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = [(i, T0 + timedelta(hours=i)) for i in range(6)] + [(9, None)]
+        source = spark.createDataFrame(rows, "id bigint, changed_at timestamp")
+        snapshot = source.where(F.col("id") <= 2)
+        sink = ParquetFolder(f"{scratch}/ts")
+        first = loads.incremental_load(source, snapshot, [sink], cursor="changed_at")
+        assert ids(first.delta) == [3, 4, 5]
+        assert loads.incremental_load(source, snapshot, [sink], cursor="changed_at").rows_appended == 0
+        more = source.unionByName(spark.createDataFrame([(6, T0 + timedelta(hours=6, microseconds=1))], source.schema))
+        assert ids(loads.incremental_load(more, snapshot, [sink], cursor="changed_at").delta) == [6]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from salesmart.operators import not_in, split_hot_key_join
 from salesmart.plans import loads, reports

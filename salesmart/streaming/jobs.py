@@ -171,9 +171,11 @@ def watermarked_daily_revenue(
 ) -> StreamingQuery:
     """Daily lines, units and revenue by line date, closing each day after ``lateness``.
 
-    A day is written once the watermark (greatest line date seen minus the
-    lateness allowance) passes its end; lines dated behind the watermark
-    when they arrive are dropped.
+    The watermark is the greatest line date seen in earlier micro-batches
+    minus the lateness allowance.  A day is written once the watermark
+    passes its end, and its state is then dropped.  A micro-batch drops the
+    lines dated before the previous micro-batch's watermark, so a day is
+    never counted again after it was written.
     """
     daily = (
         stream.where(F.col("created_date").isNotNull())

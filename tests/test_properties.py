@@ -129,3 +129,25 @@ def test_pre_aggregated_reports_equal_join_chains(spark, lines, orders, customer
     for name, sql in chain.items():
         got = reports.REPORTS_BY_NAME[name].build(t, run).drop("current_date")
         assert bag(got) == bag(spark.sql(sql)), name
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 10))),  # (insert day, created day or NULL)
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_daily_replay_equals_day_by_day_runs(spark, rows):
+    from tests.test_loads import replay_brute_force
+
+    base = date(2024, 1, 1)
+    data = [
+        (i, None if c is None else base + timedelta(days=c), T0 + timedelta(days=ins, hours=i % 20))
+        for i, (ins, c) in enumerate(rows)
+    ]
+    source = spark.createDataFrame(data, "id bigint, created_date date, inserted_at timestamp")
+    got = sorted((r["run_day"], r["id"]) for r in loads.daily_replay(source).collect())
+    simulated = replay_brute_force([((T0 + timedelta(days=ins, hours=i % 20)).date(), cd, i) for i, (_, cd, _) in enumerate(data) for ins in [rows[i][0]]])
+    assert got == sorted((day, r[2]) for day, r in simulated)

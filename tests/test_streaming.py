@@ -106,3 +106,40 @@ def test_watermarked_daily_revenue_closes_days_in_one_batch(spark, scratch):
     newest = t.order_details.agg(F.max("created_date")).first()[0]
     expected = analytics.daily_revenue(t).where(F.date_add("day", 1) <= F.date_sub(F.lit(newest), 3))
     assert same_bag(got.select(*expected.columns), expected)
+
+
+def test_watermark_drops_lines_behind_it_across_batches(spark, scratch):
+    """Brute-force check: lines dated before the previous batches' watermark are dropped."""
+    import time
+    from datetime import timedelta
+    from decimal import Decimal
+
+    schema = "order_id bigint, item_id bigint, item_quantity int, detail_unit_price decimal(12,2), created_date date, inserted_at timestamp"
+    start = date(2024, 3, 1)
+    # Made-up batches of (day offset) values: the third batch holds lines that arrive late.
+    batches = [[0, 1, 2, 2], [5, 6, 9], [1, 3, 7, 8], [12], [10, 4]]
+    landing = f"{scratch}/landing"
+    from datetime import datetime, timezone
+
+    for i, days in enumerate(batches):
+        rows = [(i, 1, 2, Decimal("1.50"), start + timedelta(days=d), datetime(2024, 6, 1, tzinfo=timezone.utc)) for d in days]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.1)
+    stream = streaming.read_file_stream(spark, landing, spark.createDataFrame([], schema).schema, 1)
+    streaming.watermarked_daily_revenue(stream, f"{scratch}/daily", f"{scratch}/ckpt", "2 days").awaitTermination()
+    got = {r["day"]: r["lines"] for r in spark.read.parquet(f"{scratch}/daily").collect()}
+
+    # Spark's rules: batch n drops lines dated before the watermark of batch n-1; the watermark of
+    # batch n is the newest date of batches before n minus the allowance; a day is written once the
+    # watermark reaches its end.
+    watermarks, newest, kept = [None], None, {}
+    for days in batches:
+        late_before = watermarks[-2] if len(watermarks) > 1 else None
+        for d in days:
+            if late_before is None or d >= late_before:
+                kept[d] = kept.get(d, 0) + 1
+        newest = max(days) if newest is None else max(newest, max(days))
+        watermarks.append(newest - 2)
+    final = watermarks[-1]
+    expected = {start + timedelta(days=d): n for d, n in kept.items() if d + 1 <= final}
+    assert got == expected

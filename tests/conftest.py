@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from salesmart.session import build_session  # noqa: E402
+from salesmart.session import build_session
 
 
 def data_dir(scale: str) -> str:

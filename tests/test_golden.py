@@ -1,4 +1,4 @@
-"""Hand-checked answers on a small order system with the awkward cases in it."""
+"""Hand-checked answers on a small, made-up order system with the awkward cases in it."""
 
 from datetime import date, datetime, timezone
 from decimal import Decimal as D

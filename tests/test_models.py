@@ -43,7 +43,10 @@ def test_forecast_matches_numpy(spark):
         .fetchall()
     )
     last = max(m for _, m, _ in rows)
-    index = lambda m: (m.year - last.year) * 12 + m.month - last.month
+
+    def index(m):
+        return (m.year - last.year) * 12 + m.month - last.month
+
     series = {}
     for cat, m, u in rows:
         series.setdefault(cat, {})[index(m)] = float(u)

@@ -103,6 +103,7 @@ def test_history_replaces_only_the_run_date(spark, scratch):
 
 
 def test_jdbc_partitioned_read_options():
+    # Made-up connection settings for the test; nothing connects to them.
     table = JdbcTable(
         "jdbc:postgresql://db.example/sales",
         "order_details",

@@ -78,3 +78,26 @@ def test_marks_and_rows_after(spark):
     assert keys(rows_after(df, None), "id") == [1, 2, 3]
     assert rows_after(df, None, on_empty="none").count() == 0
     assert high_water_mark(df.where(F.lit(False))) is None
+
+
+def test_hot_key_split_at_default_thresholds(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    from salesmart.operators import hot_keys
+
+    # One made-up key holds a third of 300,000 rows; the rest spread over 5,000 keys.
+    facts = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(42)).otherwise(F.col("id") % 5000 + 100).cast("bigint").alias("k"),
+        F.col("id").alias("v"),
+    )
+    dims = spark.range(0, 6000).select(F.col("id").alias("k"), F.concat(F.lit("d"), F.col("id")).alias("name"))
+    assert hot_keys(facts, "k") == [42]
+    joined = split_hot_key_join(facts, dims, "k", "inner")
+    out = io.StringIO()
+    with redirect_stdout(out):
+        joined.explain()
+    assert "BroadcastHashJoin" in out.getvalue()
+    plain = facts.join(dims, "k", "inner")
+    assert joined.count() == plain.count() == 300_000
+    assert joined.exceptAll(plain.select(*joined.columns)).count() == 0

@@ -93,11 +93,18 @@ def test_hot_key_split_at_default_thresholds(spark):
     )
     dims = spark.range(0, 6000).select(F.col("id").alias("k"), F.concat(F.lit("d"), F.col("id")).alias("name"))
     assert hot_keys(facts, "k") == [42]
-    joined = split_hot_key_join(facts, dims, "k", "inner")
-    out = io.StringIO()
-    with redirect_stdout(out):
-        joined.explain()
-    assert "BroadcastHashJoin" in out.getvalue()
-    plain = facts.join(dims, "k", "inner")
-    assert joined.count() == plain.count() == 300_000
-    assert joined.exceptAll(plain.select(*joined.columns)).count() == 0
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = split_hot_key_join(facts, dims, "k", "inner")
+        out = io.StringIO()
+        with redirect_stdout(out):
+            joined.explain()
+        plan = out.getvalue()
+        # Only the hot part is broadcast; the rest keeps a shuffle join.
+        assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in plan
+        plain = facts.join(dims, "k", "inner")
+        assert joined.count() == plain.count() == 300_000
+        assert joined.exceptAll(plain.select(*joined.columns)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

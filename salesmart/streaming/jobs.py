@@ -21,6 +21,7 @@ from salesmart.functions import as_amount, commission, line_revenue
 from salesmart.functions.postal import is_six_ascii_digits
 from salesmart.operators import latest_per_key
 from salesmart.sources import ParquetFolder
+from salesmart.sources.publish import fix
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -95,9 +96,12 @@ def running_salesperson_commission(
     """Keep revenue per salesperson up to date as order lines stream in.
 
     Each line finds its salesperson through static order headers and
-    customers; only lines of a known salesperson count.
+    customers; only lines of a known salesperson count.  The order to
+    salesperson mapping is computed once when the query starts and fixed in
+    the checkpoint folder, so each micro-batch joins one two-column table
+    instead of re-running the three-way join.
     """
-    owners = (
+    owners = fix(
         order_headers.where(F.col("cust_id").isNotNull())
         .select("order_id", "cust_id")
         .join(customers.where(F.col("salesman_id").isNotNull()).select("cust_id", "salesman_id"), "cust_id", "inner")

@@ -226,3 +226,23 @@ def test_timestamp_cursor_load(spark, scratch):
         assert ids(loads.incremental_load(more, snapshot, [sink], cursor="changed_at").delta) == [6]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_each_load_uses_its_own_table_and_mark(spark, scratch):
+    lines_schema = "order_id bigint, item_id bigint, item_quantity int, detail_unit_price decimal(12,2), created_date date, inserted_at timestamp"
+    orders_schema = "order_id bigint, cust_id bigint, created_date date, inserted_at timestamp"
+    lines = spark.createDataFrame(
+        [(1, 10, 1, None, date(2001, 6, 2), T0), (2, 10, 1, None, date(2001, 6, 3), T0 + timedelta(days=3))], lines_schema
+    )
+    orders = spark.createDataFrame(
+        [(1, 5, date(2001, 6, 4), T0), (3, 5, date(2001, 6, 5), T0 + timedelta(days=5))], orders_schema
+    )
+    line_snapshot = lines.where(F.col("order_id") == 1)
+    order_snapshot = orders.where(F.col("order_id") == 1)
+    # Lines: own mark June 2, so the June 3 line is loaded although the orders mark is June 4.
+    got = loads.incremental_load(lines, line_snapshot, [ParquetFolder(f"{scratch}/lines")]).delta
+    assert [r["order_id"] for r in got.collect()] == [2]
+    assert loads.rows_after_other_mark(lines, order_snapshot).count() == 0
+    # Orders: the orders table itself is loaded, so the new order 3 arrives.
+    got = loads.incremental_load(orders, order_snapshot, [ParquetFolder(f"{scratch}/orders")]).delta
+    assert [r["order_id"] for r in got.collect()] == [3]

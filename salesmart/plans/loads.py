@@ -103,7 +103,7 @@ def incremental_load(
     """
     spark = source.sparkSession
     base = high_water_mark(snapshot, cursor)
-    plans = []
+    per_sink = []
     timestamps = isinstance(source.schema[cursor].dataType, (T.TimestampType, T.TimestampNTZType))
     for sink in sinks:
         if timestamps:
@@ -113,16 +113,16 @@ def incremental_load(
             state = sink.cursor_state(spark, cursor)
         mark = later_mark(base, None if state is None else state[0])
         empty = mark is None and state is not None and state[1] > 0 and on_empty == "all"
-        plans.append((sink, mark, "dated" if empty else on_empty))
+        per_sink.append((sink, mark, "dated" if empty else on_empty))
     fixed: dict[str, DataFrame] = {}
-    for sink, mark, when_empty in plans:
+    for sink, mark, when_empty in per_sink:
         key = repr((mark, when_empty))
         if key not in fixed:
             fixed[key] = fix(rows_after(source, mark, cursor, when_empty))
         sink.append(fixed[key])
-    if plans:
-        first_mark, first_key = plans[0][1], repr((plans[0][1], plans[0][2]))
-        first = fixed[first_key]
+    if per_sink:
+        _, first_mark, first_when_empty = per_sink[0]
+        first = fixed[repr((first_mark, first_when_empty))]
     else:
         first_mark, first = base, fix(rows_after(source, base, cursor, on_empty))
     return LoadResult(table, first_mark, first.count(), first)

@@ -187,8 +187,9 @@ def load_audit(tables: dict[str, DataFrame], taken_at: datetime, cursor: str = "
     """Per table, how a load after a snapshot at ``taken_at`` splits the rows.
 
     One pass per table collapses rows to counts per (in snapshot, cursor
-    value); the mark and the split are then computed on those counts, whose
-    size is bounded by the number of distinct dates.
+    value); the mark (a window over each table's counts) and the split are
+    then computed on those counts, whose size is bounded by the number of
+    distinct dates, so every table is scanned once.
     """
     buckets = None
     for name, df in tables.items():
@@ -198,8 +199,8 @@ def load_audit(tables: dict[str, DataFrame], taken_at: datetime, cursor: str = "
             F.col(cursor).alias("cursor"),
         ).agg(F.count(F.lit(1)).alias("n"))
         buckets = part if buckets is None else buckets.unionByName(part)
-    marks = buckets.groupBy("table_name").agg(F.max(F.when(F.col("in_snapshot"), F.col("cursor"))).alias("mark"))
-    b = buckets.join(marks, "table_name")
+    per_table = Window.partitionBy("table_name")
+    b = buckets.withColumn("mark", F.max(F.when(F.col("in_snapshot"), F.col("cursor"))).over(per_table))
     later = ~F.col("in_snapshot")
 
     def count_where(cond):

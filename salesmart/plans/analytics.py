@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,9 +191,11 @@ def customer_repeat_rate(t: SalesTables) -> DataFrame:
     A cohort is the known customers whose first dated order is in
     ``cohort_month``.  For each later month with activity, ``active``
     counts the cohort's customers with an order that month and ``rate`` is
-    ``active / customers``.  Customers are reduced to distinct (customer,
-    month) pairs first, so a customer with thousands of orders counts once
-    per month.
+    ``active / customers``.  Orders reduce to distinct (customer, month)
+    pairs first, so a customer with thousands of orders counts once per
+    month; the first month is a window over one customer's months (at most
+    one row per calendar month), and a cohort's size is its month-0 count.
+    The order headers are scanned once.
     """
     orders = t.order_headers.where(F.col("cust_id").isNotNull() & F.col("created_date").isNotNull())
     active = (
@@ -201,14 +203,12 @@ def customer_repeat_rate(t: SalesTables) -> DataFrame:
         .distinct()
         .join(t.customers.select("cust_id"), "cust_id", "left_semi")
     )
-    cohorts = active.groupBy("cust_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
-    counts = (
-        active.join(cohorts, "cust_id")
-        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
-        .agg(F.count(F.lit(1)).alias("active"))
-    )
-    return counts.join(sizes, "cohort_month").select(
+    with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cust_id")))
+    counts = with_cohort.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("customers", size).select(
         "cohort_month", "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("rate")
     )
 

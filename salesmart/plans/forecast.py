@@ -3,7 +3,9 @@
 For each category the monthly units (months without lines count as zero)
 are fitted with a straight line over the recent months and scaled by the
 calendar month's seasonal index (that month's average over the history
-divided by the overall monthly average).  Every step is a grouped
+divided by the overall monthly average).  The order lines are scanned once:
+the monthly history per category (categories × months rows) is fixed in the
+checkpoint folder and every later step reads it.  Every step is a grouped
 aggregation per category, so the work is spread by category and the only
 per-category state is a few sums.
 """
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import month_start
+from salesmart.sources.publish import fix
 from salesmart.tables import SalesTables
 
 
@@ -23,7 +26,7 @@ def monthly_units(t: SalesTables) -> DataFrame:
         F.col("item_id").isNotNull() & F.col("item_quantity").isNotNull() & F.col("created_date").isNotNull()
     )
     per_item = lines.groupBy("item_id", month_start("created_date").alias("month")).agg(F.sum("item_quantity").alias("units"))
-    observed = (
+    observed = fix(
         per_item.join(t.catalog_items.select("item_id", "category"), "item_id", "inner")
         .groupBy("category", "month")
         .agg(F.sum("units").alias("units"))
@@ -46,7 +49,7 @@ def monthly_units(t: SalesTables) -> DataFrame:
 
 def forecast_next_month(t: SalesTables, trend_months: int = 24) -> DataFrame:
     """Per category: the month after the last month with lines, and its forecast units."""
-    history = monthly_units(t)
+    history = fix(monthly_units(t))
     last = history.agg(F.max("month").alias("last")).first()["last"]
     if last is None:
         return history.select("category", "month", F.col("units").alias("forecast_units")).where(F.lit(False))

@@ -24,6 +24,19 @@ from salesmart.sources import ParquetFolder
 from salesmart.sources.publish import fix
 
 
+# Largest static side, in rows, that a stream broadcasts to every micro-batch.
+BROADCAST_ROWS = 2_000_000
+
+
+def static_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows it has at most ``max_rows`` rows.
+
+    A broadcast static side is sent to each task once per micro-batch instead
+    of being shuffled with it; a larger side keeps the shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, read with a declared schema."""
     reader = spark.readStream.schema(schema)
@@ -72,8 +85,9 @@ def running_category_amount(
     qualifying = lines.where(
         F.col("item_id").isNotNull() & F.col("item_quantity").isNotNull() & F.col("detail_unit_price").isNotNull()
     ).select("item_id", line_revenue().alias("revenue"))
+    catalogue = static_side(items.where(F.col("item_id").isNotNull()).select("item_id", "category"))
     totals = (
-        qualifying.join(items.select("item_id", "category"), "item_id", "inner")
+        qualifying.join(catalogue, "item_id", "inner")
         .groupBy("category")
         .agg(as_amount(F.sum("revenue")).alias("sum"))
     )
@@ -112,7 +126,7 @@ def running_salesperson_commission(
         F.col("order_id").isNotNull() & F.col("item_quantity").isNotNull() & F.col("detail_unit_price").isNotNull()
     ).select("order_id", line_revenue().alias("revenue"))
     totals = (
-        qualifying.join(owners, "order_id", "inner")
+        qualifying.join(static_side(owners), "order_id", "inner")
         .groupBy("salesman_id")
         .agg(as_amount(F.sum("revenue")).alias("total_order_amount"))
     )

@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the source tables.
 
-These are the entry points a scheduler calls.  Each reads the six tables
-from ``<folder>/<table>.parquet`` and returns the job's result as a
-DataFrame; jobs that write put their output in a fresh folder under the
-session's shared checkpoint folder.
+These are the entry points a scheduler (or ``python -m salesmart``) calls.
+Each reads the tables it needs from ``<folder>/<table>.parquet`` and returns
+the job's result as a DataFrame; jobs that write put their output in a fresh
+folder under the session's shared checkpoint folder.  Run date, as-of date
+and snapshot time come from ``salesmart.settings``.
 """
 
 from __future__ import annotations

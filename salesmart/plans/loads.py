@@ -374,16 +374,16 @@ WHERE inserted_at >= TIMESTAMPTZ '{{snapshot_time}}'
 """
 
 LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{t}' AS table_name, m.mark,
+    f"""SELECT '{t}' AS table_name, s.mark,
        COUNT(*) AS source_rows,
        COUNT(*) FILTER (WHERE s.inserted_at < TIMESTAMPTZ '{{snapshot_time}}') AS snapshot_rows,
        COUNT(*) FILTER (WHERE s.inserted_at >= TIMESTAMPTZ '{{snapshot_time}}'
-                          AND (m.mark IS NULL OR s.created_date > m.mark)) AS delta_rows,
-       COUNT(*) FILTER (WHERE s.inserted_at >= TIMESTAMPTZ '{{snapshot_time}}' AND s.created_date <= m.mark) AS late_rows,
-       COUNT(*) FILTER (WHERE s.inserted_at >= TIMESTAMPTZ '{{snapshot_time}}' AND m.mark IS NOT NULL
+                          AND (s.mark IS NULL OR s.created_date > s.mark)) AS delta_rows,
+       COUNT(*) FILTER (WHERE s.inserted_at >= TIMESTAMPTZ '{{snapshot_time}}' AND s.created_date <= s.mark) AS late_rows,
+       COUNT(*) FILTER (WHERE s.inserted_at >= TIMESTAMPTZ '{{snapshot_time}}' AND s.mark IS NOT NULL
                           AND s.created_date IS NULL) AS null_cursor_rows
-FROM {t} s JOIN (SELECT {_SNAPSHOT_MARK.replace('{table}', t)} AS mark) m ON TRUE
-GROUP BY m.mark"""
+FROM (SELECT *, {_SNAPSHOT_MARK.replace('{table}', t)} AS mark FROM {t}) s
+GROUP BY s.mark"""
     for t in ("customers", "salesperson", "catalog_items", "order_headers", "order_details", "ship_to")
 )
 

@@ -4,7 +4,9 @@
     python -m salesmart customer_order_total --source /data/sales --output /data/out/cot
 
 Every function of ``salesmart.plans.jobs`` is a job; its name is the job name
-without the ``_report``/``_check``/``_job`` suffix.  The result is written as
+without the ``_report``/``_check``/``_job`` suffix.  Without ``--run-date``
+reports are stamped with today's date in the session time zone, resolved
+once for the whole run.  The result is written as
 Parquet to ``--output`` or, without it, its first rows are printed.  Jobs
 that write (loads, publishing) put their folders under the session's
 ``spark.checkpoint.dir``.
@@ -16,6 +18,7 @@ import argparse
 import inspect
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import jobs
 
@@ -38,13 +41,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet for the six tables")
     parser.add_argument("--output", help="Parquet folder for the result (must not exist)")
-    parser.add_argument("--run-date", help="run date stamped on reports (ISO date)")
+    parser.add_argument("--run-date", help="run date stamped on reports (ISO date; default: today in the session time zone)")
     parser.add_argument("--as-of", help="order-date cut-off of the as-of commission report (ISO date)")
     parser.add_argument("--snapshot-time", help="insert time the loaded snapshot was taken at (ISO timestamp, UTC)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"salesmart-{args.job}").getOrCreate()
+    if not args.run_date:
+        # Resolved once, so every report of the run carries the same date.
+        args.run_date = spark.range(1).select(F.current_date()).first()[0].isoformat()
     for key, value in (
         ("salesmart.run_date", args.run_date),
         ("salesmart.as_of", args.as_of),

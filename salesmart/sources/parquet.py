@@ -73,7 +73,8 @@ class ParquetFolder:
         try:
             return reader.parquet(self.path)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            condition = exc.getCondition() if hasattr(exc, "getCondition") else exc.getErrorClass()
+            if condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 

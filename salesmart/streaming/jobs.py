@@ -45,15 +45,32 @@ def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, max
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes the number of state partitions of a new checkpoint.
+
+    A stream takes a copy of the session settings when it starts and keeps
+    its state partition count for the life of its checkpoint, so the
+    setting is applied only around ``start()``.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def ingest_files(stream: DataFrame, sink_folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def ingest_files(
+    stream: DataFrame, sink_folder: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append every row of ``stream`` to a Parquet folder exactly once."""
-    return _start(stream.writeStream.format("parquet").option("path", sink_folder).outputMode("append"), checkpoint, available_now)
+    writer = stream.writeStream.format("parquet").option("path", sink_folder).outputMode("append")
+    return _start(writer, checkpoint, available_now, state_partitions)
 
 
 def _append_changes(sink_folder: str) -> Callable[[DataFrame, int], None]:
@@ -75,7 +92,12 @@ def current_totals(spark: SparkSession, changes_folder: str, key: str, schema: T
 
 
 def running_category_amount(
-    lines: DataFrame, items: DataFrame, changes_folder: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    items: DataFrame,
+    changes_folder: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep money charged per category up to date as order lines stream in.
 
@@ -92,7 +114,7 @@ def running_category_amount(
         .agg(as_amount(F.sum("revenue")).alias("sum"))
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_changes(changes_folder))
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, state_partitions)
 
 
 CATEGORY_TOTALS = T.StructType([T.StructField("category", T.StringType()), T.StructField("sum", T.DecimalType(18, 2))])
@@ -106,6 +128,7 @@ def running_salesperson_commission(
     changes_folder: str,
     checkpoint: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep revenue per salesperson up to date as order lines stream in.
 
@@ -131,7 +154,7 @@ def running_salesperson_commission(
         .agg(as_amount(F.sum("revenue")).alias("total_order_amount"))
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_changes(changes_folder))
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, state_partitions)
 
 
 SALESPERSON_TOTALS = T.StructType(
@@ -144,7 +167,14 @@ def with_commission(totals: DataFrame) -> DataFrame:
     return totals.withColumn("commission", commission("total_order_amount"))
 
 
-def dedup_lines(stream: DataFrame, sink_folder: str, checkpoint: str, watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
+def dedup_lines(
+    stream: DataFrame,
+    sink_folder: str,
+    checkpoint: str,
+    watermark: str | None = None,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Stream lines to a Parquet folder, dropping rows identical to one already seen.
 
     Without ``watermark`` every distinct row stays in the state store, which
@@ -156,7 +186,7 @@ def dedup_lines(stream: DataFrame, sink_folder: str, checkpoint: str, watermark:
     if watermark:
         stream = stream.withWatermark("inserted_at", watermark)
     deduped = stream.dropDuplicates(cols)
-    return ingest_files(deduped, sink_folder, checkpoint, available_now)
+    return ingest_files(deduped, sink_folder, checkpoint, available_now, state_partitions)
 
 
 def address_reason() -> F.Column:
@@ -185,7 +215,12 @@ def quarantine_addresses(
 
 
 def watermarked_daily_revenue(
-    stream: DataFrame, sink_folder: str, checkpoint: str, lateness: str = "3 days", available_now: bool = True
+    stream: DataFrame,
+    sink_folder: str,
+    checkpoint: str,
+    lateness: str = "3 days",
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Daily lines, units and revenue by line date, closing each day after ``lateness``.
 
@@ -212,4 +247,4 @@ def watermarked_daily_revenue(
             "revenue",
         )
     )
-    return ingest_files(daily, sink_folder, checkpoint, available_now)
+    return ingest_files(daily, sink_folder, checkpoint, available_now, state_partitions)

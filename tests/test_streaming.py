@@ -143,3 +143,19 @@ def test_watermark_drops_lines_behind_it_across_batches(spark, scratch):
     final = watermarks[-1]
     expected = {start + timedelta(days=d): n for d, n in kept.items() if d + 1 <= final}
     assert got == expected
+
+
+def test_state_partitions_apply_to_the_new_checkpoint_only(spark, scratch):
+    import glob
+    import json
+
+    t = read_tables(spark, data_dir("odd"))
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    append_files(t.order_details, landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = streaming.read_file_stream(spark, landing, t.order_details.schema)
+    streaming.running_category_amount(stream, t.catalog_items, f"{scratch}/changes", ckpt, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    (first_offsets,) = [p for p in glob.glob(f"{ckpt}/offsets/*") if p.endswith("/0")]
+    metadata = json.loads(open(first_offsets).read().splitlines()[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"

@@ -213,6 +213,47 @@ def customer_repeat_rate(t: SalesTables) -> DataFrame:
     )
 
 
+def salesperson_active_accounts(t: SalesTables, run_date: date, days: int = 90) -> DataFrame:
+    """Per salesperson: assigned customers, those with an order in the ``days`` before the run date, and that revenue.
+
+    The period runs from ``run_date - days`` to the day before ``run_date``,
+    by order date.  Orders collapse to one row per customer first (a partial
+    aggregation), so a house account with many orders is one row before the
+    join with its salesperson.  ``recent_revenue`` is NULL when no recent
+    order line is priced.
+    """
+    start = F.date_sub(F.lit(run_date), days)
+    recent = (
+        t.order_headers.where(
+            F.col("cust_id").isNotNull() & (F.col("created_date") >= start) & (F.col("created_date") < F.lit(run_date))
+        )
+        .select("order_id", "cust_id")
+        .join(lines_per_order(t).select("order_id", "revenue"), "order_id", "left")
+        .groupBy("cust_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .withColumn("active", F.lit(True))
+    )
+    assigned = (
+        t.customers.where(F.col("salesman_id").isNotNull())
+        .select("cust_id", "salesman_id")
+        .join(recent, "cust_id", "left")
+        .groupBy("salesman_id")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.coalesce(F.col("active"), F.lit(False))).alias("active_customers"),
+            as_amount(F.sum("revenue")).alias("recent_revenue"),
+        )
+    )
+    out = t.salesperson.select("salesman_id").join(assigned, "salesman_id", "left")
+    return out.select(
+        "salesman_id",
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
+        "recent_revenue",
+        F.lit(run_date).cast("date").alias("current_date"),
+    )
+
+
 # Prices, top-k and reconciliation
 
 
@@ -554,3 +595,22 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEG
 FROM active a JOIN cohorts c ON c.cust_id = a.cust_id JOIN sizes s ON s.cohort_month = c.cohort_month
 GROUP BY c.cohort_month, months_since, s.customers
 """
+
+SALESPERSON_ACTIVE_ACCOUNTS_SQL = """
+WITH recent AS (
+  SELECT o.cust_id, SUM(od.item_quantity * od.detail_unit_price) AS revenue
+  FROM order_headers o LEFT JOIN order_details od ON od.order_id = o.order_id
+  WHERE o.cust_id IS NOT NULL
+    AND o.created_date >= DATE '{run_date}' - INTERVAL 90 DAY AND o.created_date < DATE '{run_date}'
+  GROUP BY o.cust_id
+)
+SELECT s.salesman_id,
+       COUNT(c.cust_id) AS customers,
+       COUNT(r.cust_id) AS active_customers,
+       CAST(SUM(r.revenue) AS DECIMAL(18,2)) AS recent_revenue,
+       DATE '{run_date}' AS "current_date"
+FROM salesperson s
+LEFT JOIN customers c ON c.salesman_id = s.salesman_id
+LEFT JOIN recent r ON r.cust_id = c.cust_id
+GROUP BY s.salesman_id
+"""

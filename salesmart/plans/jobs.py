@@ -152,6 +152,11 @@ def customer_repeat_rate_report(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.customer_repeat_rate(read_tables(spark, source_dir))
 
 
+def salesperson_active_accounts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assigned and recently ordering customers per salesperson, with recent revenue."""
+    return analytics.salesperson_active_accounts(read_tables(spark, source_dir), settings.run_date(spark))
+
+
 def price_override_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines charged below or above list price, per item."""
     return analytics.price_override_summary(read_tables(spark, source_dir))

@@ -47,6 +47,10 @@ CASES = {
     ),
     "price_override_summary": (lambda t: analytics.price_override_summary(t), analytics.PRICE_OVERRIDE_SUMMARY_SQL),
     "customer_repeat_rate": (lambda t: analytics.customer_repeat_rate(t), analytics.CUSTOMER_REPEAT_RATE_SQL),
+    "salesperson_active_accounts": (
+        lambda t: analytics.salesperson_active_accounts(t, RUN_DATE),
+        analytics.SALESPERSON_ACTIVE_ACCOUNTS_SQL,
+    ),
     "top_items_by_quantity": (lambda t: analytics.top_items_by_quantity(t), analytics.TOP_ITEMS_BY_QUANTITY_SQL),
     "top_customers_by_revenue": (
         lambda t: analytics.top_customers_by_revenue(t),

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.tables import SalesTables
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -85,3 +87,35 @@ class JdbcTable:
                 return None
             raise
         return row["mark"], row["row_count"]
+
+
+def jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    properties: dict,
+    names: dict[str, str] | None = None,
+    partition_columns: dict[str, str] | None = None,
+    num_partitions: int = 1,
+) -> SalesTables:
+    """The six source tables read from a database, each on first use.
+
+    ``names`` maps a table name (``customers``, ``order_headers``, ...) to
+    its name in the database when they differ.  ``partition_columns`` names
+    a numeric or date column per table to read in ``num_partitions``
+    parallel ranges.  Filters such as a load's cursor comparison are pushed
+    into each table's query.
+    """
+    names = names or {}
+    partition_columns = partition_columns or {}
+
+    def load(name: str) -> DataFrame:
+        table = JdbcTable(
+            url,
+            names.get(name, name),
+            properties,
+            partition_column=partition_columns.get(name),
+            num_partitions=num_partitions if name in partition_columns else 1,
+        )
+        return table.read(spark)
+
+    return SalesTables(loader=load)

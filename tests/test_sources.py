@@ -118,3 +118,19 @@ def test_jdbc_partitioned_read_options():
     assert opts["lowerBound"] == "1" and opts["upperBound"] == "1000000"
     assert opts["dbtable"] == "order_details" and opts["user"] == "reader"
     assert "partitionColumn" not in JdbcTable("jdbc:x", "t").read_options()
+
+
+def test_jdbc_tables_read_nothing_until_used(spark):
+    from salesmart.sources import jdbc_tables
+
+    # Made-up connection settings for the test; no table is read, so nothing connects.
+    tables = jdbc_tables(
+        spark,
+        "jdbc:postgresql://db.example/sales",
+        {"user": "reader"},
+        names={"order_headers": "orders", "catalog_items": "items"},
+        partition_columns={"order_details": "order_id"},
+        num_partitions=16,
+    )
+    assert tables.shared == {}
+    assert object.__getattribute__(tables, "_frames") == {}

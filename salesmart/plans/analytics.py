@@ -1,9 +1,11 @@
 """Sales analytics beyond the ten published reports.
 
 Period views (per month, per week, per day), as-of and previous-month
-variants, price overrides, top-k lists, cross-report reconciliation and
-approximate sketches.  Plans aggregate order lines before every join, so a
-hot customer, item or salesperson is reduced map-side to one row per task.
+variants, customer cohorts, active accounts, price overrides, top-k lists,
+cross-report reconciliation and approximate sketches.  Plans aggregate order
+lines before joining wherever the result allows, so a hot customer, item or
+salesperson is reduced map-side to one row per task; the joins that must
+keep every line (quantiles, distinct buyers) split hot keys instead.
 """
 
 from __future__ import annotations

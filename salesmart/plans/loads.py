@@ -410,3 +410,20 @@ FROM order_details GROUP BY 1
 FULL_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in SNAPSHOT_ORDER
 )
+
+DAILY_REPLAY_LOAD_SQL = """
+WITH d AS (
+  SELECT *, CAST(timezone('UTC', inserted_at) AS DATE) AS run_day FROM order_details
+), per_day AS (
+  SELECT run_day, MAX(created_date) AS day_max FROM d GROUP BY run_day
+), marks AS (
+  SELECT run_day,
+         run_day = MIN(run_day) OVER () AS first_run,
+         MAX(day_max) OVER (ORDER BY run_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark,
+         FIRST_VALUE(day_max) OVER (ORDER BY run_day ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_max
+  FROM per_day
+)
+SELECT d.run_day, d.order_id, d.item_id, d.item_quantity, d.detail_unit_price, d.created_date, d.inserted_at
+FROM d JOIN marks m ON m.run_day = d.run_day
+WHERE m.first_run OR (m.first_max IS NOT NULL AND d.created_date > m.mark)
+"""

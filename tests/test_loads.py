@@ -163,6 +163,7 @@ CASES = {
     ),
     "late_order_lines": (lambda t: loads.late_rows(t.order_details, SNAPSHOT_TIME), loads.LATE_ORDER_LINES_SQL),
     "load_audit": (lambda t: loads.load_audit(t.as_dict(), SNAPSHOT_TIME), loads.LOAD_AUDIT_SQL),
+    "daily_replay_load": (lambda t: loads.daily_replay(t.order_details), loads.DAILY_REPLAY_LOAD_SQL),
 }
 
 

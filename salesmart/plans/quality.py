@@ -162,3 +162,20 @@ UNION ALL SELECT 'order_headers', MAX(created_date), COUNT(*), COUNT(*) FILTER (
 UNION ALL SELECT 'order_details', MAX(created_date), COUNT(*), COUNT(*) FILTER (WHERE created_date IS NULL) FROM order_details
 UNION ALL SELECT 'ship_to', MAX(created_date), COUNT(*), COUNT(*) FILTER (WHERE created_date IS NULL) FROM ship_to
 """
+
+_REQUIRED_ROWS = ",\n    ".join(f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+
+REQUIRED_COLUMNS_CHECK_SQL = f"""
+WITH required(table_name, column_name) AS (VALUES
+    {_REQUIRED_ROWS}
+), present AS (
+  SELECT table_name, lower(column_name) AS column_name, data_type FROM information_schema.columns
+)
+SELECT r.table_name, r.column_name, p.column_name IS NOT NULL AS present,
+       CASE WHEN p.data_type IS NULL THEN NULL
+            WHEN p.data_type = 'VARCHAR' THEN 'string'
+            WHEN p.data_type = 'INTEGER' THEN 'int'
+            WHEN p.data_type = 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+            ELSE lower(p.data_type) END AS data_type
+FROM required r LEFT JOIN present p ON p.table_name = r.table_name AND p.column_name = r.column_name
+"""

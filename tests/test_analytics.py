@@ -70,6 +70,10 @@ CASES = {
     "duplicate_order_lines": (lambda t: quality.duplicate_order_lines(t), quality.DUPLICATE_ORDER_LINES_SQL),
     "postal_code_lengths": (lambda t: quality.postal_code_lengths(t), quality.POSTAL_CODE_LENGTHS_SQL),
     "high_water_marks": (lambda t: quality.high_water_marks(t), quality.HIGH_WATER_MARKS_SQL),
+    "required_columns_check": (
+        lambda t: quality.required_columns_check(t.customers.sparkSession, t),
+        quality.REQUIRED_COLUMNS_CHECK_SQL,
+    ),
 }
 
 

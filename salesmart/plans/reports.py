@@ -230,3 +230,24 @@ SELECT c.cust_id, c.cust_name, DATE '{run_date}' AS "current_date"
 FROM customers c JOIN ship_to s ON s.cust_id = c.cust_id
 WHERE length(s.postal_code) <> 6
 """
+
+# Check SQL of each report, by report name.
+REPORT_SQL = {
+    "customer_order_count": CUSTOMER_ORDER_COUNT_SQL,
+    "customer_order_total": CUSTOMER_ORDER_TOTAL_SQL,
+    "item_quantity": ITEM_QUANTITY_SQL,
+    "category_quantity": CATEGORY_QUANTITY_SQL,
+    "item_list_amount": ITEM_LIST_AMOUNT_SQL,
+    "category_amount": CATEGORY_AMOUNT_SQL,
+    "salesperson_commission": SALESPERSON_COMMISSION_SQL,
+    "unsold_items": UNSOLD_ITEMS_SQL,
+    "customers_without_ship_to": CUSTOMERS_WITHOUT_SHIP_TO_SQL,
+    "invalid_postal_codes": INVALID_POSTAL_CODES_SQL,
+}
+
+# A report run: per report, its table name and the number of rows published for the run date.
+REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.name}' AS report, '{spec.table}' AS table_name, "
+    f"(SELECT COUNT(*) FROM ({REPORT_SQL[spec.name].strip()}) q) AS \"rows\", DATE '{{run_date}}' AS run_date"
+    for spec in REPORTS
+)

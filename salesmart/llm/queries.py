@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import packing, sharding, token_store, url_filter
+from salesmart.llm import decontamination, near_duplicates as near_duplicate_search, packing, quality_rules, sharding, token_store, toxicity, url_filter
 from salesmart.llm.common import table
 from salesmart.session import new_work_folder
 
@@ -55,3 +55,26 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every page's URL by the rules for hosts and paths."""
     return url_filter.filter_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the base rules and by rules learned from the quality labels."""
+    judged = quality_rules.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade every document with a model fitted on a sample of the toxicity labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_on_sample(docs, table(spark, folder, "labels"), "toxic")
+    return toxicity.score_severity(docs, model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that documents contain."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every document into its class of near duplicates."""
+    return near_duplicate_search.near_duplicate_groups(table(spark, folder, "documents")).drop("content")

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import small_batches, stored
@@ -127,6 +127,10 @@ def band_keys(text: str | None) -> list[int]:
     return key.view(np.int64).tolist()
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def _signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -202,8 +206,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shared = in_band.groupBy("band").count().where("count > 1").select("band")
     buckets = stored(in_band.join(shared, "band"), "buckets")
     groups = stored(buckets.select("content", F.col("content").alias("group")).distinct(), "groups")
-    digest = F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("content")
-    texts = stored(docs.select(digest, F.col(text).alias("text")).join(groups.select("content"), "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")), "bucket-texts")
+    texts = stored(docs.select(_digest(text).alias("content"), F.col(text).alias("text")).join(groups.select("content"), "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")), "bucket-texts")
     round_ = 0
     while True:
         links = stored(_linked(_candidates(buckets, groups, round_), texts, threshold), "links")
@@ -214,5 +217,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     placed = signed.select("key", "content", (F.size("bands") > 0).alias("has_words")).join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
     first = placed.where("has_words").groupBy(F.col("group").alias("g")).agg(F.min("key").alias("class_id"))
-    worded = placed.where("has_words").join(first, F.col("group") == F.col("g")).select(F.col("key").alias(key), "class_id", "content")
-    return worded.unionByName(placed.where("not has_words").select(F.col("key").alias(key), F.col("key").alias("class_id"), "content"))
+    worded = placed.where("has_words").join(first, F.col("group") == F.col("g")).select(F.col("key").alias(key), "class_id", "content", "group")
+    return worded.unionByName(placed.where("not has_words").select(F.col("key").alias(key), F.col("key").alias("class_id"), "content", F.lit(None).cast("binary").alias("group")))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group, unchanged: that with the least key.  Texts without words all stay."""
+    groups = stored(near_duplicate_groups(docs, key, text), "near-duplicates")
+    best = groups.where("group is not null").groupBy("group").agg(F.min(F.struct(key, "content")).alias("best"))
+    best = best.select(F.col(f"best.{key}").alias("best_key"), F.col("best.content").alias("best_content"))
+    rows = docs.select(F.struct("*").alias("document"), F.col(key).cast("long").alias("key"), _digest(text).alias("content"))
+    chosen = rows.join(best, (F.col("content") == F.col("best_content")) & F.col("key").eqNullSafe(F.col("best_key")), "left_semi").dropDuplicates(["content"])
+    wordless = rows.where(~F.coalesce(F.col(f"document.{text}"), F.lit("")).rlike(r"[^ \t-\r]"))
+    return chosen.unionByName(wordless).select("document.*")

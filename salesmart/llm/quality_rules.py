@@ -217,16 +217,22 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Statistics of every document with ``base_failed``, ``rule`` and ``kept``.
+    """Replace the text of every document by its statistics, ``base_failed``, ``rule`` and ``kept``.
 
     ``labels`` has ``key`` and ``quality`` (0 for bad); a document with several
     labels counts as bad if one says so.  ``base_failed`` marks texts under 50
     words and texts of which more than half the words are in repeated windows.
     Null and empty texts fail that base rule; repeated rows are judged alike.
     """
-    rows = with_features(stored(text_statistics(docs.select(key, text), text), "text-statistics"))
+    rows = with_features(stored(text_statistics(docs, text), "text-statistics"))
     quality = labels.groupBy(F.col(key).alias("_key")).agg((F.min("quality") == 0).alias("bad"))
     labelled = stored(rows.join(quality, F.col(key) == F.col("_key")).select(*FEATURES, "bad", F.pmod(F.xxhash64(key), F.lit(3)).alias("part")), "labelled-statistics")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = learn_rules(labelled)
     return rows.withColumn("base_failed", failed).withColumn("rule", verdict(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that ``judge_quality`` keeps, unchanged."""
+    whole = docs.select(F.struct("*").alias("document"), key, text)
+    return judge_quality(whole, labels, key, text).where("kept").select("document.*")

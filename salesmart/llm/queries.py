@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, near_duplicates as near_duplicate_search, packing, quality_rules, sharding, token_store, toxicity, url_filter
+from salesmart.llm import decontamination, language_model, near_duplicates as near_duplicate_search, packing, page_text, quality_rules, sharding, token_store, toxicity, url_filter
 from salesmart.llm.common import table
 from salesmart.session import new_work_folder
 
@@ -59,7 +59,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the base rules and by rules learned from the quality labels."""
-    judged = quality_rules.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    judged = quality_rules.judge_quality(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
 
 
@@ -77,4 +77,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Put every document into its class of near duplicates."""
-    return near_duplicate_search.near_duplicate_groups(table(spark, folder, "documents")).drop("content")
+    return near_duplicate_search.near_duplicate_groups(table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a model that learns from six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(table(spark, folder, "documents"), held_out)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return page_text.extract_text(table(spark, folder, "pages"))

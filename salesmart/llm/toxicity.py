@@ -155,3 +155,13 @@ def score_severity(docs: DataFrame, model: SeverityModel, text: str = "text") ->
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
     return kept.mapInArrow(scored, extended(kept.schema, "severity double, grade int, toxic boolean"))
+
+
+def remove_toxic(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
+    """The documents that reach no grade over 0, unchanged."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text):
+            yield batch.filter(pa.array(model.reach(batch.column(text).to_pylist())[:, 0] < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import small_batches, stored
+from salesmart.llm.common import broadcast_if_small, small_batches, stored
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
@@ -206,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shared = in_band.groupBy("band").count().where("count > 1").select("band")
     buckets = stored(in_band.join(shared, "band"), "buckets")
     groups = stored(buckets.select("content", F.col("content").alias("group")).distinct(), "groups")
-    texts = stored(docs.select(_digest(text).alias("content"), F.col(text).alias("text")).join(groups.select("content"), "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")), "bucket-texts")
+    texts = stored(docs.select(_digest(text).alias("content"), F.col(text).alias("text")).join(broadcast_if_small(groups.select("content"), 1_000_000), "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")), "bucket-texts")
     round_ = 0
     while True:
         links = stored(_linked(_candidates(buckets, groups, round_), texts, threshold), "links")

@@ -28,7 +28,7 @@ _SUFFIXES = ("_report", "_check", "_job")
 def available_jobs() -> dict:
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if fn.__module__ != jobs.__name__ or name.startswith("_"):
+        if fn.__module__ != jobs.__name__ or not name.endswith(_SUFFIXES) or name.startswith("_"):
             continue
         short = next((name[: -len(s)] for s in _SUFFIXES if name.endswith(s)), name)
         found[short] = fn
@@ -44,6 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-date", help="run date stamped on reports (ISO date; default: today in the session time zone)")
     parser.add_argument("--as-of", help="order-date cut-off of the as-of commission report (ISO date)")
     parser.add_argument("--snapshot-time", help="insert time the loaded snapshot was taken at (ISO timestamp, UTC)")
+    parser.add_argument("--target", help="lasting folder for snapshots, loads and reports; later runs continue there")
+    parser.add_argument("--schema", help="database schema for loaded and published tables (default: named after the target)")
+    parser.add_argument("--snapshot", help="folder of stored table snapshots that loads start from")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     args = parser.parse_args(argv)
 
@@ -55,6 +58,9 @@ def main(argv: list[str] | None = None) -> None:
         ("salesmart.run_date", args.run_date),
         ("salesmart.as_of", args.as_of),
         ("salesmart.snapshot_time", args.snapshot_time),
+        ("salesmart.target", args.target),
+        ("salesmart.schema", args.schema),
+        ("salesmart.snapshot", args.snapshot),
     ):
         if value:
             spark.conf.set(key, value)

@@ -21,26 +21,14 @@ from pyspark.sql import functions as F
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, min_rows: int = 100_000) -> list:
-    """Keys holding at least ``hot_share`` of the rows and at least ``min_rows`` rows.
+def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
+    """Keys holding at least ``hot_share`` of the rows.
 
     Counting is a partial aggregation over the key column alone, and at most
     ``1 / hot_share`` keys come back to the driver.
     """
-    total = df.count()
-    threshold = max(int(total * hot_share), min_rows, 1)
-    if total < threshold:
-        return []
-    limit = int(1 / hot_share) + 1
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .select(key)
-        .limit(limit)
-        .collect()
-    )
+    threshold = max(df.count() * hot_share, 1)
+    rows = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()
     return [r[0] for r in rows]
 
 
@@ -50,7 +38,6 @@ def split_hot_key_join(
     key: str,
     how: str = "inner",
     hot_share: float = 0.01,
-    min_rows: int = 100_000,
     hot: list | None = None,
 ) -> DataFrame:
     """Join ``left`` to a ``right`` side keyed on ``key``, splitting hot left keys.
@@ -64,16 +51,18 @@ def split_hot_key_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"unsupported join type {how!r}")
     if how in ("left_semi", "left_anti"):
-        right = right.where(F.col(key).isNotNull()).select(key).distinct()
+        right = right.where(F.col(key).isNotNull()).select(key)
         order = list(left.columns)
     else:
         order = list(left.columns) + [c for c in right.columns if c != key]
     if hot is None:
-        hot = hot_keys(left, key, hot_share, min_rows)
+        hot = hot_keys(left, key, hot_share)
     if not hot:
         return left.join(right, on=key, how=how).select(*order)
     is_hot = F.col(key).isin(hot)
     hot_right = right.where(is_hot)
+    if how in ("left_semi", "left_anti"):
+        hot_right = hot_right.distinct()
     if hot_right.count() > len(hot):
         # The right side is not keyed after all: no size bound, no broadcast.
         return left.join(right, on=key, how=how).select(*order)

@@ -210,9 +210,14 @@ def customer_repeat_rate(t: SalesTables) -> DataFrame:
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
     ).agg(F.count(F.lit(1)).alias("active"))
     size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
-    return counts.withColumn("customers", size).select(
-        "cohort_month", "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("rate")
+    sized = counts.withColumn("customers", size)
+    # One row per cohort and month up to the last month with an order, 0 where nobody came back.
+    last = F.max(F.add_months("cohort_month", F.col("months_since"))).over(Window.partitionBy(F.lit(0)))
+    months = sized.withColumn("last", last).where("months_since = 0").select(
+        "cohort_month", "customers", F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int"))).alias("months_since")
     )
+    filled = months.join(sized.drop("customers"), ["cohort_month", "months_since"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+    return filled.select("cohort_month", "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("rate"))
 
 
 def salesperson_active_accounts(t: SalesTables, run_date: date, days: int = 90) -> DataFrame:
@@ -591,11 +596,14 @@ WITH active AS (
   SELECT cust_id, MIN(month) AS cohort_month FROM active GROUP BY cust_id
 ), sizes AS (
   SELECT cohort_month, COUNT(*) AS customers FROM cohorts GROUP BY cohort_month
+), months AS (
+  SELECT unnest(generate_series((SELECT MIN(month) FROM active), (SELECT MAX(month) FROM active), INTERVAL 1 MONTH))::DATE AS month
 )
-SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
-       s.customers, COUNT(*) AS active, COUNT(*) / s.customers AS rate
-FROM active a JOIN cohorts c ON c.cust_id = a.cust_id JOIN sizes s ON s.cohort_month = c.cohort_month
-GROUP BY c.cohort_month, months_since, s.customers
+SELECT s.cohort_month, CAST(date_diff('month', s.cohort_month, m.month) AS INTEGER) AS months_since,
+       s.customers, COUNT(a.cust_id) AS active, COUNT(a.cust_id) / s.customers AS rate
+FROM sizes s JOIN months m ON m.month >= s.cohort_month
+LEFT JOIN cohorts c ON c.cohort_month = s.cohort_month LEFT JOIN active a ON a.cust_id = c.cust_id AND a.month = m.month
+GROUP BY s.cohort_month, m.month, s.customers
 """
 
 SALESPERSON_ACTIVE_ACCOUNTS_SQL = """

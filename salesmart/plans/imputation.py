@@ -1,12 +1,10 @@
 """Fill missing item categories from item descriptions.
 
-A multinomial Naive Bayes model (Spark ML) learns categories from the words
-of the descriptions of items whose category is known.  The features are
-counts over the actual description vocabulary: with a much larger hashed
-feature space the smoothing mass swamps the per-category word counts and the
-largest categories win on shared adjectives.  Training is a distributed
-word count plus one aggregation of word counts per category; prediction is a
-per-row transform on the JVM.
+A Naive Bayes model, computed with aggregations: how often each description
+word occurs in the items of each category.  A word adds to the score of every
+category that it occurs in, so an item is compared only with categories that
+share a word with it; an item that shares none gets the commonest category.
+The vocabulary stays in Spark, whatever its size.
 
 Stored categories come in spelling variants ('Kitchen', 'kitchen',
 'Kitchen ').  The model learns the variant groups (trimmed, lower case) and
@@ -16,9 +14,8 @@ stored category keep it unchanged.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,74 +25,61 @@ def category_group(col: str = "category") -> F.Column:
     return F.lower(F.trim(F.col(col)))
 
 
-def train_category_model(items: DataFrame, max_vocabulary: int = 1 << 18, smoothing: float = 1.0) -> PipelineModel:
-    """Fit the description-to-category-group model on items with a known category."""
-    known = items.where(F.col("category").isNotNull() & F.col("item_description").isNotNull()).select(
-        F.col("item_description"), category_group().alias("label_text")
-    )
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="item_description", outputCol="words", pattern="[^a-z]+", toLowercase=True),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=max_vocabulary),
-            indexer,
-            NaiveBayes(smoothing=smoothing, modelType="multinomial"),
-        ]
-    )
-    tokens, counts, labels, bayes = pipeline.fit(known).stages
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=labels.labels)
-    return PipelineModel(stages=[tokens, counts, bayes, to_text])
-
-
-def predict_groups(model: PipelineModel, items: DataFrame) -> DataFrame:
-    """Items with a description, each with its predicted category group."""
-    described = items.where(F.col("item_description").isNotNull())
-    return model.transform(described.select("item_id", "item_description")).select("item_id", "predicted_group")
-
-
-def usual_spelling(items: DataFrame) -> DataFrame:
-    """Per category group, the stored spelling used by the most items (ties: least string)."""
-    counts = (
-        items.where(F.col("category").isNotNull())
-        .groupBy(category_group().alias("group"), F.col("category"))
-        .agg(F.count(F.lit(1)).alias("n"))
+def _words(items: DataFrame, *columns) -> DataFrame:
+    """One row per item and description word with the times it occurs."""
+    word = F.explode(F.filter(F.split(F.lower("item_description"), "[^a-z]+"), lambda w: w != "")).alias("word")
+    return items.select(*columns, word)
+
+
+def predict_categories(known: DataFrame, items: DataFrame) -> DataFrame:
+    """``item_id`` and ``predicted`` for each of ``items``, learned from the ``known`` ones with a category."""
+    known = known.where(F.col("category").isNotNull())
+    group = category_group().alias("group")
+    counts = _words(known, group).groupBy("word", "group").agg(F.count(F.lit(1)).alias("n"))
+    vocabulary = counts.select("word").distinct().count()
+    spelled = known.groupBy(group, "category").agg(F.count(F.lit(1)).alias("n"))
+    groups = spelled.groupBy("group").agg(F.sum("n").alias("items"), F.min_by("category", F.struct(-F.col("n"), "category")).alias("spelling"))
+    sizes = counts.groupBy("group").agg(F.sum("n").alias("words"))
+    groups = groups.join(sizes, "group", "left").withColumn("usual", F.log(F.coalesce("words", F.lit(0)) + F.lit(vocabulary + 1)))
+
+    # A word that a category never had weighs one there, so only the words it had are summed.
+    asked = _words(items, "item_id").groupBy("item_id", "word").agg(F.count(F.lit(1)).alias("times"))
+    seen = asked.join(counts.select("word").distinct(), "word", "left_semi")
+    lengths = seen.groupBy("item_id").agg(F.sum("times").alias("length"))
+    matched = seen.join(counts, "word").groupBy("item_id", "group").agg(F.sum(F.col("times") * F.log(F.col("n") + 1)).alias("shared"))
+    score = F.col("shared") + F.log("items") - F.col("length") * F.col("usual")
+    best = (
+        matched.join(lengths, "item_id").join(groups, "group")
+        .groupBy("item_id").agg(F.max_by("spelling", F.struct(score, "group")).alias("best"))
     )
-    best = counts.groupBy("group").agg(F.min_by("category", F.struct(-F.col("n"), F.col("category"))).alias("spelling"))
-    return best
+    commonest = groups.agg(F.min_by("spelling", F.struct(-F.col("items"), "group"))).first()[0]
+    return items.select("item_id").join(best, "item_id", "left").select("item_id", F.coalesce("best", F.lit(commonest)).alias("predicted"))
 
 
-def impute_categories(items: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+def impute_categories(items: DataFrame) -> DataFrame:
     """Every item with its category; missing ones predicted from the description.
 
     Columns: item_id, item_description, category, imputed (true where the
     category was filled).  Items with neither category nor description keep
     a NULL category.
     """
-    model = model or train_category_model(items)
     missing = items.where(F.col("category").isNull())
-    predicted = (
-        predict_groups(model, missing)
-        .join(usual_spelling(items), F.col("predicted_group") == F.col("group"), "left")
-        .select("item_id", F.col("spelling").alias("predicted"))
-    )
-    filled = (
-        missing.select("item_id", "item_description")
-        .join(predicted, "item_id", "left")
-        .select("item_id", "item_description", F.col("predicted").alias("category"), F.col("predicted").isNotNull().alias("imputed"))
+    predicted = predict_categories(items, missing.where(F.col("item_description").isNotNull()))
+    filled = missing.join(predicted, "item_id", "left").select(
+        "item_id", "item_description", F.col("predicted").alias("category"), F.col("predicted").isNotNull().alias("imputed")
     )
     kept = items.where(F.col("category").isNotNull()).select("item_id", "item_description", "category", F.lit(False).alias("imputed"))
     return kept.unionByName(filled)
 
 
-def holdout_accuracy(items: DataFrame, test_share: float = 0.2, seed: int = 17) -> float:
-    """Share of held-out items with a known category whose group the model predicts.
+def cross_validated(items: DataFrame, folds: int = 5) -> DataFrame:
+    """Every labelled item with the category predicted from the items of the other folds.
 
-    Items are split by a hash of their id, so the split is stable.
+    The fold is ``item_id`` modulo ``folds``.  ``correct`` ignores case and
+    outer spaces.
     """
-    known = items.where(F.col("category").isNotNull() & F.col("item_description").isNotNull())
-    bucket = F.pmod(F.xxhash64("item_id", F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
-    train, test = known.where(~bucket), known.where(bucket)
-    model = train_category_model(train)
-    scored = predict_groups(model, test).join(test.select("item_id", category_group().alias("truth")), "item_id")
-    row = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted_group") == F.col("truth")).alias("hits")).first()
-    return row["hits"] / row["n"] if row["n"] else float("nan")
+    known = items.where(F.col("category").isNotNull()).withColumn("fold", F.pmod("item_id", F.lit(folds)).cast("int"))
+    parts = [predict_categories(known.where(F.col("fold") != k), known.where(F.col("fold") == k)) for k in range(folds)]
+    out = known.join(reduce(DataFrame.unionByName, parts), "item_id")
+    correct = F.coalesce(category_group("predicted") == category_group(), F.lit(False))
+    return out.select("item_id", "fold", "category", "predicted", correct.alias("correct"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,38 @@ from salesmart.sources import CatalogTable
 from salesmart.tables import read_tables
 
 
+def _work(spark: SparkSession, label: str) -> tuple[str, Callable[[str], CatalogTable]]:
+    """The folder and the database schema that a job writes to.
+
+    ``salesmart.target`` and ``salesmart.schema`` name lasting ones, which the
+    next run finds again.  Without them every run starts from empty sinks.
+    """
+    folder = spark.conf.get("salesmart.target", None) or new_work_folder(spark, label)
+    schema = spark.conf.get("salesmart.schema", None) or "salesmart_" + folder.rstrip("/").rsplit("/", 1)[-1].rsplit("-", 1)[-1]
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {schema} LOCATION '{folder}/warehouse'")
+    return folder, (lambda name: CatalogTable(f"{schema}.{name}"))
+
+
+def _snapshot(spark: SparkSession, source: DataFrame, table: str) -> DataFrame:
+    """The stored snapshot under ``salesmart.snapshot``, or the rows inserted before the snapshot time."""
+    stored = spark.conf.get("salesmart.snapshot", None)
+    if stored:
+        return spark.read.schema(source.schema).parquet(f"{stored.rstrip('/')}/{table}")
+    return loads.snapshot_of(source, settings.snapshot_time(spark))
+
+
 def _report(name: str, spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute a report, replace its table and folder, and return the published rows."""
     spec = reports.REPORTS_BY_NAME[name]
-    return spec.build(read_tables(spark, source_dir), settings.run_date(spark))
+    tables = read_tables(spark, source_dir)
+    quality.require_columns(tables)
+    folder, database = _work(spark, name)
+    return publishing.publish_report(spec.build(tables, settings.run_date(spark)), spec, f"{folder}/reports", database)
+
+
+def report(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that publishes the report ``name``."""
+    return partial(_report, name)
 
 
 def customer_order_count_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,15 +266,8 @@ def high_water_marks_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Loads, snapshots and publishing.  The snapshot a load starts from is the
-# rows inserted before the snapshot time; output goes to a fresh work folder
-# and a fresh catalog schema, so every run starts from empty sinks.
-
-
-def _work(spark: SparkSession, label: str) -> tuple[str, Callable[[str], CatalogTable]]:
-    folder = new_work_folder(spark, label)
-    schema = "salesmart_" + folder.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {schema} LOCATION '{folder}/warehouse'")
-    return folder, (lambda name: CatalogTable(f"{schema}.{name}"))
+# stored one that the settings name, or the rows inserted before the snapshot
+# time.
 
 
 def full_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,7 +280,7 @@ def _incremental(table: str, spark: SparkSession, source_dir: str) -> DataFrame:
     spec = loads.LOADS_BY_TABLE[table]
     folder, database = _work(spark, f"load-{table}")
     source = getattr(read_tables(spark, source_dir), table)
-    snapshot = loads.snapshot_of(source, settings.snapshot_time(spark))
+    snapshot = _snapshot(spark, source, table)
     result = loads.incremental_load(source, snapshot, loads.load_sinks(spec, folder, database), table=table)
     return result.delta
 
@@ -296,8 +319,7 @@ def incremental_load_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the six loads in order; mark and rows appended per table."""
     folder, database = _work(spark, "load-run")
     sources = read_tables(spark, source_dir).as_dict()
-    taken_at = settings.snapshot_time(spark)
-    snapshots = {name: loads.snapshot_of(df, taken_at) for name, df in sources.items()}
+    snapshots = {name: _snapshot(spark, df, name) for name, df in sources.items()}
     return loads.run_incremental_loads(sources, snapshots, folder, database)
 
 
@@ -310,15 +332,14 @@ def order_details_after_orders_mark_job(spark: SparkSession, source_dir: str) ->
 def snapshot_union_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines as a warehouse holds them after one load: snapshot plus delta."""
     lines = read_tables(spark, source_dir).order_details
-    return loads.current_view(lines, loads.snapshot_of(lines, settings.snapshot_time(spark)))
+    return loads.current_view(lines, _snapshot(spark, lines, "order_details"))
 
 
 def customer_order_total_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer revenue report over snapshot-plus-delta tables."""
     t = read_tables(spark, source_dir)
-    taken_at = settings.snapshot_time(spark)
     current = {
-        name: loads.current_view(getattr(t, name), loads.snapshot_of(getattr(t, name), taken_at))
+        name: loads.current_view(getattr(t, name), _snapshot(spark, getattr(t, name), name))
         for name in ("customers", "order_headers", "order_details")
     }
     return reports.customer_order_total(t.replace(**current), settings.run_date(spark))
@@ -364,6 +385,18 @@ def order_details_snapshot_by_month_job(spark: SparkSession, source_dir: str) ->
     return loads.snapshot_by_month(read_tables(spark, source_dir).order_details, f"{folder}/order_details_by_month")
 
 
+def reports_on_current_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of the ten reports over all tables as a warehouse holds them after one load."""
+    t = read_tables(spark, source_dir)
+    current = {name: loads.current_view(df, _snapshot(spark, df, name)) for name, df in t.as_dict().items()}
+    return reports.all_reports(t.replace(**current), settings.run_date(spark))
+
+
+def category_imputation_accuracy_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every labelled item with the category predicted from the other folds."""
+    return imputation.cross_validated(read_tables(spark, source_dir).catalog_items)
+
+
 def report_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute and publish the ten reports for the run date; rows per report."""
     folder, database = _work(spark, "report-run")

@@ -165,8 +165,13 @@ def rows_after_other_mark(source: DataFrame, other_snapshot: DataFrame, cursor:
 
 
 def current_view(source: DataFrame, snapshot: DataFrame, cursor: str = "created_date") -> DataFrame:
-    """What a warehouse holds after one load: the snapshot plus the delta, as one bag."""
-    delta = rows_after(source, high_water_mark(snapshot, cursor), cursor)
+    """What a warehouse holds after one load: the snapshot plus the delta, as one bag.
+
+    A snapshot whose rows are all undated has no mark; the delta is then the
+    dated rows, so that no undated row appears twice.
+    """
+    mark = high_water_mark(snapshot, cursor)
+    delta = rows_after(source, mark, cursor, on_empty="all" if mark is None and snapshot.isEmpty() else "dated")
     return snapshot.unionByName(delta)
 
 
@@ -207,13 +212,15 @@ def load_audit(tables: dict[str, DataFrame], taken_at: datetime, cursor: str = "
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
 
     no_mark = F.col("mark").isNull()
-    return b.groupBy("table_name", "mark").agg(
+    found = b.groupBy("table_name", "mark").agg(
         F.sum("n").cast("bigint").alias("source_rows"),
         count_where(F.col("in_snapshot")).alias("snapshot_rows"),
         count_where(later & (no_mark | (F.col("cursor") > F.col("mark")))).alias("delta_rows"),
         count_where(later & ~no_mark & (F.col("cursor") <= F.col("mark"))).alias("late_rows"),
         count_where(later & ~no_mark & F.col("cursor").isNull()).alias("null_cursor_rows"),
     )
+    names = buckets.sparkSession.createDataFrame([(name,) for name in tables], "table_name string")
+    return names.join(found, "table_name", "left").na.fill(0)  # a table without rows has counts of 0
 
 
 def catch_up_in_windows(
@@ -263,7 +270,7 @@ _WINDOW_LOG = T.StructType(
 )
 
 
-def daily_replay(source: DataFrame, cursor: str = "created_date", inserted: str = "inserted_at", max_days: int = 1_000_000) -> DataFrame:
+def daily_replay(source: DataFrame, cursor: str = "created_date", inserted: str = "inserted_at") -> DataFrame:
     """The rows a nightly mark-based load appends, replayed over the insert history.
 
     The run for UTC day D sees rows inserted before the end of D.  The first
@@ -277,9 +284,6 @@ def daily_replay(source: DataFrame, cursor: str = "created_date", inserted: str
     """
     with_day = source.withColumn("run_day", utc_day(inserted))
     per_day = with_day.groupBy("run_day").agg(F.max(cursor).alias("day_max"))
-    days = per_day.count()
-    if days > max_days:
-        raise ValueError(f"{days} insert days exceed the per-day table bound of {max_days}")
     ordered = Window.orderBy("run_day")
     marks = per_day.select(
         "run_day",
@@ -291,7 +295,7 @@ def daily_replay(source: DataFrame, cursor: str = "created_date", inserted: str
         "first_run",
         F.when(F.col("first_max").isNull(), F.lit(None)).otherwise(F.col("running_mark")).alias("mark"),
     )
-    joined = with_day.join(F.broadcast(marks), "run_day")
+    joined = with_day.join(marks, "run_day")
     kept = joined.where(F.col("first_run") | (F.col(cursor) > F.col("mark")))
     return kept.select("run_day", *source.columns)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,102 +153,22 @@ REPORTS = (
 REPORTS_BY_NAME = {spec.name: spec for spec in REPORTS}
 
 
-# Check SQL (DuckDB) stating each report, over views named after the tables; tests compare with it.
-CUSTOMER_ORDER_COUNT_SQL = """
-SELECT c.cust_id, c.cust_name, CAST(COUNT(od.order_id) AS BIGINT) AS "count", DATE '{run_date}' AS "current_date"
-FROM customers c
-LEFT JOIN order_headers o ON c.cust_id = o.cust_id
-LEFT JOIN order_details od ON o.order_id = od.order_id
-GROUP BY c.cust_id, c.cust_name
-"""
-
-CUSTOMER_ORDER_TOTAL_SQL = """
-SELECT c.cust_id, c.cust_name,
-       CAST(SUM(od.detail_unit_price * od.item_quantity) AS DECIMAL(18,2)) AS total_order,
-       DATE '{run_date}' AS "current_date"
-FROM customers c
-LEFT JOIN order_headers o ON c.cust_id = o.cust_id
-LEFT JOIN order_details od ON o.order_id = od.order_id
-GROUP BY c.cust_id, c.cust_name
-"""
-
-ITEM_QUANTITY_SQL = """
-SELECT i.item_id, i.item_description, CAST(SUM(od.item_quantity) AS BIGINT) AS "sum", DATE '{run_date}' AS "current_date"
-FROM catalog_items i LEFT JOIN order_details od ON i.item_id = od.item_id
-GROUP BY i.item_id, i.item_description
-ORDER BY "sum" DESC NULLS LAST
-"""
-
-CATEGORY_QUANTITY_SQL = """
-SELECT i.category, CAST(SUM(od.item_quantity) AS BIGINT) AS "sum", DATE '{run_date}' AS "current_date"
-FROM catalog_items i LEFT JOIN order_details od ON i.item_id = od.item_id
-GROUP BY i.category
-ORDER BY "sum" DESC NULLS LAST
-"""
-
-ITEM_LIST_AMOUNT_SQL = """
-SELECT i.item_id, i.item_description,
-       CAST(SUM(i.unit_price * od.item_quantity) AS DECIMAL(18,2)) AS "sum", DATE '{run_date}' AS "current_date"
-FROM catalog_items i LEFT JOIN order_details od ON i.item_id = od.item_id
-GROUP BY i.item_id, i.item_description
-ORDER BY "sum" DESC NULLS LAST
-"""
-
-CATEGORY_AMOUNT_SQL = """
-SELECT i.category, CAST(SUM(od.item_quantity * od.detail_unit_price) AS DECIMAL(18,2)) AS "sum",
-       DATE '{run_date}' AS "current_date"
-FROM catalog_items i LEFT JOIN order_details od ON od.item_id = i.item_id
-GROUP BY i.category
-ORDER BY "sum" DESC NULLS LAST
-"""
-
-SALESPERSON_COMMISSION_SQL = """
-SELECT s.salesman_id,
-       CAST(SUM(od.item_quantity * od.detail_unit_price) AS DECIMAL(18,2)) AS total_order_amount,
-       CAST(ROUND(SUM(od.item_quantity * od.detail_unit_price) * 0.1, 2) AS DECIMAL(18,2)) AS commission,
-       DATE '{run_date}' AS "current_date"
-FROM salesperson s
-LEFT JOIN customers c ON s.salesman_id = c.salesman_id
-LEFT JOIN order_headers o ON c.cust_id = o.cust_id
-LEFT JOIN order_details od ON o.order_id = od.order_id
-GROUP BY s.salesman_id
-"""
-
-UNSOLD_ITEMS_SQL = """
-SELECT i.item_id, i.item_description, DATE '{run_date}' AS "current_date"
-FROM catalog_items i
-WHERE i.item_id NOT IN (SELECT item_id FROM order_details)
-"""
-
-CUSTOMERS_WITHOUT_SHIP_TO_SQL = """
-SELECT c.cust_id, c.cust_name, DATE '{run_date}' AS "current_date"
-FROM customers c
-WHERE c.cust_id NOT IN (SELECT cust_id FROM ship_to)
-"""
-
-INVALID_POSTAL_CODES_SQL = """
-SELECT c.cust_id, c.cust_name, DATE '{run_date}' AS "current_date"
-FROM customers c JOIN ship_to s ON s.cust_id = c.cust_id
-WHERE length(s.postal_code) <> 6
-"""
-
-# Check SQL of each report, by report name.
-REPORT_SQL = {
-    "customer_order_count": CUSTOMER_ORDER_COUNT_SQL,
-    "customer_order_total": CUSTOMER_ORDER_TOTAL_SQL,
-    "item_quantity": ITEM_QUANTITY_SQL,
-    "category_quantity": CATEGORY_QUANTITY_SQL,
-    "item_list_amount": ITEM_LIST_AMOUNT_SQL,
-    "category_amount": CATEGORY_AMOUNT_SQL,
-    "salesperson_commission": SALESPERSON_COMMISSION_SQL,
-    "unsold_items": UNSOLD_ITEMS_SQL,
-    "customers_without_ship_to": CUSTOMERS_WITHOUT_SHIP_TO_SQL,
-    "invalid_postal_codes": INVALID_POSTAL_CODES_SQL,
-}
-
-# A report run: per report, its table name and the number of rows published for the run date.
-REPORT_RUN_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{spec.name}' AS report, '{spec.table}' AS table_name, "
-    f"(SELECT COUNT(*) FROM ({REPORT_SQL[spec.name].strip()}) q) AS \"rows\", DATE '{{run_date}}' AS run_date"
-    for spec in REPORTS
-)
+def all_reports(t: SalesTables, run_date: date) -> DataFrame:
+    """The rows of all ten reports in one shape: ``report``, ``id``, ``name``, ``quantity``, ``amount``, ``commission`` and the run date."""
+    places = {
+        "id": ("bigint", ("cust_id", "item_id", "salesman_id")),
+        "name": ("string", ("cust_name", "item_description", "category")),
+        "quantity": ("bigint", ("count", "sum")),
+        "amount": ("decimal(18,2)", ("total_order", "total_order_amount", "sum")),
+        "commission": ("decimal(18,2)", ("commission",)),
+    }
+    parts = []
+    for spec in REPORTS:
+        df = spec.build(t, run_date)
+        other = "quantity" if spec.name.endswith("amount") else "amount"  # a column "sum" is one or the other
+        columns = []
+        for place, (kind, names) in places.items():
+            source = next((n for n in names if n in df.columns and not (n == "sum" and place == other)), None)
+            columns.append((F.col(source) if source else F.lit(None)).cast(kind).alias(place))
+        parts.append(df.select(F.lit(spec.name).alias("report"), *columns, "current_date"))
+    return reduce(DataFrame.unionByName, parts)

@@ -11,10 +11,12 @@ from tests.oracle import duck
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_imputation_beats_majority_on_held_out_items(spark, scale):
     items = read_tables(spark, data_dir(scale)).catalog_items
-    accuracy = imputation.holdout_accuracy(items)
+    scored = imputation.cross_validated(items)
+    n, hits = scored.agg(F.count("*"), F.count_if("correct")).first()
     groups = items.where(F.col("category").isNotNull()).groupBy(imputation.category_group().alias("g")).count()
-    majority = groups.agg(F.max("count")).first()[0] / groups.agg(F.sum("count")).first()[0]
-    assert accuracy >= 0.7 > majority
+    majority = groups.agg(F.max("count")).first()[0]
+    assert n == items.where(F.col("category").isNotNull()).count()
+    assert hits / n >= 0.7 and hits > majority
 
 
 def test_imputation_fills_only_missing_categories(spark):

@@ -36,7 +36,7 @@ def test_split_hot_key_join_equals_plain_join(spark):
     right = spark.createDataFrame([(i, f"name{i}") for i in range(0, 60, 2)], "k bigint, name string")
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = sorted(map(tuple, left.join(right, "k", how).select(*(["k", "v"] + (["name"] if how in ("inner", "left") else []))).collect()), key=str)
-        split = split_hot_key_join(left, right, "k", how, hot_share=0.1, min_rows=1)
+        split = split_hot_key_join(left, right, "k", how, hot_share=0.1)
         assert sorted(map(tuple, split.collect()), key=str) == plain, how
         assert split.columns[:2] == ["k", "v"]
 

@@ -1,3 +1,4 @@
+from collections import Counter
 """Property tests on generated small tables."""
 
 from datetime import date, datetime, timedelta, timezone
@@ -10,6 +11,8 @@ from salesmart.operators import not_in, split_hot_key_join
 from salesmart.plans import loads, reports
 from salesmart.tables import SalesTables
 
+from tests.plain_reports import collected, report_rows
+
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 keys = st.one_of(st.none(), st.integers(min_value=0, max_value=8))
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -41,7 +44,7 @@ def test_split_hot_key_join_equals_join(spark, left, hot, copies, how):
     rows = left + [(hot, i) for i in range(copies)]
     l_df = spark.createDataFrame(rows, "k bigint, v int")
     r_df = spark.createDataFrame([(k, f"n{k}") for k in range(0, 9, 2)], "k bigint, name string")
-    got = split_hot_key_join(l_df, r_df, "k", how, hot_share=0.2, min_rows=1)
+    got = split_hot_key_join(l_df, r_df, "k", how, hot_share=0.2)
     cols = ["k", "v"] + (["name"] if how in ("inner", "left") else [])
     assert bag(got) == bag(l_df.join(r_df, "k", how).select(*cols))
 
@@ -86,7 +89,7 @@ line = st.tuples(st.one_of(st.none(), st.integers(0, 6)), st.one_of(st.none(), s
     orders=st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 4))), max_size=8, unique_by=lambda o: o[0]),
     customers=st.lists(st.tuples(st.integers(0, 4), st.one_of(st.none(), st.integers(0, 2))), max_size=5, unique_by=lambda c: c[0]),
 )
-def test_pre_aggregated_reports_equal_join_chains(spark, lines, orders, customers):
+def test_reports_equal_plain_computation(spark, lines, orders, customers):
     ts = T0
     t = SalesTables(
         salesperson=spark.createDataFrame([(s, None, ts) for s in range(2)], "salesman_id bigint, created_date date, inserted_at timestamp"),
@@ -107,28 +110,11 @@ def test_pre_aggregated_reports_equal_join_chains(spark, lines, orders, customer
         ),
         ship_to=spark.createDataFrame([], "cust_id bigint, postal_code string, created_date date, inserted_at timestamp"),
     )
-    t.register_views("_prop")
     run = date(2025, 1, 15)
-    chain = {
-        "customer_order_total": """SELECT c.cust_id, c.cust_name,
-              CAST(SUM(od.detail_unit_price * od.item_quantity) AS DECIMAL(18,2)) AS total_order
-              FROM customers_prop c LEFT JOIN order_headers_prop o ON c.cust_id = o.cust_id
-              LEFT JOIN order_details_prop od ON o.order_id = od.order_id GROUP BY c.cust_id, c.cust_name""",
-        "customer_order_count": """SELECT c.cust_id, c.cust_name, COUNT(od.order_id) AS count
-              FROM customers_prop c LEFT JOIN order_headers_prop o ON c.cust_id = o.cust_id
-              LEFT JOIN order_details_prop od ON o.order_id = od.order_id GROUP BY c.cust_id, c.cust_name""",
-        "salesperson_commission": """SELECT s.salesman_id,
-              CAST(SUM(od.item_quantity * od.detail_unit_price) AS DECIMAL(18,2)) AS total_order_amount,
-              CAST(ROUND(SUM(od.item_quantity * od.detail_unit_price) * 0.1, 2) AS DECIMAL(18,2)) AS commission
-              FROM salesperson_prop s LEFT JOIN customers_prop c ON s.salesman_id = c.salesman_id
-              LEFT JOIN order_headers_prop o ON c.cust_id = o.cust_id
-              LEFT JOIN order_details_prop od ON o.order_id = od.order_id GROUP BY s.salesman_id""",
-        "category_amount": """SELECT i.category, CAST(SUM(od.item_quantity * od.detail_unit_price) AS DECIMAL(18,2)) AS sum
-              FROM catalog_items_prop i LEFT JOIN order_details_prop od ON od.item_id = i.item_id GROUP BY i.category""",
-    }
-    for name, sql in chain.items():
-        got = reports.REPORTS_BY_NAME[name].build(t, run).drop("current_date")
-        assert bag(got) == bag(spark.sql(sql)), name
+    data = collected(t)
+    for name in ("customer_order_total", "customer_order_count", "salesperson_commission", "category_amount"):
+        got = Counter(tuple(r) for r in reports.REPORTS_BY_NAME[name].build(t, run).collect())
+        assert got == report_rows(name, data, run), name
 
 
 @SETTINGS

@@ -3,34 +3,61 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import reports
+from salesmart.plans import jobs, reports
+from salesmart.session import new_work_folder
 from salesmart.tables import read_tables
 from tests.conftest import data_dir
-from tests.oracle import assert_same_bag, duck
+from tests.plain_reports import collected, report_rows
 
 RUN_DATE = date(2025, 1, 15)
 
-SQL = {
-    "customer_order_count": reports.CUSTOMER_ORDER_COUNT_SQL,
-    "customer_order_total": reports.CUSTOMER_ORDER_TOTAL_SQL,
-    "item_quantity": reports.ITEM_QUANTITY_SQL,
-    "category_quantity": reports.CATEGORY_QUANTITY_SQL,
-    "item_list_amount": reports.ITEM_LIST_AMOUNT_SQL,
-    "category_amount": reports.CATEGORY_AMOUNT_SQL,
-    "salesperson_commission": reports.SALESPERSON_COMMISSION_SQL,
-    "unsold_items": reports.UNSOLD_ITEMS_SQL,
-    "customers_without_ship_to": reports.CUSTOMERS_WITHOUT_SHIP_TO_SQL,
-    "invalid_postal_codes": reports.INVALID_POSTAL_CODES_SQL,
-}
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", list(SQL))
-def test_report_matches_sql(spark, scale, name):
-    folder = data_dir(scale)
-    tables = read_tables(spark, folder)
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(request, spark):
+    tables = read_tables(spark, data_dir(request.param))
+    return tables, collected(tables)
+
+
+@pytest.mark.parametrize("name", list(reports.REPORTS_BY_NAME))
+def test_report_matches_plain_computation(scale, name):
+    tables, data = scale
     df = reports.REPORTS_BY_NAME[name].build(tables, RUN_DATE)
-    assert_same_bag(df, duck(folder), SQL[name].format(run_date=RUN_DATE.isoformat()))
+    assert sorted(map(repr, report_rows(name, data, RUN_DATE) - (got := _bag(df)))) == []
+    assert sum(got.values()) == sum(report_rows(name, data, RUN_DATE).values())
+
+
+def _bag(df):
+    from collections import Counter
+
+    return Counter(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("name", list(reports.REPORTS_BY_NAME))
+def test_report_job_publishes_to_table_and_folder(spark, name):
+    target = new_work_folder(spark, "published")
+    schema = "published_" + target.rsplit("-", 1)[-1]
+    spark.conf.set("salesmart.target", target)
+    spark.conf.set("salesmart.schema", schema)
+    try:
+        returned = _bag(jobs.report(name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("salesmart.target")
+        spark.conf.unset("salesmart.schema")
+    spec = reports.REPORTS_BY_NAME[name]
+    assert _bag(spark.table(f"{schema}.{spec.table}")) == returned
+    if returned:
+        folder = spark.read.parquet(f"{target}/reports/{spec.table}")
+        assert _bag(folder) == returned
+        assert folder.where(F.col("current_date") == RUN_DATE).count() == sum(returned.values())
+        if spec.single_file:
+            assert len(folder.inputFiles()) == 1
+
+
+def test_all_reports_hold_every_report_row(scale):
+    tables, data = scale
+    rows = reports.all_reports(tables, RUN_DATE).groupBy("report").count().collect()
+    expected = {name: sum(report_rows(name, data, RUN_DATE).values()) for name in reports.REPORTS_BY_NAME}
+    assert {r["report"]: r["count"] for r in rows} == {name: n for name, n in expected.items() if n}
 
 
 @pytest.mark.parametrize("name", ["item_quantity", "category_quantity", "item_list_amount", "category_amount"])

@@ -73,13 +73,6 @@ def test_run_reports_publishes_every_report(spark, scratch):
         if spec.single_file:
             assert len(files) == 1
         assert summary[spec.name]["rows"] == len(expected)
-    from tests.oracle import assert_same_bag, duck
-
-    summary_df = spark.createDataFrame(
-        [(r["report"], r["table_name"], r["rows"], r["run_date"]) for r in summary.values()],
-        "report string, table_name string, rows bigint, run_date date",
-    )
-    assert_same_bag(summary_df, duck(data_dir("sf0.01")), reports.REPORT_RUN_SQL.format(run_date=RUN.isoformat()))
     # A later run replaces the folder: the earlier date is gone.
     publishing.run_reports(spark, tables, RUN + timedelta(days=1), f"{scratch}/reports", database, reports.REPORTS[:1])
     dates = {r[0] for r in spark.read.parquet(f"{scratch}/reports/{reports.REPORTS[0].table}").select("current_date").distinct().collect()}

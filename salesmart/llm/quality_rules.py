@@ -190,7 +190,7 @@ def learn_rules(
     cuts = [(i + 0.5) / n_thresholds for i in range(n_thresholds)]
     found = labelled.agg(*[F.percentile_approx(F.when(F.col("bad") == bad, F.col(f)), cuts, 10_000) for f in features for bad in (True, False)]).first()
     rules: list[Rule] = []
-    if None in found:
+    if any(quantiles is None for quantiles in found):
         return rules
     values = {f: sorted({*found[2 * i], *found[2 * i + 1]}) for i, f in enumerate(features)}
     thresholds = {f: sorted({*v, *((a + b) / 2 for a, b in zip(v, v[1:], strict=False))}) for f, v in values.items()}

@@ -6,8 +6,10 @@ text contains, is compared with an ascending threshold for each grade:
 word weights, so rare high grades learn from the common lower ones.  The
 expected severity is the sum of these probabilities.
 
-The model is fitted on a bounded sample of labelled documents.  An L1 penalty
-first selects the words that matter, which are then weighted without it.
+Weights are never negative: no word makes up for a toxic one, and a text without
+known words has the least severity.  The model is fitted on a bounded sample of
+labelled documents.  An L1 penalty first selects the words that matter, which
+are then weighted without it.
 """
 
 from __future__ import annotations
@@ -87,8 +89,7 @@ def _descend(x: _Design, y: np.ndarray, n_grades: int, l1: float, l2: float, ste
         likely = np.maximum(reach[np.arange(n), y] - reach[np.arange(n), y + 1], 1e-9)
         by_score = (lower - upper) / likely / n
         by_threshold = np.array([((y == k) * upper - (y == k - 1) * lower) @ (1 / likely) / n for k in range(1, n_grades)])
-        new_w = ahead_w - rate * (x.back(by_score) + l2 * ahead_w)
-        new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - rate * l1, 0)
+        new_w = np.maximum(ahead_w - rate * (x.back(by_score) + l2 * ahead_w + l1), 0)
         new_t = np.maximum.accumulate(ahead_t - rate * by_threshold)
         new_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
         push = (pace - 1) / new_pace

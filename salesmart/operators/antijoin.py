@@ -7,8 +7,7 @@ null-aware anti join that broadcasts the subquery side, which does not scale
 when that side is a fact table.  Here the subquery side is reduced to its
 distinct keys (a partial aggregation, so a hot key costs one row per task)
 and joined with an ordinary ``left_anti`` join that adaptive execution may
-still broadcast when it turns out small.  The two corner cases come from one
-scalar aggregate over those distinct keys.
+still broadcast when it turns out small.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.sources.publish import fix
-
 
 def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     """The distinct non-NULL values of ``key``."""
@@ -34,16 +31,12 @@ def anti_join(left: DataFrame, right: DataFrame, key: str, right_key: str | None
 def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
     """Rows of ``left`` where ``left.key NOT IN (SELECT right_key FROM right)``.
 
-    The subquery column is scanned once: its distinct values, NULL kept as
-    one value, are fixed in the checkpoint folder, and both the corner-case
-    check and the anti join read that much smaller table.
+    One NULL in the subquery column decides the result, so it is looked for
+    first, by a filter that the scan takes over.
     """
     rk = right_key or key
-    keys = fix(right.select(F.col(rk).alias(key)).distinct())
-    stats = keys.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col(key).isNull()).alias("null_keys")).first()
-    if stats["keys"] == 0:
-        return left
-    if stats["null_keys"] > 0:
+    if not right.where(F.col(rk).isNull()).isEmpty():
         return left.where(F.lit(False))
-    kept = left.where(F.col(key).isNotNull()).join(keys, on=key, how="left_anti")
-    return kept.select(*left.columns)
+    if right.isEmpty():
+        return left
+    return anti_join(left.where(F.col(key).isNotNull()), right, key, rk)

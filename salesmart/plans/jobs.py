@@ -421,3 +421,8 @@ def category_imputation_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_units_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next month's units per category from the monthly history."""
     return forecast.forecast_next_month(read_tables(spark, source_dir))
+
+
+def monthly_units_forecast_error_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast and ordered units per category for the last twelve months."""
+    return forecast.forecast_error(read_tables(spark, source_dir), settings.run_date(spark))

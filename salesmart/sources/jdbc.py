@@ -9,6 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.tables import SalesTables
 
 
+# SQL states for "no such table": PostgreSQL; MySQL and SQL Server; Derby and DB2.
+MISSING_TABLE_STATES = {"42P01", "42S02", "42X05", "42704"}
+# Oracle reports many errors under one state and tells them apart by number.
+MISSING_TABLE_CODES = {("42000", 942)}
+
+
+def is_missing_table(error: BaseException) -> bool:
+    """Whether a database error, or one that caused it, says that the table does not exist."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        name = cause.getClass().getName()
+        if "SQL" in name and "spark" not in name:
+            state, code = cause.getSQLState(), cause.getErrorCode()
+            return state in MISSING_TABLE_STATES or (state, code) in MISSING_TABLE_CODES
+        cause = cause.getCause()
+    return False
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table reached through Spark's JDBC source.
@@ -65,10 +83,22 @@ class JdbcTable:
         return opts
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        return spark.read.format("jdbc").options(**self.read_options(spark)).load()
+        """The table as a DataFrame, or None if it does not exist yet."""
+        try:
+            return spark.read.format("jdbc").options(**self.read_options(spark)).load()
+        except Exception as exc:
+            if is_missing_table(exc):
+                return None
+            raise
 
     def append(self, df: DataFrame) -> None:
-        df.write.format("jdbc").options(**self._options(), dbtable=self.table).mode("append").save()
+        """Add rows in one transaction: all of them or none.
+
+        A half-written append would raise the table's mark, and the next load
+        would skip the rest.  Spark commits once per partition, so the rows go
+        through one connection.
+        """
+        df.repartition(1).write.format("jdbc").options(**self._options(), dbtable=self.table).mode("append").save()
 
     def overwrite(self, df: DataFrame) -> None:
         """Drop, recreate and fill the table."""
@@ -82,8 +112,8 @@ class JdbcTable:
         query = f"SELECT MAX({column}) AS mark, COUNT(*) AS row_count FROM {self.table}"
         try:
             row = spark.read.format("jdbc").options(**self._options()).option("query", query).load().first()
-        except Exception as exc:  # the database reports a missing table in its own words
-            if "exist" in str(exc).lower() or "not found" in str(exc).lower():
+        except Exception as exc:
+            if is_missing_table(exc):
                 return None
             raise
         return row["mark"], row["row_count"]

@@ -1,11 +1,11 @@
 """Streaming queries.
 
-Running totals are kept by Spark's stateful aggregation, keyed by category or
+Running totals are kept by Spark's stateful aggregation, keyed by item or
 salesperson, so the state is as large as the number of keys, not of lines.
 In update mode each micro-batch emits only the keys it changed; those rows
 are appended with their batch id, and the current totals are the newest row
-per key (:func:`current_totals`).  Commission is computed from the running
-total when read, never summed from per-batch rounded values.
+per key (:func:`current_totals`).  Items are mapped to categories, and totals
+to commissions, when the totals are read.
 """
 
 from __future__ import annotations
@@ -18,23 +18,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions import as_amount, commission, line_revenue
+from salesmart.functions.dates import utc_day
 from salesmart.functions.postal import is_six_ascii_digits
-from salesmart.operators import latest_per_key
+from salesmart.operators import latest_per_key, split_hot_key_join
 from salesmart.sources import ParquetFolder
-from salesmart.sources.publish import fix
-
-
-# Largest static side, in rows, that a stream broadcasts to every micro-batch.
-BROADCAST_ROWS = 2_000_000
-
-
-def static_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows it has at most ``max_rows`` rows.
-
-    A broadcast static side is sent to each task once per micro-batch instead
-    of being shuffled with it; a larger side keeps the shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,40 +78,54 @@ def current_totals(spark: SparkSession, changes_folder: str, key: str, schema: T
     return latest_per_key(changes, key, [-F.col("batch_id")], keep_null_key=True).drop("batch_id")
 
 
-def running_category_amount(
-    lines: DataFrame,
-    items: DataFrame,
-    changes_folder: str,
-    checkpoint: str,
-    available_now: bool = True,
-    state_partitions: int | None = None,
+def running_item_revenue(
+    lines: DataFrame, changes_folder: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep money charged per category up to date as order lines stream in.
+    """Keep money charged per item up to date as order lines stream in.
 
-    Lines qualify when their item is in the catalogue and quantity and price
-    are present.  The catalogue is a static table joined to each micro-batch.
+    Lines count when their item, quantity and price are present.
     """
     qualifying = lines.where(
         F.col("item_id").isNotNull() & F.col("item_quantity").isNotNull() & F.col("detail_unit_price").isNotNull()
-    ).select("item_id", line_revenue().alias("revenue"))
-    catalogue = static_side(items.where(F.col("item_id").isNotNull()).select("item_id", "category"))
-    totals = (
-        qualifying.join(catalogue, "item_id", "inner")
-        .groupBy("category")
-        .agg(as_amount(F.sum("revenue")).alias("sum"))
     )
+    totals = qualifying.groupBy("item_id").agg(as_amount(F.sum(line_revenue())).alias("revenue"))
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_changes(changes_folder))
     return _start(writer, checkpoint, available_now, state_partitions)
 
 
-CATEGORY_TOTALS = T.StructType([T.StructField("category", T.StringType()), T.StructField("sum", T.DecimalType(18, 2))])
+ITEM_TOTALS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("revenue", T.DecimalType(18, 2))])
+
+
+def category_amounts(item_totals: DataFrame, items: DataFrame) -> DataFrame:
+    """Money charged per category, from current item totals and the catalogue as it is now."""
+    known = item_totals.join(items.select("item_id", "category"), "item_id")
+    return known.groupBy("category").agg(as_amount(F.sum("revenue")).alias("sum"))
+
+
+def store_order_owners(order_headers: DataFrame, customers: DataFrame, salesperson: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Store which known salesperson each order belongs to, bucketed by order, and return the table.
+
+    A stream that joins it with as many shuffle partitions as ``buckets``
+    moves only its new lines; the stored orders stay where they are.
+    """
+    accounts = split_hot_key_join(customers.select("cust_id", "salesman_id"), salesperson, "salesman_id", "left_semi")
+    owners = split_hot_key_join(order_headers.select("order_id", "cust_id"), accounts, "cust_id").select("order_id", "salesman_id")
+    rows = owners.where(F.col("order_id").isNotNull()).repartition(buckets, "order_id")
+    rows.write.bucketBy(buckets, "order_id").sortBy("order_id").format("parquet").mode("overwrite").saveAsTable(table)
+    return order_headers.sparkSession.table(table)
+
+
+def with_owner(lines: DataFrame, owners: DataFrame) -> DataFrame:
+    """Revenue and salesperson of each priced line of a known salesperson's order."""
+    qualifying = lines.where(
+        F.col("order_id").isNotNull() & F.col("item_quantity").isNotNull() & F.col("detail_unit_price").isNotNull()
+    )
+    return qualifying.select("order_id", line_revenue().alias("revenue")).join(owners, "order_id")
 
 
 def running_salesperson_commission(
     lines: DataFrame,
-    order_headers: DataFrame,
-    customers: DataFrame,
-    salesperson: DataFrame,
+    owners: DataFrame,
     changes_folder: str,
     checkpoint: str,
     available_now: bool = True,
@@ -132,27 +133,10 @@ def running_salesperson_commission(
 ) -> StreamingQuery:
     """Keep revenue per salesperson up to date as order lines stream in.
 
-    Each line finds its salesperson through static order headers and
-    customers; only lines of a known salesperson count.  The order to
-    salesperson mapping is computed once when the query starts and fixed in
-    the checkpoint folder, so each micro-batch joins one two-column table
-    instead of re-running the three-way join.
+    ``owners`` is the table that :func:`store_order_owners` has stored, with
+    ``state_partitions`` buckets.
     """
-    owners = fix(
-        order_headers.where(F.col("cust_id").isNotNull())
-        .select("order_id", "cust_id")
-        .join(customers.where(F.col("salesman_id").isNotNull()).select("cust_id", "salesman_id"), "cust_id", "inner")
-        .join(salesperson.select("salesman_id"), "salesman_id", "left_semi")
-        .select("order_id", "salesman_id")
-    )
-    qualifying = lines.where(
-        F.col("order_id").isNotNull() & F.col("item_quantity").isNotNull() & F.col("detail_unit_price").isNotNull()
-    ).select("order_id", line_revenue().alias("revenue"))
-    totals = (
-        qualifying.join(static_side(owners), "order_id", "inner")
-        .groupBy("salesman_id")
-        .agg(as_amount(F.sum("revenue")).alias("total_order_amount"))
-    )
+    totals = with_owner(lines, owners).groupBy("salesman_id").agg(as_amount(F.sum("revenue")).alias("total_order_amount"))
     writer = totals.writeStream.outputMode("update").foreachBatch(_append_changes(changes_folder))
     return _start(writer, checkpoint, available_now, state_partitions)
 
@@ -167,26 +151,29 @@ def with_commission(totals: DataFrame) -> DataFrame:
     return totals.withColumn("commission", commission("total_order_amount"))
 
 
-def dedup_lines(
-    stream: DataFrame,
-    sink_folder: str,
-    checkpoint: str,
-    watermark: str | None = None,
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
+def dedup_lines(stream: DataFrame, sink_folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Stream lines to a Parquet folder, dropping rows identical to one already seen.
 
-    Without ``watermark`` every distinct row stays in the state store, which
-    is exact; use a RocksDB state store at scale.  With ``watermark`` (for
-    example ``"2 days"``) the state forgets rows older than the watermark on
-    ``inserted_at``, and rows that arrive behind it are dropped.
+    Copies share their ``inserted_at``.  The folder is partitioned by its month
+    (``inserted_month``), and a micro-batch is compared with the stored months
+    that it touches, so nothing is kept in a state store.  A batch that is run
+    again after a failure finds its own rows stored and adds only what is missing.
     """
-    cols = stream.columns
-    if watermark:
-        stream = stream.withWatermark("inserted_at", watermark)
-    deduped = stream.dropDuplicates(cols)
-    return ingest_files(deduped, sink_folder, checkpoint, available_now, state_partitions)
+    columns = stream.columns
+    stored_schema = T.StructType([*stream.schema.fields, T.StructField("inserted_month", T.StringType())])
+    sink = ParquetFolder(sink_folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        month = F.date_format(utc_day("inserted_at"), "yyyy-MM")
+        rows = batch.distinct().withColumn("inserted_month", F.coalesce(month, F.lit("none")))
+        first, last = rows.agg(F.min("inserted_month"), F.max("inserted_month")).first()
+        stored = sink.read(batch.sparkSession, stored_schema)
+        if stored is not None and first is not None:
+            seen = stored.where(F.col("inserted_month").between(first, last)).select(*[F.col(c).alias(f"seen_{c}") for c in columns])
+            rows = rows.join(seen, [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in columns], "left_anti")
+        rows.write.partitionBy("inserted_month").mode("append").parquet(sink_folder)
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def address_reason() -> F.Column:
@@ -199,19 +186,23 @@ def address_reason() -> F.Column:
 
 
 def quarantine_addresses(
-    stream: DataFrame, clean_folder: str, quarantine_folder: str, checkpoint_root: str, available_now: bool = True
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Send good address rows to a clean sink and bad ones, with a reason, to a quarantine.
+    stream: DataFrame, clean_folder: str, quarantine_folder: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Send good address rows to a clean folder and bad ones, with a reason, to a quarantine.
 
-    The two predicates are complementary, so each input row reaches exactly
-    one sink; each sink is its own exactly-once file stream.
+    The input is read once for both.  Each micro-batch has its own partition
+    ``batch_id`` in either folder, which a run after a failure writes anew.
     """
-    checked = stream.withColumn("reason", address_reason())
-    clean = checked.where(F.col("reason").isNull()).drop("reason")
-    bad = checked.where(F.col("reason").isNotNull())
-    q1 = ingest_files(clean, clean_folder, f"{checkpoint_root}/clean", available_now)
-    q2 = ingest_files(bad, quarantine_folder, f"{checkpoint_root}/quarantine", available_now)
-    return q1, q2
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = batch.withColumn("reason", address_reason()).persist()
+        good = checked.where(F.col("reason").isNull()).drop("reason")
+        bad = checked.where(F.col("reason").isNotNull())
+        for rows, folder in ((good, clean_folder), (bad, quarantine_folder)):
+            ParquetFolder(folder, partition_by="batch_id").replace_partition(rows, batch_id)
+        checked.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def watermarked_daily_revenue(

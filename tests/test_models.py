@@ -1,3 +1,5 @@
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -58,11 +60,30 @@ def test_forecast_matches_numpy(spark):
         ts = np.arange(min(pts), 1)
         ys = np.array([pts.get(t, 0.0) for t in ts])
         months = np.array([(last.month - 1 + t) % 12 + 1 for t in ts])
-        recent = ts > -24
-        slope, intercept = np.polyfit(ts[recent], ys[recent], 1) if recent.sum() > 1 else (0.0, ys[recent].mean())
+        slope, intercept = np.polyfit(ts, ys, 1, w=2.0 ** (ts / 24)) if len(ts) > 1 else (0.0, ys.mean())
         mean_all = ys.mean()
         moy = ys[months == next_moy]
         idx = (moy.mean() if len(moy) else mean_all) / mean_all if mean_all > 0 else 1.0
         expected = max((intercept + slope) * idx, 0.0)
         assert got[cat]["forecast_units"] == pytest.approx(expected, rel=1e-6, abs=1e-6), cat
         assert got[cat]["history_months"] == len(ts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecast_beats_last_month(spark, scale):
+    t = read_tables(spark, data_dir(scale))
+    rows = forecast.forecast_error(t, date(2025, 1, 15)).collect()
+    categories = t.catalog_items.select("category").distinct().count()
+    assert len(rows) == 12 * categories and len({(r["category"], r["month"]) for r in rows}) == len(rows)
+    assert sum(abs(r["forecast"] - r["units"]) for r in rows) < sum(abs(r["previous_units"] - r["units"]) for r in rows)
+
+
+def test_forecast_knows_nothing_of_its_own_month(spark):
+    t = read_tables(spark, data_dir("odd"))
+    earlier = t.order_details.where(F.col("created_date") < "2024-07-01")
+    cut = t.replace(order_details=earlier)
+    whole, part = (
+        {(r["category"], r["month"]): r["forecast"] for r in forecast.forecast_error(x, date(2025, 1, 15)).collect() if r["month"] <= date(2024, 7, 1)}
+        for x in (t, cut)
+    )
+    assert part == pytest.approx(whole)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import publishing, reports
 from salesmart.sources import CatalogTable, JdbcTable, ParquetFolder, publish
+from salesmart.sources.jdbc import is_missing_table
 from salesmart.tables import read_tables
 from tests.conftest import data_dir
 
@@ -134,3 +135,37 @@ def test_jdbc_tables_read_nothing_until_used(spark):
     )
     assert tables.shared == {}
     assert object.__getattribute__(tables, "_frames") == {}
+
+
+class DatabaseError:
+    """A stand-in for a driver's exception, wrapped once."""
+
+    def __init__(self, state, code=0, name="java.sql.SQLException", cause=None):
+        self.state, self.code, self.name, self.cause = state, code, name, cause
+
+    def getClass(self):
+        return self
+
+    def getName(self):
+        return self.name
+
+    def getSQLState(self):
+        return self.state
+
+    def getErrorCode(self):
+        return self.code
+
+    def getCause(self):
+        return self.cause
+
+
+@pytest.mark.parametrize(
+    "state,code,missing",
+    [("42P01", 0, True), ("42S02", 1146, True), ("42000", 942, True), ("42703", 0, False), ("28000", 0, False), ("42000", 904, False)],
+)
+def test_only_a_missing_table_reads_as_an_empty_sink(state, code, missing):
+    """A missing column or role must stop the load, whatever the message says."""
+    error = Exception("column or role does not exist")
+    error.java_exception = DatabaseError("", name="org.apache.spark.SparkException", cause=DatabaseError(state, code))
+    assert is_missing_table(error) is missing
+    assert not is_missing_table(Exception("table does not exist"))

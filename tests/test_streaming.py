@@ -1,8 +1,10 @@
+import uuid
+
 from pyspark.sql import functions as F
 
 from salesmart import streaming
 from salesmart.plans import analytics, reports
-from salesmart.streaming.jobs import CATEGORY_TOTALS, SALESPERSON_TOTALS, current_totals, with_commission
+from salesmart.streaming.jobs import ITEM_TOTALS, SALESPERSON_TOTALS, current_totals, with_commission, with_owner
 from salesmart.tables import read_tables
 from tests.conftest import data_dir
 from datetime import date
@@ -41,8 +43,8 @@ def test_running_category_amount_equals_batch_report(spark, scratch):
     for part in t.order_details.randomSplit([1.0, 1.0], seed=5):
         append_files(part, landing)
         stream = streaming.read_file_stream(spark, landing, t.order_details.schema, 2)
-        streaming.running_category_amount(stream, t.catalog_items, changes, ckpt).awaitTermination()
-    got = current_totals(spark, changes, "category", CATEGORY_TOTALS)
+        streaming.running_item_revenue(stream, changes, ckpt).awaitTermination()
+    got = streaming.category_amounts(current_totals(spark, changes, "item_id", ITEM_TOTALS), t.catalog_items)
     expected = reports.category_amount(t, date(2025, 1, 15)).where(F.col("sum").isNotNull()).drop("current_date")
     assert same_bag(got, expected)
 
@@ -50,12 +52,12 @@ def test_running_category_amount_equals_batch_report(spark, scratch):
 def test_running_commission_equals_batch_report(spark, scratch):
     t = read_tables(spark, data_dir("odd"))
     landing, changes, ckpt = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ckpt"
+    table = f"owners_{uuid.uuid4().hex}"
+    owners = streaming.store_order_owners(t.order_headers, t.customers, t.salesperson, table, 8)
     for part in t.order_details.randomSplit([1.0, 1.0], seed=9):
         append_files(part, landing)
         stream = streaming.read_file_stream(spark, landing, t.order_details.schema, 2)
-        streaming.running_salesperson_commission(
-            stream, t.order_headers, t.customers, t.salesperson, changes, ckpt
-        ).awaitTermination()
+        streaming.running_salesperson_commission(stream, owners, changes, ckpt, state_partitions=8).awaitTermination()
     got = with_commission(current_totals(spark, changes, "salesman_id", SALESPERSON_TOTALS))
     expected = (
         reports.salesperson_commission(t, date(2025, 1, 15))
@@ -65,6 +67,15 @@ def test_running_commission_equals_batch_report(spark, scratch):
     assert same_bag(got, expected)
 
 
+def test_stored_order_owners_are_not_shuffled_again(spark):
+    t = read_tables(spark, data_dir("odd"))
+    owners = streaming.store_order_owners(t.order_headers, t.customers, t.salesperson, f"owners_{uuid.uuid4().hex}", 8)
+    plan = with_owner(t.order_details, owners.hint("merge"))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan
+    executed = with_owner(t.order_details, owners.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning(order_id") == 1
+
+
 def test_dedup_keeps_one_row_per_set_of_copies(spark, scratch):
     lines = read_tables(spark, data_dir("odd")).order_details
     landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
@@ -72,20 +83,18 @@ def test_dedup_keeps_one_row_per_set_of_copies(spark, scratch):
     for part in (first, second):
         append_files(part, landing)
         streaming.dedup_lines(streaming.read_file_stream(spark, landing, lines.schema, 1), sink, ckpt).awaitTermination()
-    assert same_bag(spark.read.schema(lines.schema).parquet(sink), lines.distinct())
+    assert same_bag(spark.read.parquet(sink).select(*lines.columns), lines.distinct())
 
 
 def test_quarantine_splits_every_row_once(spark, scratch):
     ship_to = read_tables(spark, data_dir("odd")).ship_to
     landing = f"{scratch}/landing"
     append_files(ship_to, landing)
-    q1, q2 = streaming.quarantine_addresses(
-        streaming.read_file_stream(spark, landing, ship_to.schema), f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/ckpt"
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
-    clean = spark.read.schema(ship_to.schema).parquet(f"{scratch}/clean")
-    bad = spark.read.parquet(f"{scratch}/bad")
+    streaming.quarantine_addresses(
+        streaming.read_file_stream(spark, landing, ship_to.schema, 1), f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/ckpt"
+    ).awaitTermination()
+    clean = spark.read.parquet(f"{scratch}/clean").drop("batch_id")
+    bad = spark.read.parquet(f"{scratch}/bad").drop("batch_id")
     assert same_bag(clean.unionByName(bad.drop("reason")), ship_to)
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"missing_customer", "missing_code", "bad_code"}
@@ -154,7 +163,7 @@ def test_state_partitions_apply_to_the_new_checkpoint_only(spark, scratch):
     append_files(t.order_details, landing)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     stream = streaming.read_file_stream(spark, landing, t.order_details.schema)
-    streaming.running_category_amount(stream, t.catalog_items, f"{scratch}/changes", ckpt, state_partitions=3).awaitTermination()
+    streaming.running_item_revenue(stream, f"{scratch}/changes", ckpt, state_partitions=3).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     (first_offsets,) = [p for p in glob.glob(f"{ckpt}/offsets/*") if p.endswith("/0")]
     metadata = json.loads(open(first_offsets).read().splitlines()[1])

@@ -272,14 +272,17 @@ def high_water_marks_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the six tables into new Parquet folders; rows written per table."""
+    tables = read_tables(spark, source_dir).as_dict()
+    quality.require_columns(tables)
     folder, _ = _work(spark, "full-snapshot")
-    return loads.full_snapshot(spark, read_tables(spark, source_dir).as_dict(), f"{folder}/snapshot")
+    return loads.full_snapshot(spark, tables, f"{folder}/snapshot")
 
 
 def _incremental(table: str, spark: SparkSession, source_dir: str) -> DataFrame:
     spec = loads.LOADS_BY_TABLE[table]
-    folder, database = _work(spark, f"load-{table}")
     source = getattr(read_tables(spark, source_dir), table)
+    quality.require_columns({table: source})
+    folder, database = _work(spark, f"load-{table}")
     snapshot = _snapshot(spark, source, table)
     result = loads.incremental_load(source, snapshot, loads.load_sinks(spec, folder, database), table=table)
     return result.delta

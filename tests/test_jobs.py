@@ -3,6 +3,9 @@
 import pytest
 
 from salesmart.__main__ import available_jobs
+from salesmart.plans import jobs
+from salesmart.plans.quality import MissingColumns
+from salesmart.tables import read_tables
 from tests.conftest import data_dir
 
 JOBS = available_jobs()
@@ -19,3 +22,12 @@ def test_job_runs(spark, name):
 def test_job_registry_is_complete():
     assert len(JOBS) >= 60
     assert {"report_run", "incremental_load_run", "full_snapshot", "salesperson_commission"} <= set(JOBS)
+
+
+def test_jobs_stop_when_a_required_column_is_missing(spark, scratch):
+    t = read_tables(spark, data_dir("odd"))
+    for name, df in t.as_dict().items():
+        (df.drop("salesman_id") if name == "customers" else df).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.incremental_customers_job, jobs.full_snapshot_job, jobs.customer_order_count_report):
+        with pytest.raises(MissingColumns, match="customers.salesman_id"):
+            job(spark, scratch)

@@ -11,11 +11,14 @@ the connected components of that relation.
   texts agree in a coordinate with a probability equal to their similarity.
   Only as many darts are thrown as fill the signature, few per shingle.
 * Bands.  Texts that agree in all coordinates of a band meet in a bucket.
-* Links.  No bucket lists its pairs.  In each round every bucket names one
-  leader, and the members that are not yet in the leader's group are compared
-  with it on their whole texts.  Found links merge groups; the next round takes
-  leaders from another group.  Buckets of a few texts compare all pairs in the
-  second round.  The rounds end when one finds no new link.
+* Links.  First every bucket names one leader, and the other members are
+  compared with it on their whole texts.  Found links merge groups, which puts
+  nearly all of a large group together.  Then buckets of a few texts compare
+  their pairs of different groups.
+* Rest.  Larger buckets that still hold several groups are cut into blocks of a
+  bounded size, and every two blocks that can hold texts of different groups
+  meet in a task.  There texts lead in turn until those that have not led are
+  all in one group, so no pair of different groups stays uncompared.
 
 Equal texts are compared once, whatever the number of copies.
 """
@@ -35,6 +38,8 @@ from salesmart.llm.common import broadcast_if_small, small_batches, stored
 SHINGLE = 5
 BANDS, ROWS = 20, 4
 SMALL_BUCKET = 8
+BLOCK_BYTES = 1 << 20
+DRIVER_LINKS = 100_000
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -142,21 +147,29 @@ def _signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(signed, "key long, content binary, bands array<long>")
 
 
-def _candidates(buckets: DataFrame, groups: DataFrame, round_: int) -> DataFrame:
-    """Pairs of texts that share a bucket, but no group, and are to be compared in this round."""
-    members = buckets.join(groups, "content")
-    priority = F.xxhash64("content", F.lit(round_))
-    order = F.struct(priority, "content", "group") if round_ == 0 else F.struct("group", priority, "content")
-    lead = (F.min if round_ % 2 == 0 else F.max)(order).alias("lead")
-    leaders = members.groupBy("band").agg(lead, F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low != high")
-    pairs = members.join(leaders.select("band", "lead"), "band").where("group != lead.group").select("content", F.col("lead.content").alias("other"))
-    if round_ == 1:
-        few = members.join(leaders.where(F.col("n") <= SMALL_BUCKET).select("band"), "band")
-        others = few.select("band", F.col("content").alias("other"), F.col("group").alias("other_group"))
-        pairs = pairs.unionByName(few.join(others, "band").where("content < other and group != other_group").select("content", "other"))
+def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("content", "other").alias("content"), F.greatest("content", "other").alias("other")).distinct()
 
 
+def _leader_pairs(buckets: DataFrame) -> DataFrame:
+    """Each text with the leader of each of its buckets."""
+    leaders = buckets.groupBy("band").agg(F.min(F.struct(F.xxhash64("content"), "content")).alias("lead"))
+    return _ordered(buckets.join(leaders, "band").select("content", F.col("lead.content").alias("other")).where("content != other"))
+
+
+def _mixed(members: DataFrame, size: str) -> DataFrame:
+    """The buckets of a ``size`` that hold texts of several groups."""
+    return members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where(f"low != high and n {size}").select("band")
+
+
+def _small_bucket_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of different groups in the buckets of a few texts."""
+    members = buckets.join(groups, "content")
+    few = members.join(_mixed(members, f"<= {SMALL_BUCKET}"), "band")
+    others = few.select("band", F.col("content").alias("other"), F.col("group").alias("other_group"))
+    return _ordered(few.join(others, "band").where("content < other and group != other_group"))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
 
@@ -174,15 +187,107 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(texts, "content").join(others, "other").select("content", "other", "text", "other_text").mapInArrow(compared, "content binary, other binary")
 
 
+def joining_links(bags: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that connect all ``groups`` (numbers from 0) between which any pair is similar enough.
+
+    A text leads once and is compared with all others.  The smallest groups
+    lead first, so a large group is not compared with itself.
+    """
+    n = len(bags)
+    weights = np.concatenate([b[1] for b in bags])
+    totals = np.array([b[1].sum() for b in bags])
+    text = np.repeat(np.arange(n), totals)
+    # Each further occurrence of a shingle counts as another item, so texts are sets of items.
+    copies = np.arange(len(text)) - np.repeat(np.cumsum(weights) - weights, weights)
+    items = _mix(np.repeat(np.concatenate([b[0] for b in bags]), weights) + copies.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    item, counts = np.unique(items, return_inverse=True, return_counts=True)[1:]
+    # Items of many texts are counted by a matrix product, the others from lists of their texts.
+    frequent = (counts > 1) & (16 * counts > n)
+    wide, listed = frequent[item], ((counts > 1) & ~frequent)[item]
+    matrix = np.zeros((n, np.count_nonzero(frequent)), np.float32)
+    matrix[text[wide], (np.cumsum(frequent) - 1)[item[wide]]] = 1
+    text, item = text[listed], item[listed]
+    by_item = np.argsort(item, kind="stable")
+    holders, begin, length = text[by_item], np.searchsorted(item[by_item], item), counts[item]
+    ends = np.searchsorted(text, np.arange(n + 1))
+
+    groups, waiting, links = groups.copy(), np.ones(n, bool), []
+    while True:
+        left = np.flatnonzero(waiting)
+        members = np.bincount(groups[left])
+        if np.count_nonzero(members) < 2:
+            return links
+        leads = left[np.argsort(members[groups[left]], kind="stable")[: max(1, min(64, (4 << 20) // n))]]
+        own = np.concatenate([np.arange(ends[t], ends[t + 1]) for t in leads])
+        row = np.repeat(np.arange(len(leads)), ends[leads + 1] - ends[leads])
+        times = length[own]
+        at = np.arange(times.sum()) + np.repeat(begin[own] - np.cumsum(times) + times, times)
+        shared = np.bincount(np.repeat(row, times) * n + holders[at], minlength=len(leads) * n).reshape(-1, n) + matrix[leads] @ matrix.T
+        near = shared / (totals + totals[leads][:, None] - shared) >= threshold
+        for lead, alike in zip(leads, near, strict=True):
+            others = np.flatnonzero(alike & (groups != groups[lead]))
+            if len(others):
+                joined, first = np.unique(groups[others], return_index=True)
+                links += [(int(lead), int(i)) for i in others[first]]
+                groups[np.isin(groups, joined)] = groups[lead]
+        waiting[leads] = False
+
+
+def _remaining_links(buckets: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between the groups that larger buckets still hold, from all their pairs of different groups."""
+    members = buckets.join(groups, "content")
+    mixed = stored(_mixed(members, f"> {SMALL_BUCKET}"), "mixed-buckets")
+    sized = texts.select("content", F.octet_length("text").alias("bytes"))
+    inside = stored(members.join(broadcast_if_small(mixed), "band").join(sized, "content"), "mixed-members")
+    by_group = inside.groupBy("band", "group").agg(F.sum("bytes").alias("bytes"))
+    by_band = by_group.groupBy("band").agg(F.max(F.struct("bytes", "group")).alias("main"), F.sum("bytes").alias("bytes"))
+    # Blocks of the largest group come first; two of them need not meet.
+    blocks = by_band.select("band", F.col("main.group").alias("main"), F.ceil(F.col("main.bytes") / BLOCK_BYTES).alias("firsts"), F.ceil((F.col("bytes") - F.col("main.bytes")) / BLOCK_BYTES).alias("others"))
+    place = F.xxhash64("content", "band")
+    block = F.when(F.col("group") == F.col("main"), F.pmod(place, "firsts")).otherwise(F.col("firsts") + F.pmod(place, "others"))
+    met = F.filter(F.sequence(F.lit(0).cast("long"), F.col("firsts") + F.col("others") - 1), lambda x: (x != F.col("block")) & (F.greatest(x, "block") >= F.col("firsts")))
+    cells = inside.join(blocks, "band").withColumn("block", block).select("band", "content", "group", "block", F.explode(met).alias("met"))
+    cells = cells.select("band", F.least("block", "met").alias("a"), F.greatest("block", "met").alias("b"), "content", "group")
+
+    def compared(_: tuple, cell: pa.Table) -> pa.Table:
+        contents = cell["content"].combine_chunks()
+        numbers = cell["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        links = joining_links([weighted_shingles(t.as_py()) for t in cell["text"]], numbers, threshold)
+        left, right = (contents.take(pa.array([x[k] for x in links], pa.int64())) for k in (0, 1))
+        return pa.table({"content": left, "other": right})
+
+    return cells.join(texts, "content").groupBy("band", "a", "b").applyInArrow(compared, "content binary, other binary")
+
+
+def _names(edges: pa.Table) -> pa.Table:
+    """The least name that each group in ``edges`` is connected with."""
+    above: dict[bytes, bytes] = {}
+
+    def top(x: bytes) -> bytes:
+        while (up := above.setdefault(x, x)) != x:
+            above[x] = above[up]
+            x = up
+        return x
+
+    for u, v in zip(edges["u"].to_pylist(), edges["v"].to_pylist(), strict=True):
+        low, high = sorted((top(u), top(v)))
+        above[high] = low
+    return pa.table({"u": pa.array(above, pa.binary()), "name": pa.array([top(x) for x in list(above)], pa.binary())})
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` with all groups that ``links`` connect named alike.
 
     Every group takes the least name among its neighbours, the links move to
-    the new names, and so on until none is left between two names.
+    the new names, and so on until none is left between two names.  Once the
+    links are few, the driver finds the last names at once.
     """
     other = groups.select(F.col("content").alias("other"), F.col("group").alias("v"))
     edges = stored(links.join(groups, "content").join(other, "other").select(F.col("group").alias("u"), "v").where("u != v").distinct(), "group-links")
-    while not edges.isEmpty():
+    while n := edges.count():
+        if n <= DRIVER_LINKS:
+            names = F.broadcast(groups.sparkSession.createDataFrame(_names(edges.toArrow()), "u binary, name binary"))
+            return stored(groups.join(names, F.col("group") == F.col("u"), "left").select("content", F.coalesce("name", "group").alias("group")), "groups")
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = stored(both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("name")), "group-names")
         jump = least.select(F.col("name").alias("u2"), F.col("name")).distinct().join(least.select(F.col("u").alias("u2"), F.col("name").alias("further")), "u2").drop("name")
@@ -207,13 +312,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     buckets = stored(in_band.join(shared, "band"), "buckets")
     groups = stored(buckets.select("content", F.col("content").alias("group")).distinct(), "groups")
     texts = stored(docs.select(_digest(text).alias("content"), F.col(text).alias("text")).join(broadcast_if_small(groups.select("content"), 1_000_000), "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")), "bucket-texts")
-    round_ = 0
-    while True:
-        links = stored(_linked(_candidates(buckets, groups, round_), texts, threshold), "links")
-        if links.isEmpty() and round_:
-            break
-        groups = _merged(groups, links)
-        round_ += 1
+    groups = _merged(groups, stored(_linked(_leader_pairs(buckets), texts, threshold), "links"))
+    groups = _merged(groups, stored(_linked(_small_bucket_pairs(buckets, groups), texts, threshold), "links"))
+    groups = _merged(groups, stored(_remaining_links(buckets, groups, texts, threshold), "links"))
 
     placed = signed.select("key", "content", (F.size("bands") > 0).alias("has_words")).join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
     first = placed.where("has_words").groupBy(F.col("group").alias("g")).agg(F.min("key").alias("class_id"))

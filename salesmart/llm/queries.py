@@ -13,7 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language_model, near_duplicates as near_duplicate_search, packing, page_text, quality_rules, sharding, token_store, toxicity, url_filter
+from salesmart.llm import (
+    decontamination,
+    infilling,
+    language_model,
+    near_duplicates as near_duplicate_search,
+    packing,
+    page_text,
+    quality_rules,
+    sharding,
+    source_divergence as divergence,
+    source_mix,
+    token_store,
+    toxicity,
+    url_filter,
+)
 from salesmart.llm.common import table
 from salesmart.session import new_work_folder
 
@@ -89,3 +103,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page."""
     return page_text.extract_text(table(spark, folder, "pages"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell how far each language's sources lie apart and which terms mark each one."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all documents in frames, make fill-in-the-middle texts of them, and digest both."""
+    frames = new_work_folder(spark, "text-frames")
+    infilling.write_frames(table(spark, folder, "documents"), frames)
+    return infilling.text_digests(infilling.fill_in_middle(spark, frames))
+
+
+def source_mix_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents by source and tell how many words of each one the mix takes."""
+    mix = source_mix.mix_sources(table(spark, folder, "documents"))
+    return source_mix.words_taken(mix).select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -82,15 +82,16 @@ def _draws(slots: np.ndarray, shards: int, seed: int) -> pd.DataFrame:
     the last one takes what remains, so every source gets exactly its slots.
     """
     rng = np.random.default_rng(seed)
-    left, rows = slots.copy(), []
-    for shard in range(shards):
+    columns = ("shard", "source_no", "slot", "n", "place", "shard_slots")
+    left, rows = slots.copy(), [np.zeros((0, len(columns)), np.int64)]
+    for shard in range(shards if slots.sum() else 0):
         wanted = int(left.sum()) // (shards - shard)
         drawn = left if shard == shards - 1 else np.minimum(rng.multinomial(wanted, left / max(left.sum(), 1)), left)
         source = np.flatnonzero(drawn)
         place = np.cumsum(drawn[source]) - drawn[source]
-        rows.append(pd.DataFrame({"shard": shard, "source_no": source, "slot": (slots - left)[source], "n": drawn[source], "place": place, "shard_slots": int(drawn.sum())}))
+        rows.append(np.column_stack([np.full(len(source), shard), source, (slots - left)[source], drawn[source], place, np.full(len(source), drawn.sum())]))
         left = left - drawn
-    return pd.concat(rows)
+    return pd.DataFrame(np.concatenate(rows), columns=columns)
 
 
 def mix_sources(
@@ -162,7 +163,7 @@ def mix_sources(
                     columns = {"shard": np.full(len(n), row["shard"], np.int32), "place": place, "source_no": np.full(len(n), s, np.int32), "block": block, "words": np.minimum(limit, block_words)}
                     yield pa.RecordBatch.from_pydict({c: pa.array(v) for c, v in columns.items()})
 
-    draws = spark.createDataFrame(_draws(slots, shards, seed), "shard int, source_no int, slot long, n long, place long, shard_slots long")
+    draws = spark.createDataFrame(_draws(slots, shards, seed), "shard long, source_no long, slot long, n long, place long, shard_slots long")
     chosen = draws.repartition("shard").mapInArrow(block_of, "shard int, place long, source_no int, block long, words long")
     begin = F.col("block") * block_words
     span_start = F.greatest(F.col("first"), begin)

@@ -27,7 +27,7 @@ from salesmart.llm.common import broadcast_if_small, small_batches, stored
 
 # ASCII letters in lower case and all bytes of other characters stay; the rest separates terms.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-_HELD_TERMS = 400_000
+_HELD_TERMS = 1_000_000  # about 250 MB
 
 
 def _collapsed(docs: DataFrame) -> DataFrame:
@@ -151,15 +151,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
         "source-groups",
     )
     totals = groups.groupBy("lang").agg(
-        F.map_from_entries(F.collect_list(F.struct("source", "total"))).alias("totals"), F.first("terms").alias("terms"), F.first("lang_total").alias("lang_total")
+        F.map_from_entries(F.collect_list(F.struct("source", F.struct("total", "missing")))).alias("totals"), F.first("terms").alias("terms"), F.first("lang_total").alias("lang_total")
     )
     shares = terms.join(broadcast_if_small(totals), "lang").select(
         "lang",
         "term",
         F.expr(_share("uses", "lang_total", "terms")).alias("lang_share"),
         F.expr(
-            f"transform(sources, s -> named_struct('source', s.source, 'share', {_share('s.uses', 'totals[s.source]', 'terms')},"
-            f" 'missing', {_share('0', 'totals[s.source]', 'terms')}))"
+            f"transform(sources, s -> named_struct('source', s.source, 'share', {_share('s.uses', 'totals[s.source].total', 'terms')},"
+            " 'missing', totals[s.source].missing))"
         ).alias("shares"),
     )
     by_source = shares.select("lang", "term", "lang_share", F.inline("shares"))

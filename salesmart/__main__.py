@@ -15,7 +15,6 @@ that write (loads, publishing) put their folders under the session's
 from __future__ import annotations
 
 import argparse
-import inspect
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +26,10 @@ _SUFFIXES = ("_report", "_check", "_job")
 
 def available_jobs() -> dict:
     found = {}
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if fn.__module__ != jobs.__name__ or not name.endswith(_SUFFIXES) or name.startswith("_"):
-            continue
-        short = next((name[: -len(s)] for s in _SUFFIXES if name.endswith(s)), name)
-        found[short] = fn
+    for name, job in vars(jobs).items():
+        suffix = next((s for s in _SUFFIXES if name.endswith(s)), None)
+        if suffix and callable(job) and not name.startswith("_"):
+            found[name[: -len(suffix)]] = job
     return found
 
 
@@ -39,13 +37,14 @@ def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("--source", required=True, help="folder holding <table>.parquet for the six tables")
+    parser.add_argument("--source", required=True, help="folder holding <table>.parquet, or the JDBC URL of a database (connection settings: spark.salesmart.jdbc.*)")
     parser.add_argument("--output", help="Parquet folder for the result (must not exist)")
     parser.add_argument("--run-date", help="run date stamped on reports (ISO date; default: today in the session time zone)")
     parser.add_argument("--as-of", help="order-date cut-off of the as-of commission report (ISO date)")
     parser.add_argument("--snapshot-time", help="insert time the loaded snapshot was taken at (ISO timestamp, UTC)")
     parser.add_argument("--target", help="lasting folder for snapshots, loads and reports; later runs continue there")
     parser.add_argument("--schema", help="database schema for loaded and published tables (default: named after the target)")
+    parser.add_argument("--database", help="JDBC URL of the database for loaded and published tables (default: the session's catalog)")
     parser.add_argument("--snapshot", help="folder of stored table snapshots that loads start from")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     args = parser.parse_args(argv)
@@ -60,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
         ("salesmart.snapshot_time", args.snapshot_time),
         ("salesmart.target", args.target),
         ("salesmart.schema", args.schema),
+        ("salesmart.database", args.database),
         ("salesmart.snapshot", args.snapshot),
     ):
         if value:

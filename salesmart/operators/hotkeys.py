@@ -15,21 +15,28 @@ shuffle join.  The result is the same bag of rows as the plain join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
-    """Keys holding at least ``hot_share`` of the rows.
+def hot_keys(df: DataFrame, *keys: str, hot_share: float = 0.01) -> dict[str, list]:
+    """For each column of ``keys``, the values that hold at least ``hot_share`` of the rows.
 
-    Counting is a partial aggregation over the key column alone, and at most
-    ``1 / hot_share`` keys come back to the driver.
+    One scan of the columns finds all of them: a sketch of the most frequent
+    values and the row count come from the same aggregation, which shuffles
+    one sketch for each task.  The sketch may err near the limit; which keys
+    count as hot moves work and never changes a result.  At most
+    ``1 / hot_share`` values for each column come back to the driver.
     """
-    threshold = max(df.count() * hot_share, 1)
-    rows = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()
-    return [r[0] for r in rows]
+    most = math.ceil(1 / hot_share)
+    sketches = [F.call_function("approx_top_k", F.col(k), F.lit(most), F.lit(max(10_000, 10 * most))).alias(f"_{i}") for i, k in enumerate(keys)]
+    found = df.agg(F.count(F.lit(1)).alias("rows"), *sketches).first()
+    least = max(found["rows"] * hot_share, 1)
+    return {k: [r["item"] for r in found[f"_{i}"] or () if r["item"] is not None and r["count"] >= least] for i, k in enumerate(keys)}
 
 
 def split_hot_key_join(
@@ -56,7 +63,7 @@ def split_hot_key_join(
     else:
         order = list(left.columns) + [c for c in right.columns if c != key]
     if hot is None:
-        hot = hot_keys(left, key, hot_share)
+        hot = hot_keys(left, key, hot_share=hot_share)[key]
     if not hot:
         return left.join(right, on=key, how=how).select(*order)
     is_hot = F.col(key).isin(hot)

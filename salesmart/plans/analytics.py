@@ -11,17 +11,17 @@ keep every line (quantiles, distinct buyers) split hot keys instead.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions import as_amount, commission, line_revenue, month_start, week_start
 from salesmart.functions.dates import previous_month
 from salesmart.functions.postal import is_six_ascii_digits
-from salesmart.operators import anti_join, hot_keys, split_hot_key_join, top_k
+from salesmart.operators import anti_join, split_hot_key_join, top_k
 from salesmart.plans import reports
-from salesmart.plans.facts import customer_facts, lines_per_item, lines_per_order, salesperson_facts
+from salesmart.plans.facts import customer_facts, lines_per_item, lines_per_order, salesperson_facts, share_line_aggregates
 from salesmart.tables import SalesTables
 
 
@@ -146,6 +146,71 @@ def salesperson_commission_as_of(t: SalesTables, as_of: date) -> DataFrame:
     )
 
 
+def salesperson_commission_by_order_owner(t: SalesTables, run_date: date) -> DataFrame:
+    """The commission report with each order credited to the salesperson who took it.
+
+    Orders that nobody known took count for nobody.  The customer's own
+    salesperson plays no part.
+    """
+    owners = t.order_salespersons.where(F.col("salesman_id").isNotNull()).select("order_id", "salesman_id")
+    credited = (
+        lines_per_order(t).where("priced_lines > 0").join(owners, "order_id")
+        .groupBy("salesman_id").agg(as_amount(F.sum("revenue")).alias("total_order_amount"))
+    )
+    out = t.salesperson.select("salesman_id").join(credited, "salesman_id", "left")
+    return reports.stamp(out.withColumn("commission", commission("total_order_amount")), run_date)
+
+
+# Shipments
+
+
+def _bad_address() -> Column:
+    return ~F.coalesce(is_six_ascii_digits("postal_code"), F.lit(False))
+
+
+def customer_shipments_previous_month(t: SalesTables, run_date: date) -> DataFrame:
+    """Customers whose orders were shipped in the month before ``run_date``.
+
+    ``orders`` and ``shipments`` count what left in that month, and
+    ``bad_addresses`` the shipments without a code of exactly six digits.
+    """
+    first, last = previous_month(run_date)
+    sent = (
+        t.shipments.where(F.col("shipped_date").between(F.lit(first), F.lit(last)) & F.col("order_id").isNotNull())
+        .groupBy("order_id").agg(F.count(F.lit(1)).alias("shipments"), F.count_if(_bad_address()).alias("bad_addresses"))
+    )
+    per_customer = (
+        sent.join(t.order_headers.select("order_id", "cust_id"), "order_id").where(F.col("cust_id").isNotNull())
+        .groupBy("cust_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("shipments").alias("shipments"), F.sum("bad_addresses").alias("bad_addresses"))
+    )
+    out = t.customers.select("cust_id", "cust_name").join(per_customer, "cust_id")
+    return reports.stamp(out, run_date)
+
+
+def unshipped_orders(t: SalesTables, run_date: date, recorded_from: date = date(2023, 7, 1)) -> DataFrame:
+    """Orders with lines of which nothing has left by ``run_date``: how long they wait, and what may hold them up.
+
+    Shipments are recorded for orders from ``recorded_from`` on, so older
+    orders are left out.  ``booked`` counts an order's booked shipments and
+    ``bad_addresses`` those without a code of exactly six digits.
+    """
+    waiting = t.order_headers.where(F.col("created_date").between(F.lit(recorded_from), F.lit(run_date))).select("order_id", "cust_id", "created_date")
+    booked = (
+        t.shipments.where(F.col("order_id").isNotNull()).groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("booked"), F.count_if(_bad_address()).alias("bad_addresses"), F.min("shipped_date").alias("left"))
+    )
+    orders = waiting.join(lines_per_order(t).select("order_id", "revenue"), "order_id").join(booked, "order_id", "left")
+    return orders.where(F.col("left").isNull() | (F.col("left") > F.lit(run_date))).select(
+        "order_id",
+        "cust_id",
+        "created_date",
+        F.date_diff(F.lit(run_date), "created_date").alias("days_open"),
+        F.coalesce("booked", F.lit(0)).alias("booked"),
+        F.coalesce("bad_addresses", F.lit(0)).alias("bad_addresses"),
+        as_amount("revenue").alias("amount"),
+    )
+
+
 # Previous-month and plain anti-join variants
 
 
@@ -312,53 +377,28 @@ def top_customers_by_revenue(t: SalesTables, k: int = 100) -> DataFrame:
 
 
 def report_totals_reconciliation(t: SalesTables, run_date: date) -> DataFrame:
-    """One row with the grand total of each report's measure.
-
-    Each report's rows partition one of two fact tables, so its total is a
-    sum over that table: the item and category reports over catalogue items
-    joined with their line aggregate, the customer and salesperson reports
-    over customers joined with theirs.  The two tables are stacked (tagged
-    by side) under one aggregation, so each line aggregate is computed once
-    and the order lines are scanned twice in all.  ``run_date`` only stamps
-    the reports and changes no total.
+    """One row with the grand total of each report's measure, NULL measures skipped.
+
+    Each total is summed over the rows of its own report, so two reports that
+    should agree are really compared.  The reports share one computation of
+    the line aggregates.
     """
-    money = T.DecimalType(38, 2)
-    items = t.catalog_items.select("item_id", "unit_price").join(lines_per_item(t), "item_id", "inner").select(
-        F.lit(True).alias("item_side"),
-        F.col("units").cast(money).alias("units"),
-        as_amount("revenue").cast(money).alias("revenue"),
-        as_amount(F.col("unit_price") * F.col("units")).cast(money).alias("list_amount"),
-        F.lit(None).cast(money).alias("lines"),
-        F.lit(None).cast("boolean").alias("known_salesperson"),
-    )
-    known = t.salesperson.select("salesman_id").distinct().withColumn("known_salesperson", F.lit(True))
-    customers = (
-        t.customers.select("cust_id", "salesman_id")
-        .join(customer_facts(t), "cust_id", "inner")
-        .join(known, "salesman_id", "left")
-        .select(
-            F.lit(False).alias("item_side"),
-            F.lit(None).cast(money).alias("units"),
-            as_amount("revenue").cast(money).alias("revenue"),
-            F.lit(None).cast(money).alias("list_amount"),
-            F.col("lines").cast(money).alias("lines"),
-            F.coalesce("known_salesperson", F.lit(False)).alias("known_salesperson"),
-        )
-    )
-    side = F.col("item_side")
-
-    def total(value, when, dtype):
-        return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast(dtype)
-
-    amount = T.DecimalType(18, 2)
-    return items.unionByName(customers).agg(
-        total(F.col("units"), side, T.LongType()).alias("units_by_item"),
-        total(F.col("units"), side, T.LongType()).alias("units_by_category"),
-        total(F.col("lines"), ~side, T.LongType()).alias("lines_by_customer"),
-        total(F.col("revenue"), ~side, amount).alias("revenue_by_customer"),
-        total(F.col("revenue"), side, amount).alias("revenue_by_category"),
-        total(F.col("revenue"), ~side & F.col("known_salesperson"), amount).alias("revenue_by_salesperson"),
-        total(F.col("list_amount"), side, amount).alias("list_amount_by_item"),
+    shared = share_line_aggregates(t)
+    measures = {
+        "units_by_item": (reports.item_quantity, "sum", "bigint"),
+        "units_by_category": (reports.category_quantity, "sum", "bigint"),
+        "lines_by_customer": (reports.customer_order_count, "count", "bigint"),
+        "revenue_by_customer": (reports.customer_order_total, "total_order", "decimal(18,2)"),
+        "revenue_by_category": (reports.category_amount, "sum", "decimal(18,2)"),
+        "revenue_by_salesperson": (reports.salesperson_commission, "total_order_amount", "decimal(18,2)"),
+        "list_amount_by_item": (reports.item_list_amount, "sum", "decimal(18,2)"),
+    }
+    totals = [
+        build(shared, run_date).agg(F.coalesce(F.sum(measure), F.lit(0)).cast("decimal(38,2)").alias("total")).select(F.lit(name).alias("name"), "total")
+        for name, (build, measure, _) in measures.items()
+    ]
+    return reduce(DataFrame.unionByName, totals).agg(
+        *(F.max(F.when(F.col("name") == name, F.col("total"))).cast(kind).alias(name) for name, (_, _, kind) in measures.items())
     )
 
 
@@ -368,18 +408,15 @@ def report_totals_reconciliation(t: SalesTables, run_date: date) -> DataFrame:
 def approx_distinct_buyers_per_item(t: SalesTables, relative_sd: float = 0.02) -> DataFrame:
     """Estimated distinct customers per catalogue item (HyperLogLog++).
 
-    Repeated (order, item) pairs collapse first; an order with a huge number
-    of items joins through the hot-key split; each task then keeps one small
-    sketch per item, so an item on every receipt costs the same as any other.
+    Repeated lines change no sketch, so they need no collapsing first.  An
+    order with a huge number of lines joins through the hot-key split; each
+    task then keeps one small sketch per item, so an item on every receipt
+    costs the same as any other.
     """
-    pairs = (
-        t.order_details.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull())
-        .select("order_id", "item_id")
-        .distinct()
-    )
+    lines = t.order_details.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "item_id")
     buyers = t.order_headers.where(F.col("cust_id").isNotNull()).select("order_id", "cust_id")
     return (
-        split_hot_key_join(pairs, buyers, "order_id", "inner", hot=hot_keys(t.order_details, "order_id"))
+        split_hot_key_join(lines, buyers, "order_id", "inner")
         .groupBy("item_id")
         .agg(F.approx_count_distinct("cust_id", relative_sd).cast("double").alias("approx_buyers"))
         .join(t.catalog_items.select("item_id"), "item_id", "left_semi")
@@ -418,6 +455,37 @@ def approx_line_revenue_quantiles(t: SalesTables, accuracy: int = 10_000) -> Dat
 
 
 # Check SQL (DuckDB) stating each result, over views named after the tables; tests compare with it.
+SALESPERSON_COMMISSION_BY_ORDER_OWNER_SQL = """
+WITH r AS (
+  SELECT w.salesman_id, CAST(SUM(l.item_quantity * l.detail_unit_price) AS DECIMAL(18,2)) AS total
+  FROM order_salespersons w JOIN order_details l ON l.order_id = w.order_id GROUP BY w.salesman_id
+)
+SELECT s.salesman_id, r.total AS total_order_amount,
+       CAST(ROUND(r.total * CAST(0.1 AS DECIMAL(2,1)), 2) AS DECIMAL(18,2)) AS commission, DATE '{run_date}' AS "current_date"
+FROM salesperson s LEFT JOIN r ON r.salesman_id = s.salesman_id
+"""
+
+CUSTOMER_SHIPMENTS_PREVIOUS_MONTH_SQL = """
+SELECT c.cust_id, c.cust_name, COUNT(DISTINCT s.order_id) AS orders, COUNT(*) AS shipments,
+       COUNT(*) FILTER (WHERE s.postal_code IS NULL OR NOT regexp_full_match(s.postal_code, '[0-9]{{6}}')) AS bad_addresses,
+       DATE '{run_date}' AS "current_date"
+FROM shipments s JOIN order_headers o ON o.order_id = s.order_id JOIN customers c ON c.cust_id = o.cust_id
+WHERE date_trunc('month', s.shipped_date) = date_trunc('month', DATE '{run_date}') - INTERVAL 1 MONTH
+GROUP BY c.cust_id, c.cust_name
+"""
+
+UNSHIPPED_ORDERS_SQL = """
+SELECT o.order_id, o.cust_id, o.created_date, CAST(DATE '{run_date}' - o.created_date AS INTEGER) AS days_open,
+       (SELECT COUNT(*) FROM shipments s WHERE s.order_id = o.order_id) AS booked,
+       (SELECT COUNT(*) FROM shipments s WHERE s.order_id = o.order_id
+          AND (s.postal_code IS NULL OR NOT regexp_full_match(s.postal_code, '[0-9]{{6}}'))) AS bad_addresses,
+       (SELECT CAST(SUM(l.item_quantity * l.detail_unit_price) AS DECIMAL(18,2)) FROM order_details l WHERE l.order_id = o.order_id) AS amount
+FROM order_headers o
+WHERE o.created_date BETWEEN DATE '2023-07-01' AND DATE '{run_date}'
+  AND o.order_id IN (SELECT order_id FROM order_details)
+  AND NOT EXISTS (SELECT 1 FROM shipments s WHERE s.order_id = o.order_id AND s.shipped_date <= DATE '{run_date}')
+"""
+
 CUSTOMER_MONTHLY_ORDERS_SQL = """
 WITH o AS (
   SELECT o.order_id, o.cust_id, date_trunc('month', o.created_date)::DATE AS month

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import line_revenue
-from pyspark import StorageLevel
+from salesmart.sources.publish import fix
 from salesmart.tables import SalesTables
 
 
@@ -98,22 +98,10 @@ def share_line_aggregates(t: SalesTables) -> SalesTables:
     """Compute the per-order and per-item line aggregates once for several reports.
 
     Each report prunes the aggregate to the columns it needs, so separate
-    reports never share a scan of the order lines on their own.  Persisting
-    both aggregates (memory, spilling to disk) turns one scan of the lines
-    per report into one scan per aggregate; the first report to use an
-    aggregate computes it.  The inputs are immutable files, so a partition
-    lost with an executor is recomputed to the same rows.  Call
-    :func:`release_line_aggregates` when the run is done.
+    reports never share a scan of the order lines on their own.  Storing both
+    aggregates in the checkpoint folder turns one scan of the lines for each
+    report into one for each aggregate, and a lost executor costs a re-read.
     """
     if "lines_per_order" in t.shared:
         return t
-    return t.with_shared(
-        lines_per_order=lines_per_order(t).persist(StorageLevel.MEMORY_AND_DISK),
-        lines_per_item=lines_per_item(t).persist(StorageLevel.MEMORY_AND_DISK),
-    )
-
-
-def release_line_aggregates(t: SalesTables) -> None:
-    for name in ("lines_per_order", "lines_per_item"):
-        if name in t.shared:
-            t.shared[name].unpersist()
+    return t.with_shared(lines_per_order=fix(lines_per_order(t)), lines_per_item=fix(lines_per_item(t)))

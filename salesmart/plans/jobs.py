@@ -1,17 +1,19 @@
-"""Runnable jobs: each takes a session and the folder holding the source tables.
+"""Runnable jobs: each takes a session and the source of the tables.
 
 These are the entry points a scheduler (or ``python -m salesmart``) calls.
-Each reads the tables it needs from ``<folder>/<table>.parquet`` and returns
-the job's result as a DataFrame; jobs that write put their output in a fresh
-folder under the session's shared checkpoint folder.  Run date, as-of date
-and snapshot time come from ``salesmart.settings``.
+The source is a folder of ``<table>.parquet`` files or the JDBC URL of a
+database (see ``salesmart.sources.settings``).  Each job reads the tables it
+needs and returns its result as a DataFrame; jobs that write put their output
+in a fresh folder under the session's shared checkpoint folder, or at the
+lasting target that the settings name.  Run date, as-of date and snapshot
+time come from ``salesmart.settings``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +21,33 @@ from pyspark.sql import functions as F
 from salesmart import settings
 from salesmart.functions.dates import utc_instant
 from salesmart.operators.marks import high_water_mark
-from salesmart.plans import analytics, forecast, imputation, loads, publishing, quality, reports, upsert
+from salesmart.plans import analytics, baskets, cleaning, forecast, imputation, loads, publishing, quality, reports, segments, upsert
+from salesmart.plans.facts import share_line_aggregates
+from salesmart.plans.warehouse import Warehouse
 from salesmart.session import new_work_folder
-from salesmart.sources import CatalogTable
-from salesmart.tables import read_tables
+from salesmart.sources import CatalogTable, JdbcTable, ParquetFolder
+from salesmart.sources.publish import fix
+from salesmart.sources.settings import jdbc_settings, source_tables
+from salesmart.tables import TABLE_NAMES, SalesTables
 
+LOG = logging.getLogger(__name__)
 
-def _work(spark: SparkSession, label: str) -> tuple[str, Callable[[str], CatalogTable]]:
-    """The folder and the database schema that a job writes to.
+Job = Callable[[SparkSession, str], DataFrame]
 
-    ``salesmart.target`` and ``salesmart.schema`` name lasting ones, which the
-    next run finds again.  Without them every run starts from empty sinks.
+
+def _work(spark: SparkSession, label: str) -> tuple[str, Callable[[str], CatalogTable | JdbcTable]]:
+    """The folder and the database tables that a job writes to.
+
+    ``salesmart.target`` and ``salesmart.schema`` name a lasting folder and
+    schema, which the next run finds again.  Without them every run starts
+    from empty sinks.  ``salesmart.database`` names a JDBC database to write
+    to instead of the session's catalog.
     """
     folder = spark.conf.get("salesmart.target", None) or new_work_folder(spark, label)
+    url = spark.conf.get("salesmart.database", None)
+    if url:
+        prefix = spark.conf.get("salesmart.schema", None)
+        return folder, (lambda name: JdbcTable(url, f"{prefix}.{name}" if prefix else name, jdbc_settings(spark, "option")))
     schema = spark.conf.get("salesmart.schema", None) or "salesmart_" + folder.rstrip("/").rsplit("/", 1)[-1].rsplit("-", 1)[-1]
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {schema} LOCATION '{folder}/warehouse'")
     return folder, (lambda name: CatalogTable(f"{schema}.{name}"))
@@ -45,224 +61,81 @@ def _snapshot(spark: SparkSession, source: DataFrame, table: str) -> DataFrame:
     return loads.snapshot_of(source, settings.snapshot_time(spark))
 
 
-def _report(name: str, spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute a report, replace its table and folder, and return the published rows."""
+def _report(name: str) -> Job:
+    """A job that computes a report, replaces its table and folder, and returns the published rows."""
     spec = reports.REPORTS_BY_NAME[name]
-    tables = read_tables(spark, source_dir)
-    quality.require_columns(tables)
-    folder, database = _work(spark, name)
-    return publishing.publish_report(spec.build(tables, settings.run_date(spark)), spec, f"{folder}/reports", database)
-
-
-def report(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The job that publishes the report ``name``."""
-    return partial(_report, name)
-
-
-def customer_order_count_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines per customer, stamped with the run date."""
-    return _report("customer_order_count", spark, source_dir)
-
-
-def customer_order_total_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Money charged per customer, stamped with the run date."""
-    return _report("customer_order_total", spark, source_dir)
-
-
-def item_quantity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units per item, largest first, stamped with the run date."""
-    return _report("item_quantity", spark, source_dir)
-
-
-def category_quantity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units per category, largest first, stamped with the run date."""
-    return _report("category_quantity", spark, source_dir)
-
-
-def item_list_amount_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units times list price per item, largest first, stamped with the run date."""
-    return _report("item_list_amount", spark, source_dir)
-
-
-def category_amount_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Money charged per category, largest first, stamped with the run date."""
-    return _report("category_amount", spark, source_dir)
-
-
-def salesperson_commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue and commission per salesperson, stamped with the run date."""
-    return _report("salesperson_commission", spark, source_dir)
-
-
-def unsold_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items on no order line (NOT IN meaning), stamped with the run date."""
-    return _report("unsold_items", spark, source_dir)
-
-
-def customers_without_ship_to_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers with no delivery address (NOT IN meaning), stamped with the run date."""
-    return _report("customers_without_ship_to", spark, source_dir)
-
-
-def invalid_postal_codes_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers of addresses whose code is not six characters, stamped with the run date."""
-    return _report("invalid_postal_codes", spark, source_dir)
-
-
-# Report variants and analytics
-
-
-def unsold_items_plain_anti_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items on no order line, ignoring NULL item ids on lines."""
-    return analytics.unsold_items_plain_anti(read_tables(spark, source_dir), settings.run_date(spark))
-
-
-def customers_without_ship_to_plain_anti_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers with no delivery address, ignoring NULL customer ids on addresses."""
-    return analytics.customers_without_ship_to_plain_anti(read_tables(spark, source_dir), settings.run_date(spark))
-
-
-def items_unsold_previous_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items with no line dated in the month before the run date."""
-    return analytics.items_unsold_previous_month(read_tables(spark, source_dir), settings.run_date(spark))
-
-
-def customers_shipped_previous_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers with an address row created in the month before the run date."""
-    return analytics.customers_shipped_previous_month(read_tables(spark, source_dir), settings.run_date(spark))
-
-
-def invalid_postal_codes_previous_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Last month's address rows with a missing or malformed code."""
-    return analytics.invalid_postal_codes_previous_month(read_tables(spark, source_dir), settings.run_date(spark))
-
-
-def customer_monthly_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders and revenue per customer and month."""
-    return analytics.customer_monthly_orders(read_tables(spark, source_dir))
-
-
-def customer_weekly_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders and revenue per customer and week."""
-    return analytics.customer_weekly_orders(read_tables(spark, source_dir))
-
-
-def customer_order_span_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order count and first and last order date per customer."""
-    return analytics.customer_order_span(read_tables(spark, source_dir))
-
-
-def daily_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines, units and revenue per line date."""
-    return analytics.daily_revenue(read_tables(spark, source_dir))
-
-
-def new_customers_per_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """New customers per month and how many have a known salesperson."""
-    return analytics.new_customers_per_month(read_tables(spark, source_dir))
-
-
-def category_monthly_amount_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units and revenue per category and month."""
-    return analytics.category_monthly_amount(read_tables(spark, source_dir))
-
-
-def salesperson_monthly_commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue and commission per salesperson and month."""
-    return analytics.salesperson_monthly_commission(read_tables(spark, source_dir))
-
-
-def salesperson_commission_as_of_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The commission report counting orders up to the as-of date."""
-    return analytics.salesperson_commission_as_of(read_tables(spark, source_dir), settings.as_of_date(spark))
-
-
-def customer_repeat_rate_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of each monthly customer cohort that orders again in later months."""
-    return analytics.customer_repeat_rate(read_tables(spark, source_dir))
-
 
-def salesperson_active_accounts_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Assigned and recently ordering customers per salesperson, with recent revenue."""
-    return analytics.salesperson_active_accounts(read_tables(spark, source_dir), settings.run_date(spark))
-
-
-def price_override_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines charged below or above list price, per item."""
-    return analytics.price_override_summary(read_tables(spark, source_dir))
-
-
-def top_items_by_quantity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 20 items with the most units."""
-    return analytics.top_items_by_quantity(read_tables(spark, source_dir))
-
-
-def top_customers_by_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 100 customers with the most revenue."""
-    return analytics.top_customers_by_revenue(read_tables(spark, source_dir))
-
-
-def report_totals_reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Grand totals of the reports side by side."""
-    return analytics.report_totals_reconciliation(read_tables(spark, source_dir), settings.run_date(spark))
-
-
-def approx_distinct_buyers_per_item_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct buyers per item."""
-    return analytics.approx_distinct_buyers_per_item(read_tables(spark, source_dir))
-
-
-def approx_frequent_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items on at least one percent of lines."""
-    return analytics.approx_frequent_items(read_tables(spark, source_dir))
-
-
-def approx_line_revenue_quantiles_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Median and 95th percentile of line revenue per category."""
-    return analytics.approx_line_revenue_quantiles(read_tables(spark, source_dir))
-
-
-# Data-quality checks
-
-
-def orphan_order_lines_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines whose order is missing."""
-    return quality.orphan_order_lines(read_tables(spark, source_dir))
-
-
-def lines_with_unknown_item_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines whose item is missing."""
-    return quality.lines_with_unknown_item(read_tables(spark, source_dir))
-
-
-def customers_with_unknown_salesperson_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers assigned to a salesperson that does not exist."""
-    return quality.customers_with_unknown_salesperson(read_tables(spark, source_dir))
-
-
-def orders_without_lines_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders with no line."""
-    return quality.orders_without_lines(read_tables(spark, source_dir))
-
-
-def duplicate_order_lines_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Line rows stored more than once."""
-    return quality.duplicate_order_lines(read_tables(spark, source_dir))
-
-
-def postal_code_lengths_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Address rows by code length and digit-only flag."""
-    return quality.postal_code_lengths(read_tables(spark, source_dir))
-
-
-def required_columns_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        tables = source_tables(spark, source)
+        quality.require_columns(tables)
+        folder, database = _work(spark, name)
+        return publishing.publish_report(spec.build(tables, settings.run_date(spark)), spec, f"{folder}/reports", database)
+
+    job.__doc__ = spec.build.__doc__
+    return job
+
+
+def _over_tables(plan: Callable[..., DataFrame], *parameters: Callable[[SparkSession], object]) -> Job:
+    """A job that applies ``plan`` to the source tables and to parameters read from the session."""
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        return plan(source_tables(spark, source), *(read(spark) for read in parameters))
+
+    job.__doc__ = plan.__doc__
+    return job
+
+
+customer_order_count_report = _report("customer_order_count")
+customer_order_total_report = _report("customer_order_total")
+item_quantity_report = _report("item_quantity")
+category_quantity_report = _report("category_quantity")
+item_list_amount_report = _report("item_list_amount")
+category_amount_report = _report("category_amount")
+salesperson_commission_report = _report("salesperson_commission")
+unsold_items_report = _report("unsold_items")
+customers_without_ship_to_report = _report("customers_without_ship_to")
+invalid_postal_codes_report = _report("invalid_postal_codes")
+
+# Report variants, analytics and data-quality checks
+
+unsold_items_plain_anti_report = _over_tables(analytics.unsold_items_plain_anti, settings.run_date)
+customers_without_ship_to_plain_anti_report = _over_tables(analytics.customers_without_ship_to_plain_anti, settings.run_date)
+items_unsold_previous_month_report = _over_tables(analytics.items_unsold_previous_month, settings.run_date)
+customers_shipped_previous_month_report = _over_tables(analytics.customers_shipped_previous_month, settings.run_date)
+invalid_postal_codes_previous_month_report = _over_tables(analytics.invalid_postal_codes_previous_month, settings.run_date)
+customer_monthly_orders_report = _over_tables(analytics.customer_monthly_orders)
+customer_weekly_orders_report = _over_tables(analytics.customer_weekly_orders)
+customer_order_span_report = _over_tables(analytics.customer_order_span)
+daily_revenue_report = _over_tables(analytics.daily_revenue)
+new_customers_per_month_report = _over_tables(analytics.new_customers_per_month)
+category_monthly_amount_report = _over_tables(analytics.category_monthly_amount)
+salesperson_monthly_commission_report = _over_tables(analytics.salesperson_monthly_commission)
+salesperson_commission_as_of_report = _over_tables(analytics.salesperson_commission_as_of, settings.as_of_date)
+customer_repeat_rate_report = _over_tables(analytics.customer_repeat_rate)
+salesperson_active_accounts_report = _over_tables(analytics.salesperson_active_accounts, settings.run_date)
+salesperson_commission_by_order_owner_report = _over_tables(analytics.salesperson_commission_by_order_owner, settings.run_date)
+customer_shipments_previous_month_report = _over_tables(analytics.customer_shipments_previous_month, settings.run_date)
+unshipped_orders_report = _over_tables(analytics.unshipped_orders, settings.run_date)
+items_bought_together_report = _over_tables(baskets.items_bought_together)
+customer_segments_report = _over_tables(segments.customer_segments, settings.run_date)
+price_override_summary_report = _over_tables(analytics.price_override_summary)
+top_items_by_quantity_report = _over_tables(analytics.top_items_by_quantity)
+top_customers_by_revenue_report = _over_tables(analytics.top_customers_by_revenue)
+report_totals_reconciliation_report = _over_tables(analytics.report_totals_reconciliation, settings.run_date)
+approx_distinct_buyers_per_item_report = _over_tables(analytics.approx_distinct_buyers_per_item)
+approx_frequent_items_report = _over_tables(analytics.approx_frequent_items)
+approx_line_revenue_quantiles_report = _over_tables(analytics.approx_line_revenue_quantiles)
+orphan_order_lines_check = _over_tables(quality.orphan_order_lines)
+lines_with_unknown_item_check = _over_tables(quality.lines_with_unknown_item)
+customers_with_unknown_salesperson_check = _over_tables(quality.customers_with_unknown_salesperson)
+orders_without_lines_check = _over_tables(quality.orders_without_lines)
+duplicate_order_lines_check = _over_tables(quality.duplicate_order_lines)
+postal_code_lengths_check = _over_tables(quality.postal_code_lengths)
+high_water_marks_check = _over_tables(quality.high_water_marks)
+
+
+def required_columns_check(spark: SparkSession, source: str) -> DataFrame:
     """Presence and type of each required column."""
-    return quality.required_columns_check(spark, read_tables(spark, source_dir))
-
-
-def high_water_marks_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Greatest creation date, rows and NULL-date rows per table."""
-    return quality.high_water_marks(read_tables(spark, source_dir))
+    return quality.required_columns_check(spark, source_tables(spark, source))
 
 
 # Loads, snapshots and publishing.  The snapshot a load starts from is the
@@ -270,111 +143,97 @@ def high_water_marks_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # time.
 
 
-def full_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_snapshot_job(spark: SparkSession, source: str) -> DataFrame:
     """Copy the six tables into new Parquet folders; rows written per table."""
-    tables = read_tables(spark, source_dir).as_dict()
+    tables = source_tables(spark, source).as_dict()
     quality.require_columns(tables)
     folder, _ = _work(spark, "full-snapshot")
     return loads.full_snapshot(spark, tables, f"{folder}/snapshot")
 
 
-def _incremental(table: str, spark: SparkSession, source_dir: str) -> DataFrame:
+def _load(table: str) -> Job:
+    """A job that appends a table's rows created after the loaded mark and returns them."""
     spec = loads.LOADS_BY_TABLE[table]
-    source = getattr(read_tables(spark, source_dir), table)
-    quality.require_columns({table: source})
-    folder, database = _work(spark, f"load-{table}")
-    snapshot = _snapshot(spark, source, table)
-    result = loads.incremental_load(source, snapshot, loads.load_sinks(spec, folder, database), table=table)
-    return result.delta
-
-
-def incremental_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append customers created after the loaded mark; the appended rows."""
-    return _incremental("customers", spark, source_dir)
-
 
-def incremental_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append catalogue items created after the loaded mark; the appended rows."""
-    return _incremental("catalog_items", spark, source_dir)
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        rows = getattr(source_tables(spark, source), table)
+        quality.require_columns({table: rows})
+        folder, database = _work(spark, f"load-{table}")
+        return loads.incremental_load(rows, _snapshot(spark, rows, table), loads.load_sinks(spec, folder, database), table=table).delta
 
+    return job
 
-def incremental_order_details_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append order lines created after the lines' own mark; the appended rows."""
-    return _incremental("order_details", spark, source_dir)
 
+incremental_customers_job = _load("customers")
+incremental_items_job = _load("catalog_items")
+incremental_order_details_job = _load("order_details")
+incremental_orders_job = _load("order_headers")
+incremental_salesperson_job = _load("salesperson")
+incremental_ship_to_job = _load("ship_to")
 
-def incremental_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append order headers created after the orders mark; the appended rows."""
-    return _incremental("order_headers", spark, source_dir)
 
-
-def incremental_salesperson_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append salespeople created after the loaded mark; the appended rows."""
-    return _incremental("salesperson", spark, source_dir)
-
-
-def incremental_ship_to_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append delivery addresses created after the loaded mark, database first; the appended rows."""
-    return _incremental("ship_to", spark, source_dir)
-
-
-def incremental_load_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_load_run_job(spark: SparkSession, source: str) -> DataFrame:
     """Run the six loads in order; mark and rows appended per table."""
     folder, database = _work(spark, "load-run")
-    sources = read_tables(spark, source_dir).as_dict()
+    sources = source_tables(spark, source).as_dict()
     snapshots = {name: _snapshot(spark, df, name) for name, df in sources.items()}
     return loads.run_incremental_loads(sources, snapshots, folder, database)
 
 
-def order_details_after_orders_mark_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_details_after_orders_mark_job(spark: SparkSession, source: str) -> DataFrame:
     """Order lines created after the order headers' snapshot mark."""
-    t = read_tables(spark, source_dir)
+    t = source_tables(spark, source)
     return loads.rows_after_other_mark(t.order_details, loads.snapshot_of(t.order_headers, settings.snapshot_time(spark)))
 
 
-def snapshot_union_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def snapshot_union_delta_job(spark: SparkSession, source: str) -> DataFrame:
     """Order lines as a warehouse holds them after one load: snapshot plus delta."""
-    lines = read_tables(spark, source_dir).order_details
+    lines = source_tables(spark, source).order_details
     return loads.current_view(lines, _snapshot(spark, lines, "order_details"))
 
 
-def customer_order_total_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def _current_tables(spark: SparkSession, source: str, names: Sequence[str]) -> SalesTables:
+    """The tables with those named as a warehouse holds them after one load: snapshot plus delta."""
+    t = source_tables(spark, source)
+    live = {name: getattr(t, name) for name in names}
+    quality.require_columns(live)
+    return t.replace(**{name: loads.current_view(df, _snapshot(spark, df, name)) for name, df in live.items()})
+
+
+def customer_order_total_current_job(spark: SparkSession, source: str) -> DataFrame:
     """The customer revenue report over snapshot-plus-delta tables."""
-    t = read_tables(spark, source_dir)
-    current = {
-        name: loads.current_view(getattr(t, name), _snapshot(spark, getattr(t, name), name))
-        for name in ("customers", "order_headers", "order_details")
-    }
-    return reports.customer_order_total(t.replace(**current), settings.run_date(spark))
+    return reports.customer_order_total(_current_tables(spark, source, ("customers", "order_headers", "order_details")), settings.run_date(spark))
 
 
-def load_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_audit_job(spark: SparkSession, source: str) -> DataFrame:
     """Per table: snapshot, delta, late and undated rows of a load after the snapshot."""
-    return loads.load_audit(read_tables(spark, source_dir).as_dict(), settings.snapshot_time(spark))
+    return loads.load_audit(source_tables(spark, source).as_dict(), settings.snapshot_time(spark))
 
 
-def late_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_order_lines_job(spark: SparkSession, source: str) -> DataFrame:
     """Order lines a mark-based load never picks up."""
-    return loads.late_rows(read_tables(spark, source_dir).order_details, settings.snapshot_time(spark))
+    return loads.late_rows(source_tables(spark, source).order_details, settings.snapshot_time(spark))
 
 
-def catch_up_load_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def catch_up_load_batches_job(spark: SparkSession, source: str) -> DataFrame:
     """Catch the order-line load up from its snapshot mark in 30-day windows."""
     folder, _ = _work(spark, "catch-up")
-    lines = read_tables(spark, source_dir).order_details
+    lines = source_tables(spark, source).order_details
+    quality.require_columns({"order_details": lines})
     start = high_water_mark(loads.snapshot_of(lines, settings.snapshot_time(spark)))
     return loads.catch_up_in_windows(lines, start, f"{folder}/order_details_filtered")
 
 
-def daily_replay_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_replay_load_job(spark: SparkSession, source: str) -> DataFrame:
     """Order lines a nightly mark-based load appends, with the day that appends them."""
-    return loads.daily_replay(read_tables(spark, source_dir).order_details)
+    return loads.daily_replay(source_tables(spark, source).order_details)
 
 
-def ship_to_latest_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def ship_to_latest_upsert_job(spark: SparkSession, source: str) -> DataFrame:
     """Latest delivery address per customer, merged from the snapshot and then the delta."""
     folder, _ = _work(spark, "ship-to-latest")
-    ship_to = read_tables(spark, source_dir).ship_to
+    ship_to = source_tables(spark, source).ship_to
+    quality.require_columns({"ship_to": ship_to})
     taken_at = settings.snapshot_time(spark)
     table = upsert.KeyedTable(f"{folder}/ship_to_latest", "cust_id", upsert.latest_address_rank)
     table.merge(loads.snapshot_of(ship_to, taken_at))
@@ -382,50 +241,87 @@ def ship_to_latest_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame
     return table.read(spark, ship_to.schema)
 
 
-def order_details_snapshot_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_details_snapshot_by_month_job(spark: SparkSession, source: str) -> DataFrame:
     """Snapshot order lines partitioned by creation month; rows per month."""
     folder, _ = _work(spark, "lines-by-month")
-    return loads.snapshot_by_month(read_tables(spark, source_dir).order_details, f"{folder}/order_details_by_month")
+    return loads.snapshot_by_month(source_tables(spark, source).order_details, f"{folder}/order_details_by_month")
 
 
-def reports_on_current_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def reports_on_current_view_job(spark: SparkSession, source: str) -> DataFrame:
     """The rows of the ten reports over all tables as a warehouse holds them after one load."""
-    t = read_tables(spark, source_dir)
-    current = {name: loads.current_view(df, _snapshot(spark, df, name)) for name, df in t.as_dict().items()}
-    return reports.all_reports(t.replace(**current), settings.run_date(spark))
+    return reports.all_reports(share_line_aggregates(_current_tables(spark, source, TABLE_NAMES)), settings.run_date(spark))
 
 
-def category_imputation_accuracy_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every labelled item with the category predicted from the other folds."""
-    return imputation.cross_validated(read_tables(spark, source_dir).catalog_items)
+def clean_sales_lines_job(spark: SparkSession, source: str) -> DataFrame:
+    """Write the cleaned order lines to a table and the rejected ones to a quarantine folder; the clean lines."""
+    tables = source_tables(spark, source)
+    quality.require_columns(tables)
+    folder, database = _work(spark, "clean-lines")
+    return cleaning.clean_sales_lines(tables, database("clean_sales_lines"), ParquetFolder(f"{folder}/rejected_sales_lines")).valid
+
 
+def category_imputation_accuracy_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every labelled item with the category predicted from the other folds; logs the share of correct ones."""
+    scored = fix(imputation.cross_validated(source_tables(spark, source).catalog_items))
+    rows, correct = scored.agg(F.count(F.lit(1)), F.count_if("correct")).first()
+    LOG.info("category imputation: %d of %d held-out items correct (%.1f%%)", correct, rows, 100 * correct / max(rows, 1))
+    return scored
 
-def report_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def report_run_job(spark: SparkSession, source: str) -> DataFrame:
     """Compute and publish the ten reports for the run date; rows per report."""
     folder, database = _work(spark, "report-run")
-    return publishing.run_reports(spark, read_tables(spark, source_dir), settings.run_date(spark), f"{folder}/reports", database)
+    return publishing.run_reports(spark, source_tables(spark, source), settings.run_date(spark), f"{folder}/reports", database)
 
 
-def report_history_keep_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_history_keep_job(spark: SparkSession, source: str) -> DataFrame:
     """Publish the commission report for the day before the run date, the run date, and the run date again."""
     folder, _ = _work(spark, "report-history")
     day = settings.run_date(spark)
     spec = reports.REPORTS_BY_NAME["salesperson_commission"]
-    target = publishing.run_history(read_tables(spark, source_dir), spec, [day - timedelta(days=1), day, day], folder)
+    tables = source_tables(spark, source)
+    quality.require_columns(tables)
+    target = publishing.run_history(tables, spec, [day - timedelta(days=1), day, day], folder)
     schema = "salesman_id bigint, total_order_amount decimal(18,2), commission decimal(18,2), current_date date"
     return spark.read.schema(schema).parquet(target.path)
 
 
-def category_imputation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_imputation_job(spark: SparkSession, source: str) -> DataFrame:
     """Every catalogue item with its category, missing ones predicted from the description."""
-    return imputation.impute_categories(read_tables(spark, source_dir).catalog_items)
+    return imputation.impute_categories(source_tables(spark, source).catalog_items)
 
 
-def monthly_units_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_units_forecast_job(spark: SparkSession, source: str) -> DataFrame:
     """Next month's units per category from the monthly history."""
-    return forecast.forecast_next_month(read_tables(spark, source_dir))
+    return forecast.forecast_next_month(source_tables(spark, source))
 
 
-def monthly_units_forecast_error_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_units_forecast_error_job(spark: SparkSession, source: str) -> DataFrame:
     """Forecast and ordered units per category for the last twelve months."""
-    return forecast.forecast_error(read_tables(spark, source_dir), settings.run_date(spark))
+    return forecast.forecast_error(source_tables(spark, source), settings.run_date(spark))
+
+
+# The warehouse at ``salesmart.target``: each run starts from what earlier runs stored there.
+
+
+def warehouse_snapshot_job(spark: SparkSession, source: str) -> DataFrame:
+    """Store a first copy of the six tables; rows stored per table."""
+    return Warehouse(*_work(spark, "warehouse")).take_snapshot(source_tables(spark, source).as_dict())
+
+
+def warehouse_load_job(spark: SparkSession, source: str) -> DataFrame:
+    """Append the source rows dated after the stored ones; mark and rows per table."""
+    return Warehouse(*_work(spark, "warehouse")).load(source_tables(spark, source).as_dict())
+
+
+def warehouse_repair_job(spark: SparkSession, source: str) -> DataFrame:
+    """Append the source rows that the loads missed; rows per table."""
+    return Warehouse(*_work(spark, "warehouse")).repair(source_tables(spark, source).as_dict())
+
+
+def warehouse_reports_job(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the ten reports from the stored tables, storing the source first if nothing is; rows per report."""
+    warehouse = Warehouse(*_work(spark, "warehouse"))
+    if not warehouse.holds_rows(spark):
+        warehouse.take_snapshot(source_tables(spark, source).as_dict())
+    return warehouse.publish(spark, settings.run_date(spark))

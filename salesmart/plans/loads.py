@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -233,7 +233,9 @@ def catch_up_in_windows(
     """Catch a far-behind load up in windows of ``window_days`` days of ``cursor``.
 
     Window k holds the rows with ``cursor`` in (start + (k-1)·w, start + k·w].
-    Windows run in order until one holds the source's greatest date.  Each
+    Windows run in order until one holds the source's greatest date.  The rows
+    still to load are first copied by month of ``cursor``, in one pass over
+    the source, and a window reads only the months that it touches.  Each
     window appends its rows to a new folder under ``sink_root`` and then
     records its batch, advanced mark and folder in ``sink_root/marks``.  A
     restart resumes after the last recorded window; a window that stopped
@@ -249,9 +251,13 @@ def catch_up_in_windows(
     newest = high_water_mark(source, cursor)
     if start_mark is not None and newest is not None:
         lo = start_mark + timedelta(days=window_days * (batch - 1))
+        if lo < newest:
+            staged = f"{root}/months-{uuid.uuid4().hex[:8]}"
+            snapshot_by_month(rows_after(source, lo, cursor), staged, cursor)
+            months = spark.read.schema(_with_month(source.schema)).parquet(staged)
         while lo < newest:
             hi = lo + timedelta(days=window_days)
-            window = source.where((F.col(cursor) > F.lit(lo)) & (F.col(cursor) <= F.lit(hi)))
+            window = rows_between(months, lo, hi, cursor)
             folder = f"{root}/window-{batch:05d}-{uuid.uuid4().hex[:8]}"
             ParquetFolder(folder).create(window.select(F.lit(batch).alias("batch"), *source.columns))
             log.append(spark.createDataFrame([(batch, hi, folder)], _WINDOW_LOG))
@@ -265,6 +271,16 @@ def catch_up_in_windows(
     return spark.read.schema(schema).parquet(*folders)
 
 
+def rows_between(months: DataFrame, lo: date, hi: date, cursor: str = "created_date") -> DataFrame:
+    """The rows after ``lo`` and up to ``hi`` of a table that ``snapshot_by_month`` wrote, read from their months alone."""
+    own_months = (F.col("month") >= F.lit((lo + timedelta(days=1)).replace(day=1))) & (F.col("month") <= F.lit(hi.replace(day=1)))
+    return months.where(own_months & (F.col(cursor) > F.lit(lo)) & (F.col(cursor) <= F.lit(hi)))
+
+
+def _with_month(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("month", T.DateType())])
+
+
 _WINDOW_LOG = T.StructType(
     [T.StructField("batch", T.IntegerType()), T.StructField("mark", T.DateType()), T.StructField("folder", T.StringType())]
 )
@@ -316,8 +332,7 @@ def snapshot_by_month(source: DataFrame, folder: str, cursor: str = "created_dat
         .partitionBy("month")
         .parquet(folder)
     )
-    schema = T.StructType(list(source.schema.fields) + [T.StructField("month", T.DateType())])
-    stored = spark.read.schema(schema).parquet(folder)
+    stored = spark.read.schema(_with_month(source.schema)).parquet(folder)
     return stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
 

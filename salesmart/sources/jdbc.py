@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,18 +92,57 @@ class JdbcTable:
                 return None
             raise
 
+    def _write(self, df: DataFrame, table: str, mode: str) -> None:
+        df.write.format("jdbc").options(**self._options(), dbtable=table).mode(mode).save()
+
+    def _connection(self, spark: SparkSession):
+        """A connection of the driver program, made as Spark's own JDBC source makes them."""
+        jvm = spark._jvm
+        options = jvm.java.util.HashMap()
+        for name, value in {**self._options(), "dbtable": self.table}.items():
+            options.put(name, value)
+        settings = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.org.apache.spark.api.python.PythonUtils.toScalaMap(options))
+        return self._dialect(spark).createConnectionFactory(settings).apply(-1)
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def append(self, df: DataFrame) -> None:
-        """Add rows in one transaction: all of them or none.
+        """Add rows: all of them or none.
 
         A half-written append would raise the table's mark, and the next load
-        would skip the rest.  Spark commits once per partition, so the rows go
-        through one connection.
+        would skip the rest.  Spark commits once per partition, so the tasks
+        write in parallel to a new staging table, and one transaction then
+        moves its rows inside the database.  The staging table is dropped
+        whether or not that succeeds.
         """
-        df.repartition(1).write.format("jdbc").options(**self._options(), dbtable=self.table).mode("append").save()
+        spark = df.sparkSession
+        self._write(df.limit(0), self.table, "append")  # creates the table if it does not exist
+        staging = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(self._dialect(spark).quoteIdentifier(c) for c in df.columns)
+        try:
+            self._write(df, staging, "errorifexists")
+            self._run(spark, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}")
+        finally:
+            self._run(spark, f"DROP TABLE IF EXISTS {staging}")
+
+    def _run(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement in a transaction of its own."""
+        connection = self._connection(spark)
+        try:
+            connection.setAutoCommit(False)
+            try:
+                connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+        finally:
+            connection.close()
 
     def overwrite(self, df: DataFrame) -> None:
         """Drop, recreate and fill the table."""
-        df.write.format("jdbc").options(**self._options(), dbtable=self.table).mode("overwrite").save()
+        self._write(df, self.table, "overwrite")
 
     def cursor_state(self, spark: SparkSession, column: str):
         """Greatest ``column`` and row count, computed by the database in one query.

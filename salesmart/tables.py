@@ -22,6 +22,9 @@ REQUIRED_COLUMNS = {
 
 TABLE_NAMES = ("salesperson", "customers", "catalog_items", "order_headers", "order_details", "ship_to")
 
+# Further tables that some analyses read; loads and snapshots leave them alone.
+OTHER_TABLES = ("order_salespersons", "shipments")
+
 
 class SalesTables:
     """The six tables of the sales-order system, as DataFrames.
@@ -32,34 +35,25 @@ class SalesTables:
     hold repeated rows.
 
     Tables may be given as DataFrames or read on first use through
-    ``loader(name)``, so a job pays only for the tables it touches.
+    ``loader(name)``, so a job pays only for the tables it touches.  The
+    tables of ``OTHER_TABLES`` are attributes too where the source has them.
     ``shared`` holds aggregates computed once for several jobs of one run,
     by name (see ``plans.facts.share_line_aggregates``).
     """
 
     __slots__ = ("_frames", "_loader", "shared")
 
-    def __init__(
-        self,
-        salesperson: DataFrame | None = None,
-        customers: DataFrame | None = None,
-        catalog_items: DataFrame | None = None,
-        order_headers: DataFrame | None = None,
-        order_details: DataFrame | None = None,
-        ship_to: DataFrame | None = None,
-        shared: Mapping[str, DataFrame] | None = None,
-        loader: Callable[[str], DataFrame] | None = None,
-    ):
-        given = zip(TABLE_NAMES, (salesperson, customers, catalog_items, order_headers, order_details, ship_to))
-        self._frames = {name: df for name, df in given if df is not None}
+    def __init__(self, *, shared: Mapping[str, DataFrame] | None = None, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - {*TABLE_NAMES, *OTHER_TABLES}
+        missing = set(TABLE_NAMES) - set(frames)
+        if unknown or missing and loader is None:
+            raise TypeError("unknown or missing tables: " + ", ".join(sorted(unknown or missing)))
+        self._frames = frames
         self._loader = loader
         self.shared = dict(shared or {})
-        missing = [n for n in TABLE_NAMES if n not in self._frames]
-        if missing and loader is None:
-            raise TypeError("missing tables: " + ", ".join(missing))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLE_NAMES:
+        if name not in TABLE_NAMES + OTHER_TABLES:
             raise AttributeError(name)
         frames = object.__getattribute__(self, "_frames")
         if name not in frames:

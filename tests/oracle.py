@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("salesperson", "customers", "catalog_items", "order_headers", "order_details", "ship_to")
+TABLES = ("salesperson", "customers", "catalog_items", "order_headers", "order_details", "ship_to", "order_salespersons", "shipments")
 
 
 def duck(folder: str):

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from salesmart.plans import analytics, quality
+from salesmart.plans import analytics, baskets, cleaning, quality, segments
 from salesmart.tables import read_tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same_bag, duck
@@ -60,6 +60,21 @@ CASES = {
         lambda t: analytics.report_totals_reconciliation(t, RUN_DATE),
         analytics.REPORT_TOTALS_RECONCILIATION_SQL,
     ),
+    "salesperson_commission_by_order_owner": (
+        lambda t: analytics.salesperson_commission_by_order_owner(t, RUN_DATE),
+        analytics.SALESPERSON_COMMISSION_BY_ORDER_OWNER_SQL,
+    ),
+    "customer_shipments_previous_month": (
+        lambda t: analytics.customer_shipments_previous_month(t, RUN_DATE),
+        analytics.CUSTOMER_SHIPMENTS_PREVIOUS_MONTH_SQL,
+    ),
+    "unshipped_orders": (lambda t: analytics.unshipped_orders(t, RUN_DATE), analytics.UNSHIPPED_ORDERS_SQL),
+    "items_bought_together": (lambda t: baskets.items_bought_together(t), baskets.ITEMS_BOUGHT_TOGETHER_SQL),
+    "customer_segments": (lambda t: segments.customer_segments(t, RUN_DATE), segments.CUSTOMER_SEGMENTS_SQL),
+    "clean_sales_lines": (
+        lambda t: cleaning.judged_sales_lines(t).where("size(reasons) = 0").drop("reasons"),
+        cleaning.CLEAN_SALES_LINES_SQL,
+    ),
     "orphan_order_lines": (lambda t: quality.orphan_order_lines(t), quality.ORPHAN_ORDER_LINES_SQL),
     "lines_with_unknown_item": (lambda t: quality.lines_with_unknown_item(t), quality.LINES_WITH_UNKNOWN_ITEM_SQL),
     "customers_with_unknown_salesperson": (
@@ -84,3 +99,45 @@ def test_matches_sql(spark, scale, name):
     build, sql = CASES[name]
     df = build(read_tables(spark, folder))
     assert_same_bag(df, duck(folder), sql.format(run_date=RUN_DATE.isoformat(), as_of=AS_OF.isoformat()))
+
+
+# Small orders made up for the tests below.
+
+
+def order_lines(spark, rows):
+    return spark.createDataFrame(rows, "order_id bigint, item_id bigint")
+
+
+def test_pairs_of_a_large_order_are_counted_in_blocks(spark):
+    held = order_lines(spark, [(1, i) for i in range(60)] + [(2, 3), (2, 59), (3, 7)])
+    found = {(r["item_id"], r["partner_id"]): r["together"] for r in baskets.item_pairs(held, block_items=7).collect()}
+    assert found == {(a, b): 1 + ((a, b) == (3, 59)) for a in range(60) for b in range(a + 1, 60)}
+
+
+def test_partners_rank_by_exact_fraction_then_orders_then_id(spark):
+    # Items 2 and 3 share half of their orders with item 1 (1 of 2 and 2 of 4); item 4 shares as much as item 2.
+    rows = [(1, 1), (1, 2), (1, 4), (2, 1), (2, 3), (3, 1), (3, 3), (4, 3)] + [(1, 2), (None, 5), (4, None)]
+    t = read_tables(spark, data_dir("odd")).replace(order_details=order_lines(spark, rows))
+    found = [(r["rank"], r["partner_id"], r["together"]) for r in baskets.items_bought_together(t).where("item_id = 1").orderBy("rank").collect()]
+    assert found == [(1, 3, 2), (2, 2, 1), (3, 4, 1)]
+
+
+def test_scores_use_no_window_over_the_whole_table(spark):
+    from tests.test_plans import plan
+
+    df = spark.createDataFrame([(v,) for v in [1] * 6 + [2, 3, 3, 9]], "v int")
+    scores = df.select("v", segments.rank_score(df, "v").alias("score"))
+    assert {r["v"]: r["score"] for r in scores.collect()} == {1: 1, 2: 4, 3: 4, 9: 5}
+    assert "Window" not in plan(scores) and "Exchange" not in plan(scores)
+
+
+def test_valid_and_rejected_lines_are_the_distinct_lines(spark, scratch):
+    from salesmart.sources import ParquetFolder
+
+    t = read_tables(spark, data_dir("odd"))
+    table, quarantine = ParquetFolder(f"{scratch}/clean"), ParquetFolder(f"{scratch}/rejected")
+    cleaning.clean_sales_lines(t, table, quarantine)
+    both = table.read(spark).select(*quality.LINE_COLUMNS).unionByName(quarantine.read(spark).select(*quality.LINE_COLUMNS))
+    distinct = t.order_details.select(*quality.LINE_COLUMNS).distinct()
+    assert both.exceptAll(distinct).count() == 0 and distinct.exceptAll(both).count() == 0
+    assert quarantine.read(spark).where("size(reasons) = 0").count() == 0 < quarantine.read(spark).count()

@@ -92,7 +92,7 @@ def test_hot_key_split_at_default_thresholds(spark):
         F.col("id").alias("v"),
     )
     dims = spark.range(0, 6000).select(F.col("id").alias("k"), F.concat(F.lit("d"), F.col("id")).alias("name"))
-    assert hot_keys(facts, "k") == [42]
+    assert hot_keys(facts, "k", "v") == {"k": [42], "v": []}
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -9,22 +9,27 @@ is tried without the symbols that the longer one has ruled out.  Every distinct
 symbol of a context gives half a count to its escape.  Below the empty context all
 remaining bytes are equally likely.
 
-Neither the trie nor the vocabulary has to fit anywhere.  Documents are dealt
-into blocks of a bounded size.  A block lists its distinct strings and words
-once, the lists are counted over the whole corpus by ordinary aggregation, and
-each block gets back the values for what it holds.
+Neither the trie nor the vocabulary has to fit anywhere.  Each task cuts its
+documents into blocks of a bounded size and stores them compressed, beside a
+list of the distinct strings and words of each block.  The lists are counted
+over the whole corpus by ordinary aggregation, and each block gets back the
+values for what it holds.  Strings are parted by three bytes of context; what
+shorter contexts hold is a table of at most 2^24 strings, which all tasks share.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import stored
+from salesmart.llm.common import small_batches, stored
 
 EDGE = 0xFF  # never a byte of UTF-8: stands before and after each text
 
@@ -44,26 +49,56 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, np.bincount(place, counts, len(found)).astype(np.int64)
 
 
-def code_lengths(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int) -> np.ndarray:
+@dataclass(frozen=True)
+class ShortContexts:
+    """What contexts of up to two bytes hold: ``strings`` of three bytes, sorted, with their ``counts``."""
+
+    strings: np.ndarray
+    counts: np.ndarray
+
+    def seen(self, strings: np.ndarray) -> np.ndarray:
+        """How often the last three bytes of each string occur."""
+        last = (strings & np.uint64(0xFFFFFF)).astype(np.int64)
+        if not len(self.strings):
+            return np.zeros(len(last), np.int64)
+        place = np.minimum(np.searchsorted(self.strings, last), len(self.strings) - 1)
+        return np.where(self.strings[place] == last, self.counts[place], 0)
+
+    def pairs(self) -> np.ndarray:
+        return np.bincount(self.strings & 0xFFFF, self.counts, 1 << 16).reshape(256, 256)
+
+    def of_two(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each context of two bytes: its count, its distinct symbols, and what those count for after one byte."""
+        context = self.strings >> 8
+        covered = np.where(self.counts > 0, pairs.ravel()[self.strings & 0xFFFF], 0)
+        return tuple(np.bincount(context, w, 1 << 16) for w in (self.counts, self.counts > 0, covered))
+
+
+def code_lengths(strings: np.ndarray, counts: np.ndarray, short: ShortContexts, order: int) -> np.ndarray:
     """The log10 probability of the last byte of each string after the others.
 
-    ``strings`` are distinct and complete for every context of two bytes that
-    they contain; a count of 0 marks a string to be scored that was not seen.
-    ``pairs[a, b]`` counts all pairs of successive bytes.
+    ``strings`` are distinct and complete for every context of three bytes
+    that they contain; a count of 0 marks a string to be scored that was not
+    seen.
     """
     n = len(strings)
     log_p, done = np.zeros(n), np.zeros(n, bool)
     ruled_out, n_ruled_out = np.zeros(n), np.zeros(n)  # at this level: counts and number of symbols seen in the longer context
+    pairs = short.pairs()
+    total_of_two, kinds_of_two, covered_of_two = short.of_two(pairs)
     pair = (strings & np.uint64(0xFFFF)).astype(np.int64)
+    two = (strings >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64)
     singles = pairs.sum(axis=0)
     keys, seen = strings, counts
     for level in range(order, -1, -1):
         # Counts of the symbol, of its context and of the context's distinct symbols.
-        if level >= 2:
+        if level >= 3:
             row = np.searchsorted(keys, strings & np.uint64((1 << 8 * (level + 1)) - 1))
             contexts, context = np.unique(keys >> np.uint64(8), return_inverse=True)
             total, kinds = np.bincount(context, seen), np.bincount(context, seen > 0)
             count, total, kinds = seen[row], total[context][row], kinds[context][row]
+        elif level == 2:
+            count, total, kinds = short.seen(strings), total_of_two[two], kinds_of_two[two]
         elif level == 1:
             count, total, kinds = pairs.ravel()[pair], pairs.sum(axis=1)[pair >> 8], (pairs > 0).sum(axis=1)[pair >> 8]
         else:
@@ -76,59 +111,90 @@ def code_lengths(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, ord
         done |= hit
         # What the symbols seen in this context count for in the next shorter one.
         n_ruled_out = kinds
-        if level > 2:
+        if level > 3:
             shorter, shorter_seen = _summed(keys & np.uint64((1 << 8 * level) - 1), seen)
             there = shorter_seen[np.searchsorted(shorter, keys & np.uint64((1 << 8 * level) - 1))]
             ruled_out = np.bincount(context, there * (seen > 0))[context][row]
             keys, seen = shorter, shorter_seen
+        elif level == 3:
+            ruled_out = np.bincount(context, short.seen(keys) * (seen > 0))[context][row]
         elif level == 2:
-            there = pairs.ravel()[(keys & np.uint64(0xFFFF)).astype(np.int64)]
-            ruled_out = np.bincount(context, there * (seen > 0))[context][row]
+            ruled_out = covered_of_two[two]
         elif level == 1:
             ruled_out = ((pairs > 0) @ singles)[pair >> 8]
     log_p[~done] -= np.log10(np.maximum(256 - n_ruled_out[~done], 1))
     return log_p
 
 
-def _contents(order: int):
-    """The distinct words and strings of a block, with their counts in its training texts."""
+def _packed(docs: pa.Table) -> bytes:
+    """A table as a compressed Arrow stream."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(docs)
+    return sink.getvalue().to_pybytes()
 
-    def listed(key: tuple, docs: pa.Table) -> pa.Table:
-        words: Counter[bytes] = Counter()
-        others: set[bytes] = set()
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        pending: list[np.ndarray] = []
-        size = 0
 
-        def settle() -> None:
-            nonlocal pending, size
-            if pending:
-                found.append(_counted(np.concatenate(pending)))
-            pending, size = [], 0
+def _blocks(order: int, block_bytes: int):
+    """Cut a task's documents into blocks: one row with the packed documents of each, then its contents."""
 
-        for text, held_out in zip(docs["text"].to_pylist(), docs["held_out"].to_pylist(), strict=True):
-            raw = (text or "").encode().lower()
-            tokens = [*raw.split(), b""]
-            (others if held_out else words).update(tokens)
-            strings = strings_of(raw, order)
-            pending.append(strings | np.uint64(0 if held_out else 1 << 63))
-            size += len(strings)
-            if size > 4 << 20:
-                settle()
-        settle()
-        strings, counts = _summed(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
-        unseen = others - words.keys()
-        n_words = len(words) + len(unseen)
-        return pa.table(
-            {
-                "block": pa.array(np.full(n_words + len(strings), key[0].as_py()), pa.int64()),
-                "word": pa.array([*words, *unseen, *[None] * len(strings)], pa.binary()),
-                "string": pa.array(np.concatenate([np.zeros(n_words, np.int64), strings.astype(np.int64)])),
-                "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(unseen), np.int64), counts])),
-            }
-        )
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, pending = TaskContext.get().partitionId() << 32, 0, []
+
+        def settled() -> Iterator[pa.RecordBatch]:
+            docs = pa.Table.from_batches(pending)
+            first = {"block": pa.array([block], pa.int64()), "docs": pa.array([_packed(docs)], pa.binary()), "word": pa.nulls(1, pa.binary()), "string": pa.array([0], pa.int64()), "n": pa.array([0], pa.int64())}
+            yield pa.RecordBatch.from_pydict(first)
+            yield from _contents(block, docs, order).to_batches(max_chunksize=1 << 18)
+
+        for batch in batches:
+            for part in small_batches([batch]):
+                pending.append(part)
+                size += part.nbytes
+                if size >= block_bytes:
+                    yield from settled()
+                    block, size, pending = block + 1, 0, []
+        if pending:
+            yield from settled()
+
+    return cut
+
+
+def _contents(block: int, docs: pa.Table, order: int) -> pa.Table:
+    """The distinct words and strings of a block, with their counts in its training texts."""
+    words: Counter[bytes] = Counter()
+    others: set[bytes] = set()
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    pending: list[np.ndarray] = []
+    size = 0
+
+    def settle() -> None:
+        nonlocal pending, size
+        if pending:
+            found.append(_counted(np.concatenate(pending)))
+        pending, size = [], 0
 
-    return listed
+    for text, held_out in zip(docs["text"].to_pylist(), docs["held_out"].to_pylist(), strict=True):
+        raw = (text or "").encode().lower()
+        tokens = [*raw.split(), b""]
+        (others if held_out else words).update(tokens)
+        strings = strings_of(raw, order)
+        pending.append(strings | np.uint64(0 if held_out else 1 << 63))
+        size += len(strings)
+        if size > 4 << 20:
+            settle()
+    settle()
+    strings, counts = _summed(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
+    unseen = others - words.keys()
+    n_words = len(words) + len(unseen)
+    return pa.table(
+        {
+            "block": pa.array(np.full(n_words + len(strings), block), pa.int64()),
+            "docs": pa.nulls(n_words + len(strings), pa.binary()),
+            "word": pa.concat_arrays([pa.array([*words, *unseen], pa.binary()), pa.nulls(len(strings), pa.binary())]),
+            "string": pa.array(np.concatenate([np.zeros(n_words, np.int64), strings.astype(np.int64)])),
+            "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(unseen), np.int64), counts])),
+        }
+    )
 
 
 def _counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +205,8 @@ def _counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scored(order: int, train_tokens: int, vocabulary: int):
-    def scored(docs: pa.Table, values: pa.Table) -> pa.Table:
+    def scored(packed: pa.Table, values: pa.Table) -> pa.Table:
+        docs = pa.ipc.open_stream(packed["docs"][0].as_buffer()).read_all()
         is_word = values["word"].is_valid().to_numpy()
         value = values["value"].to_numpy()
         counts = dict(zip(values["word"].drop_null().to_pylist(), value[is_word].tolist(), strict=True))
@@ -169,7 +236,7 @@ def _scored(order: int, train_tokens: int, vocabulary: int):
     return scored
 
 
-def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", order: int = 5, block_bytes: int = 16 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", order: int = 5, block_bytes: int = 32 << 20) -> DataFrame:
     """Score every whole text by a model of the texts that are not ``held_out``.
 
     ``score`` is the log10 probability of the text, with ASCII letters
@@ -181,28 +248,28 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     if not 3 <= order <= 6:
         raise ValueError("order must be from 3 to 6")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)))
-    listed = stored(dealt.groupBy("block").applyInArrow(_contents(order), "block long, word binary, string long, n long"), "block-contents")
+    listed = stored(rows.mapInArrow(_blocks(order, block_bytes), "block long, docs binary, word binary, string long, n long"), "block-contents")
+    texts, listed = listed.where("docs is not null").select(F.col("block").alias("text_block"), "docs"), listed.where("docs is null").drop("docs")
+    blocks = texts.select("text_block").count()
 
     words = stored(listed.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
     strings = stored(listed.where("word is null").groupBy("string").agg(F.sum("n").alias("n")), "string-counts")
-    pairs = np.zeros((256, 256))
-    for r in strings.groupBy(F.col("string").bitwiseAND(F.lit(0xFFFF).cast("long")).alias("pair")).agg(F.sum("n").alias("n")).collect():  # 65,536 rows at most
-        pairs[r["pair"] >> 8, r["pair"] & 0xFF] = r["n"]
+    last_three = F.col("string").bitwiseAND(F.lit(0xFFFFFF).cast("long"))
+    table = strings.groupBy(last_three.alias("string")).agg(F.sum("n").alias("n")).orderBy("string").toArrow()  # 2^24 rows at most
+    short = ShortContexts(table["string"].to_numpy(), table["n"].to_numpy())
 
     def predicted(group: pa.Table) -> pa.Table:
         group = group.sort_by("string")
-        values = code_lengths(group["string"].to_numpy().astype(np.uint64), group["n"].to_numpy(), pairs, order)
+        values = code_lengths(group["string"].to_numpy().astype(np.uint64), group["n"].to_numpy(), short, order)
         return pa.table({"string": group["string"], "value": pa.array(values)})
 
-    # All strings with the same last three bytes but one meet in one part.
-    part = F.pmod(F.xxhash64(F.shiftright("string", 8).bitwiseAND(F.lit(0xFFFF).cast("long"))), F.lit(max(8, 4 * blocks)))
+    # All strings with the same three bytes before the last meet in one part.
+    part = F.pmod(F.xxhash64(F.shiftright("string", 8).bitwiseAND(F.lit(0xFFFFFF).cast("long"))), F.lit(max(8, 4 * blocks)))
     lengths = strings.groupBy(part.alias("part")).applyInArrow(predicted, "string long, value double")
     values = (
         listed.where("word is not null").select("block", "word").join(words, "word").select("block", "word", F.lit(0).cast("long").alias("string"), F.col("n").cast("double").alias("value"))
     ).unionByName(listed.where("word is null").select("block", "word", "string").join(lengths, "string").select("block", "word", "string", "value"))
     schema = "key long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = dealt.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(_scored(order, size["tokens"] or 0, size["kinds"] or 0), schema)
+    scored = texts.groupBy("text_block").cogroup(values.groupBy("block")).applyInArrow(_scored(order, size["tokens"] or 0, size["kinds"] or 0), schema)
     return scored.withColumnRenamed("key", key)

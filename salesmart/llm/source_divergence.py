@@ -27,7 +27,7 @@ from salesmart.llm.common import broadcast_if_small, small_batches, stored
 
 # ASCII letters in lower case and all bytes of other characters stay; the rest separates terms.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-_HELD_TERMS = 1_000_000  # about 250 MB
+_HELD_TERMS = 400_000
 
 
 def _collapsed(docs: DataFrame) -> DataFrame:
@@ -136,7 +136,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     counts = _collapsed(docs).mapInArrow(_term_counts, "lang string, source string, term binary, docs long, uses long")
     terms = stored(
         counts.withColumn("term", F.col("term").cast("string"))
-        .groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+        .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+        .repartition("lang", "term")  # few rows of a term meet before this shuffle, and lists of them are larger than rows
         .groupBy("lang", "term")
         .agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"), F.array_sort(F.collect_list(F.struct("source", "uses"))).alias("sources"))
         .where(F.col("docs") >= min_docs)

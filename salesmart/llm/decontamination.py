@@ -12,6 +12,8 @@ often it occurs, shared weight over total weight.
    radius differ in at most ``radius // blocks`` bits of some block, so every
    item is indexed under all such variants of each of its blocks: looking a
    window's blocks up finds every item within the radius.
+   The index holds fingerprints and item keys alone; a candidate's shingles
+   are fetched once it is within the radius.
 4. The exact similarity of each candidate decides.
 
 Everything is built from Spark's own functions.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import stored, words
 
 SHINGLE = 5
-BLOCK_WIDTHS = (13, 13, 13, 13, 12)
+BLOCK_WIDTHS = (16, 16, 16, 16)
 
 
 def shingles(text: Column) -> Column:
@@ -82,7 +84,14 @@ def _index(items: DataFrame, radius: int) -> DataFrame:
     flips = radius // len(BLOCK_WIDTHS)
     blocks = zip(BLOCK_WIDTHS, _blocks(F.col("item_print")), strict=True)
     variants = F.flatten(F.array(*[_variants(n, width, value, flips) for n, (width, value) in enumerate(blocks)]))
-    return items.select("*", F.explode(variants).alias("v")).select(*items.columns, "v.*")
+    return items.select("item", "item_print", F.explode(variants).alias("v")).select("item", "item_print", "v.*")
+
+
+def _first_meeting(radius: int) -> Column:
+    """Whether the block that led to a candidate is the first one that could, so that each is met once."""
+    flips = radius // len(BLOCK_WIDTHS)
+    apart = [F.bit_count(b) <= flips for b in _blocks(F.col("print").bitwiseXOR(F.col("item_print")))]
+    return F.col("block") == F.array_position(F.array(*apart), True) - 1
 
 
 def find_leaks(
@@ -93,17 +102,24 @@ def find_leaks(
     item: str = "item_id",
     item_text: str = "text",
     similarity: float = 0.8,
-    radius: int = 19,
-    broadcast_rows: int = 1_000_000,
+    radius: int = 15,
+    broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """One row per document and leaked item: ``key``, ``item``, the window's first word, its length and similarity.
 
     Of several windows the most similar counts, then the first.  A null or
     short text, or an item of fewer than five words, has no shingle and
-    matches nothing.  Documents that share a key are reported together.  The
-    benchmark's tables are broadcast up to ``broadcast_rows`` rows and joined
-    by shuffling beyond.
+    matches nothing.  Documents that share a key are reported together.  Each
+    of the benchmark's tables is broadcast if it takes at most
+    ``broadcast_bytes``, and joined by shuffling beyond.
+
+    Two shingle sets with a similarity of 0.8 have fingerprints about 10 bits
+    apart; 98 in 100 such pairs lie within ``radius``, and nearly all that are
+    more alike.
     """
+    def sent(df: DataFrame, row_bytes: int) -> DataFrame:
+        return F.broadcast(df) if df.count() * row_bytes <= broadcast_bytes else df
+
     items = stored(
         benchmark.select(F.col(item).alias("item"), shingles(F.col(item_text)).alias("item_shingles"))
         .where(F.size("item_shingles") > 0)
@@ -113,7 +129,7 @@ def find_leaks(
     seeds = stored(
         items.select(F.size("item_shingles").alias("length"), F.posexplode("item_shingles").alias("place", "shingle")).distinct(), "benchmark-shingles"
     )
-    small = seeds.count() <= broadcast_rows
+    small = seeds.count() * 32 <= broadcast_bytes
     rows = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text"), shingles(F.col(text)).alias("_all"))
     carried = ["_key", "_text", *["_all"] * small]
     start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
@@ -126,10 +142,12 @@ def find_leaks(
 
     index = stored(_index(items, radius), "benchmark-blocks")
     looked_up = windows.select("*", F.posexplode(F.array(*_blocks(F.col("print")))).alias("block", "value"))
-    near = looked_up.join(F.broadcast(index) if index.count() <= broadcast_rows else index, ["block", "value"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius
+    near = looked_up.join(sent(index, 48), ["block", "value"]).where(
+        (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius) & _first_meeting(radius)
     )
-    exact = near.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
+    longest = items.agg(F.max(F.size("item_shingles"))).first()[0] or 0
+    candidates = near.drop("item_print").join(sent(items.drop("item_print"), 64 + 8 * longest), "item")
+    exact = candidates.withColumn("similarity", weighted_similarity(F.col("window"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), F.size("window").alias("length"))).alias("best")
     return (
         exact.groupBy(F.col("_key").alias(key), F.col("item").alias(item))

@@ -223,10 +223,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     labels counts as bad if one says so.  ``base_failed`` marks texts under 50
     words and texts of which more than half the words are in repeated windows.
     Null and empty texts fail that base rule; repeated rows are judged alike.
+    Other columns stay, but for those named like a statistic, which it replaces.
     """
     rows = with_features(stored(text_statistics(docs, text), "text-statistics"))
     quality = labels.groupBy(F.col(key).alias("_key")).agg((F.min("quality") == 0).alias("bad"))
-    labelled = stored(rows.join(quality, F.col(key) == F.col("_key")).select(*FEATURES, "bad", F.pmod(F.xxhash64(key), F.lit(3)).alias("part")), "labelled-statistics")
+    examples = rows.select(F.col(key).alias("_key"), *FEATURES)
+    labelled = stored(examples.join(quality, "_key").select(*FEATURES, "bad", F.pmod(F.xxhash64("_key"), F.lit(3)).alias("part")), "labelled-statistics")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = learn_rules(labelled)
     return rows.withColumn("base_failed", failed).withColumn("rule", verdict(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())

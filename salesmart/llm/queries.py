@@ -41,9 +41,10 @@ def tokenizer_file() -> str:
 
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shuffled shards and tell where each one is, and where it would be with one more shard."""
+    docs = table(spark, folder, "documents")
     shards = new_work_folder(spark, "shards")
-    sharding.write_shards(table(spark, folder, "documents"), shards, SHARDS)
-    return sharding.read_shards(spark, shards).select(
+    sharding.write_shards(docs, shards, SHARDS)
+    return sharding.read_shards(spark, shards, docs.schema).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),

@@ -17,10 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.llm.common import extended
 
 
+_OWN_COLUMNS = ("shard", "_bucket", "_place", "_row_hash")
+
+
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     """The shard, from 0, with the highest seeded hash of ``key``."""
     draws = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.struct(F.xxhash64(F.lit(seed), s, key).alias("draw"), s.alias("shard")))
@@ -49,7 +53,7 @@ def write_shards(
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 16)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    docs = docs.drop("shard", "_bucket", "_place", "_row_hash")
+    docs = docs.drop(*_OWN_COLUMNS)
     scattered = (
         docs.withColumn("_row_hash", F.xxhash64(*docs.columns))
         .withColumn("shard", shard_of(F.col(key), shards, seed))
@@ -65,9 +69,14 @@ def write_shards(
     )
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of ``write_shards`` with ``shard`` and ``slot``, their place in the shard from 0."""
-    rows = spark.read.parquet(folder)
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of ``write_shards`` with ``shard`` and ``slot``, their place in the shard from 0.
+
+    ``schema`` is that of the documents written.  An empty table leaves a
+    folder without files, which gives no rows.
+    """
+    written = StructType([f for f in schema if f.name not in _OWN_COLUMNS])
+    rows = spark.read.schema(extended(written, "_bucket long, _place long, shard int")).parquet(folder)
     sizes = rows.groupBy("shard", "_bucket").count()
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))

@@ -93,7 +93,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
     first; rows with equal keys follow the hash of their text.  Other columns
     are ignored.
     """
-    schema = "part int, segment int, ids_before long, keys array<long>, lengths array<int>, codes binary"
+    schema = "part int, segment int, ids_before long, first_key long, last_key long, keys array<long>, lengths array<int>, codes binary"
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment, before = TaskContext.get().partitionId(), 0, 0
@@ -106,6 +106,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
                     "part": pa.array([part], pa.int32()),
                     "segment": pa.array([segment], pa.int32()),
                     "ids_before": pa.array([before], pa.int64()),
+                    "first_key": batch.column("key").slice(0, 1),
+                    "last_key": batch.column("key").slice(batch.num_rows - 1),
                     "keys": pa.array([batch.column("key").to_pylist()], pa.list_(pa.int64())),
                     "lengths": pa.array([[len(c) // 4 for c in coded]], pa.list_(pa.int32())),
                     "codes": pa.array([encode_ids(ids)], pa.binary()),
@@ -115,7 +117,31 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
 
     order = [F.col("key").asc_nulls_first(), F.col("tie")]
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie").mapInArrow(segments, schema).write.parquet(folder)
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie").mapInArrow(segments, schema).write.option("compression", "none").parquet(folder)
+
+
+def ids_at(spark: SparkSession, folder: str, key: int, positions: list[int]) -> list[int]:
+    """Single ids of one stored text, by their positions from 0, without decoding the others.
+
+    The key range of each segment lets the scan skip all others.  Of several
+    texts with the key the first one stored answers.
+    """
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                keys, lengths = batch.column("keys")[row].as_py(), batch.column("lengths")[row].as_py()
+                text = keys.index(key)
+                coded, before = CodedIds(batch.column("codes")[row].as_buffer()), sum(lengths[:text])
+                if max(positions) >= lengths[text] or min(positions) < 0:
+                    raise IndexError(f"the text has {lengths[text]} ids")
+                yield pa.RecordBatch.from_pydict({"ids": pa.array([[coded[before + i] for i in positions]], pa.list_(pa.int64()))})
+
+    begins = F.col("first_key").isNull() | (F.col("first_key") <= key)  # null keys come first
+    segments = spark.read.parquet(folder).where(begins & (F.col("last_key") >= key) & F.array_contains("keys", F.lit(key).cast("long")))
+    found = segments.orderBy("part", "segment").limit(1).mapInArrow(picked, "ids array<long>").first()
+    if found is None:
+        raise KeyError(key)
+    return found["ids"]
 
 
 def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:

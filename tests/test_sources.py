@@ -169,3 +169,85 @@ def test_only_a_missing_table_reads_as_an_empty_sink(state, code, missing):
     error.java_exception = DatabaseError("", name="org.apache.spark.SparkException", cause=DatabaseError(state, code))
     assert is_missing_table(error) is missing
     assert not is_missing_table(Exception("table does not exist"))
+
+
+class Database:
+    """A stand-in for a database connection that records what it is told, and may refuse one kind of statement."""
+
+    def __init__(self, refuses=None):
+        self.refuses, self.log = refuses, []
+
+    def __getattr__(self, call):
+        return lambda *args: self.log.append(call)
+
+    def createStatement(self):
+        return self
+
+    def executeUpdate(self, statement):
+        self.log.append(" ".join(statement.split()[:3]))
+        if self.refuses and self.refuses in statement:
+            raise ConnectionError("made-up failure")
+
+
+@pytest.mark.parametrize("refuses", [None, "INSERT"])
+def test_jdbc_append_moves_all_rows_in_one_transaction(spark, monkeypatch, refuses):
+    # Made-up connection settings and a stand-in connection; nothing connects.
+    database, written = Database(refuses), []
+    monkeypatch.setattr(JdbcTable, "_connection", lambda self, spark: database)
+    monkeypatch.setattr(JdbcTable, "_write", lambda self, df, table, mode: written.append((table, mode, df.count(), df.rdd.getNumPartitions())))
+    table = JdbcTable("jdbc:postgresql://db.example/sales", "orders_filtered")
+    rows = spark.range(100).repartition(6)
+    if refuses:
+        with pytest.raises(ConnectionError):
+            table.append(rows)
+    else:
+        table.append(rows)
+    (target, _, none, _), (staging, mode, n, parts) = written
+    assert (target, none) == ("orders_filtered", 0) and staging.startswith("orders_filtered_load_")
+    assert (mode, n, parts) == ("errorifexists", 100, 6)  # the tasks write in parallel
+    moved = ["setAutoCommit", "INSERT INTO orders_filtered", "rollback" if refuses else "commit", "close"]
+    assert database.log == [*moved, "setAutoCommit", "DROP TABLE IF", "commit", "close"]
+
+
+def test_jdbc_append_drops_the_staging_table_when_its_write_fails(spark, monkeypatch):
+    # A stand-in write that fails after the target table was checked; nothing connects.
+    database = Database()
+
+    def write(self, df, table, mode):
+        if "_load_" in table:
+            raise ConnectionError("made-up failure")
+
+    monkeypatch.setattr(JdbcTable, "_connection", lambda self, spark: database)
+    monkeypatch.setattr(JdbcTable, "_write", write)
+    with pytest.raises(ConnectionError):
+        JdbcTable("jdbc:postgresql://db.example/sales", "t").append(spark.range(3))
+    assert "INSERT INTO t" not in database.log and "DROP TABLE IF" in database.log
+
+
+def test_a_database_url_is_a_source_of_any_job(spark, monkeypatch):
+    from salesmart.plans import jobs
+    from salesmart.sources.settings import source_tables
+
+    # Made-up settings; reads are answered from Parquet files instead of a database.
+    local, asked = read_tables(spark, data_dir("odd")), {}
+    stored = {"orders": "order_headers", "sales.lines": "order_details"}
+
+    def read(self, spark, schema=None):
+        asked[self.table] = self
+        return getattr(local, stored.get(self.table, self.table))
+
+    monkeypatch.setattr(JdbcTable, "read", read)
+    settings = {"option.user": "reader", "table.order_headers": "orders", "table.order_details": "sales.lines", "partition_column.order_details": "order_id", "partitions": "8"}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.salesmart.jdbc.{name}", value)
+    try:
+        url = "jdbc:postgresql://db.example/sales"
+        assert bag(jobs.customer_order_total_report(spark, url)) == bag(jobs.customer_order_total_report(spark, data_dir("odd")))
+        source_tables(spark, url).order_details
+        assert {"orders", "sales.lines", "customers"} <= set(asked)
+        lines, orders = asked["sales.lines"], asked["orders"]
+        assert (lines.url, lines.properties, lines.partition_column, lines.num_partitions) == (url, {"user": "reader"}, "order_id", 8)
+        assert (orders.partition_column, orders.num_partitions) == (None, 1)
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.salesmart.jdbc.{name}")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import stored, words
 
 SHINGLE = 5
-BLOCK_WIDTHS = (16, 16, 16, 16)
+BLOCK_WIDTHS = (13, 13, 13, 13, 12)
 
 
 def shingles(text: Column) -> Column:
@@ -102,7 +102,7 @@ def find_leaks(
     item: str = "item_id",
     item_text: str = "text",
     similarity: float = 0.8,
-    radius: int = 15,
+    radius: int = 19,
     broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """One row per document and leaked item: ``key``, ``item``, the window's first word, its length and similarity.
@@ -114,8 +114,8 @@ def find_leaks(
     ``broadcast_bytes``, and joined by shuffling beyond.
 
     Two shingle sets with a similarity of 0.8 have fingerprints about 10 bits
-    apart; 98 in 100 such pairs lie within ``radius``, and nearly all that are
-    more alike.
+    apart, and more than 99 in 100 such pairs lie within ``radius``.  A smaller
+    radius meets fewer candidates and misses more of the pairs near 0.8.
     """
     def sent(df: DataFrame, row_bytes: int) -> DataFrame:
         return F.broadcast(df) if df.count() * row_bytes <= broadcast_bytes else df

@@ -136,8 +136,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     counts = _collapsed(docs).mapInArrow(_term_counts, "lang string, source string, term binary, docs long, uses long")
     terms = stored(
         counts.withColumn("term", F.col("term").cast("string"))
-        .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
-        .repartition("lang", "term")  # few rows of a term meet before this shuffle, and lists of them are larger than rows
+        # Each task counted its texts already; both aggregations work on this one shuffle.
+        .repartition("lang", "term")
+        .groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
         .groupBy("lang", "term")
         .agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"), F.array_sort(F.collect_list(F.struct("source", "uses"))).alias("sources"))
         .where(F.col("docs") >= min_docs)

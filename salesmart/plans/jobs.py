@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from salesmart import settings
 from salesmart.functions.dates import utc_instant
 from salesmart.operators.marks import high_water_mark
-from salesmart.plans import analytics, baskets, cleaning, forecast, imputation, loads, publishing, quality, reports, segments, upsert
+from salesmart.plans import analytics, baskets, cleaning, forecast, imputation, loads, postal_repair, publishing, quality, reports, segments, statements, upsert
 from salesmart.plans.facts import share_line_aggregates
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import new_work_folder
@@ -260,6 +260,24 @@ def clean_sales_lines_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.clean_sales_lines(tables, database("clean_sales_lines"), ParquetFolder(f"{folder}/rejected_sales_lines")).valid
 
 
+def postal_code_repair_job(spark: SparkSession, source: str) -> DataFrame:
+    """Store all addresses with corrected postal codes; each wrong code with its correction, or none where to ask the customer."""
+    ship_to = source_tables(spark, source).ship_to
+    quality.require_columns({"ship_to": ship_to})
+    _, database = _work(spark, "postal-codes")
+    return postal_repair.repair_postal_codes(ship_to, database("ship_to_repaired")).repairs
+
+
+def commission_statements_job(spark: SparkSession, source: str) -> DataFrame:
+    """Issue the monthly commission statements that are still due; all statements issued so far."""
+    tables = source_tables(spark, source)
+    quality.require_columns(tables)
+    folder, _ = _work(spark, "statements")
+    store = ParquetFolder(f"{folder}/commission_statements", partition_by="month")
+    statements.issue_statements(tables, store)
+    return store.read(spark, statements.STATEMENT).select("salesman_id", "month", "current_amount", "other_amount", "commission")
+
+
 def category_imputation_accuracy_job(spark: SparkSession, source: str) -> DataFrame:
     """Every labelled item with the category predicted from the other folds; logs the share of correct ones."""
     scored = fix(imputation.cross_validated(source_tables(spark, source).catalog_items))

@@ -80,4 +80,5 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     sizes = rows.groupBy("shard", "_bucket").count()
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    return rows.join(starts, ["shard", "_bucket"]).withColumn("slot", F.col("_start") + F.col("_place")).drop("_start", "_bucket", "_place")
+    # A bucket holds about 32 MB, so there are few of them beside the rows.
+    return rows.join(F.broadcast(starts), ["shard", "_bucket"]).withColumn("slot", F.col("_start") + F.col("_place")).drop("_start", "_bucket", "_place")

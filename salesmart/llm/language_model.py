@@ -13,15 +13,14 @@ Neither the trie nor the vocabulary has to fit anywhere.  Each task cuts its
 documents into blocks of a bounded size and stores them compressed, beside a
 list of the distinct strings and words of each block.  The lists are counted
 over the whole corpus by ordinary aggregation, and each block gets back the
-values for what it holds.  Strings are parted by three bytes of context; what
-shorter contexts hold is a table of at most 2^24 strings, which all tasks share.
+values for what it holds.  Strings are parted by two bytes of context; the
+largest part has about 2% of all distinct strings.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -49,56 +48,26 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, np.bincount(place, counts, len(found)).astype(np.int64)
 
 
-@dataclass(frozen=True)
-class ShortContexts:
-    """What contexts of up to two bytes hold: ``strings`` of three bytes, sorted, with their ``counts``."""
-
-    strings: np.ndarray
-    counts: np.ndarray
-
-    def seen(self, strings: np.ndarray) -> np.ndarray:
-        """How often the last three bytes of each string occur."""
-        last = (strings & np.uint64(0xFFFFFF)).astype(np.int64)
-        if not len(self.strings):
-            return np.zeros(len(last), np.int64)
-        place = np.minimum(np.searchsorted(self.strings, last), len(self.strings) - 1)
-        return np.where(self.strings[place] == last, self.counts[place], 0)
-
-    def pairs(self) -> np.ndarray:
-        return np.bincount(self.strings & 0xFFFF, self.counts, 1 << 16).reshape(256, 256)
-
-    def of_two(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each context of two bytes: its count, its distinct symbols, and what those count for after one byte."""
-        context = self.strings >> 8
-        covered = np.where(self.counts > 0, pairs.ravel()[self.strings & 0xFFFF], 0)
-        return tuple(np.bincount(context, w, 1 << 16) for w in (self.counts, self.counts > 0, covered))
-
-
-def code_lengths(strings: np.ndarray, counts: np.ndarray, short: ShortContexts, order: int) -> np.ndarray:
+def code_lengths(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int) -> np.ndarray:
     """The log10 probability of the last byte of each string after the others.
 
-    ``strings`` are distinct and complete for every context of three bytes
-    that they contain; a count of 0 marks a string to be scored that was not
-    seen.
+    ``strings`` are distinct and complete for every context of two bytes that
+    they contain; a count of 0 marks a string to be scored that was not seen.
+    ``pairs[a, b]`` counts all pairs of successive bytes.
     """
     n = len(strings)
     log_p, done = np.zeros(n), np.zeros(n, bool)
     ruled_out, n_ruled_out = np.zeros(n), np.zeros(n)  # at this level: counts and number of symbols seen in the longer context
-    pairs = short.pairs()
-    total_of_two, kinds_of_two, covered_of_two = short.of_two(pairs)
     pair = (strings & np.uint64(0xFFFF)).astype(np.int64)
-    two = (strings >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64)
     singles = pairs.sum(axis=0)
     keys, seen = strings, counts
     for level in range(order, -1, -1):
         # Counts of the symbol, of its context and of the context's distinct symbols.
-        if level >= 3:
+        if level >= 2:
             row = np.searchsorted(keys, strings & np.uint64((1 << 8 * (level + 1)) - 1))
             contexts, context = np.unique(keys >> np.uint64(8), return_inverse=True)
             total, kinds = np.bincount(context, seen), np.bincount(context, seen > 0)
             count, total, kinds = seen[row], total[context][row], kinds[context][row]
-        elif level == 2:
-            count, total, kinds = short.seen(strings), total_of_two[two], kinds_of_two[two]
         elif level == 1:
             count, total, kinds = pairs.ravel()[pair], pairs.sum(axis=1)[pair >> 8], (pairs > 0).sum(axis=1)[pair >> 8]
         else:
@@ -111,15 +80,14 @@ def code_lengths(strings: np.ndarray, counts: np.ndarray, short: ShortContexts,
         done |= hit
         # What the symbols seen in this context count for in the next shorter one.
         n_ruled_out = kinds
-        if level > 3:
+        if level > 2:
             shorter, shorter_seen = _summed(keys & np.uint64((1 << 8 * level) - 1), seen)
             there = shorter_seen[np.searchsorted(shorter, keys & np.uint64((1 << 8 * level) - 1))]
             ruled_out = np.bincount(context, there * (seen > 0))[context][row]
             keys, seen = shorter, shorter_seen
-        elif level == 3:
-            ruled_out = np.bincount(context, short.seen(keys) * (seen > 0))[context][row]
         elif level == 2:
-            ruled_out = covered_of_two[two]
+            there = pairs.ravel()[(keys & np.uint64(0xFFFF)).astype(np.int64)]
+            ruled_out = np.bincount(context, there * (seen > 0))[context][row]
         elif level == 1:
             ruled_out = ((pairs > 0) @ singles)[pair >> 8]
     log_p[~done] -= np.log10(np.maximum(256 - n_ruled_out[~done], 1))
@@ -243,7 +211,7 @@ def _scored(order: int, train_tokens: int, vocabulary: int):
     return scored
 
 
-def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", order: int = 5, block_bytes: int = 16 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", order: int = 5, block_bytes: int = 32 << 20) -> DataFrame:
     """Score every whole text by a model of the texts that are not ``held_out``.
 
     ``score`` is the log10 probability of the text, with ASCII letters
@@ -262,17 +230,17 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
 
     words = stored(of_words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
-    last_three = F.col("string").bitwiseAND(F.lit(0xFFFFFF).cast("long"))
-    table = of_strings.groupBy(last_three.alias("string")).agg(F.sum("n").alias("n")).orderBy("string").toArrow()  # 2^24 rows at most
-    short = ShortContexts(table["string"].to_numpy(), table["n"].to_numpy())
+    pairs = np.zeros((256, 256))
+    for r in of_strings.groupBy(F.col("string").bitwiseAND(F.lit(0xFFFF).cast("long")).alias("pair")).agg(F.sum("n").alias("n")).collect():  # 65,536 rows at most
+        pairs[r["pair"] >> 8, r["pair"] & 0xFF] = r["n"]
 
     def predicted(group: pa.Table) -> pa.Table:
         group = group.sort_by("string")
-        values = code_lengths(group["string"].to_numpy().astype(np.uint64), group["n"].to_numpy(), short, order)
+        values = code_lengths(group["string"].to_numpy().astype(np.uint64), group["n"].to_numpy(), pairs, order)
         return pa.table({"string": group["string"], "value": pa.array(values)})
 
-    # All strings with the same three bytes before the last meet in one part.
-    part = F.pmod(F.xxhash64(F.shiftright("string", 8).bitwiseAND(F.lit(0xFFFFFF).cast("long"))), F.lit(max(8, 4 * blocks)))
+    # All strings with the same two bytes before the last meet in one part.
+    part = F.pmod(F.xxhash64(F.shiftright("string", 8).bitwiseAND(F.lit(0xFFFF).cast("long"))), F.lit(max(8, 4 * blocks)))
     strings = of_strings.groupBy("string").agg(F.sum("n").alias("n"))
     lengths = strings.groupBy(part.alias("part")).applyInArrow(predicted, "string long, value double")
     values = of_words.select("block", "place", "word").join(words, "word").select("block", "place", F.col("n").cast("double").alias("value")).unionByName(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from salesmart import settings
 from salesmart.functions.dates import utc_instant
 from salesmart.operators.marks import high_water_mark
-from salesmart.plans import analytics, baskets, cleaning, forecast, imputation, loads, postal_repair, publishing, quality, reports, segments, statements, upsert
+from salesmart.plans import analytics, baskets, cleaning, forecast, imputation, loads, postal_repair, propensity, publishing, quality, reports, segments, statements, upsert
 from salesmart.plans.facts import share_line_aggregates
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import new_work_folder
@@ -117,6 +117,7 @@ customer_shipments_previous_month_report = _over_tables(analytics.customer_shipm
 unshipped_orders_report = _over_tables(analytics.unshipped_orders, settings.run_date)
 items_bought_together_report = _over_tables(baskets.items_bought_together)
 customer_segments_report = _over_tables(segments.customer_segments, settings.run_date)
+customers_likely_to_order_report = _over_tables(propensity.customers_likely_to_order, settings.predict_from)
 price_override_summary_report = _over_tables(analytics.price_override_summary)
 top_items_by_quantity_report = _over_tables(analytics.top_items_by_quantity)
 top_customers_by_revenue_report = _over_tables(analytics.top_customers_by_revenue)

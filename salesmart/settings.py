@@ -19,6 +19,9 @@ DEFAULT_RUN_DATE = date(2025, 1, 15)
 # Order-date cut-off of the as-of commission example: the close of 2023.
 DEFAULT_AS_OF = date(2023, 12, 31)
 
+# First day of the 90 days that the example predicts orders for.
+DEFAULT_PREDICT_FROM = date(2024, 10, 1)
+
 
 def _setting(spark: SparkSession, key: str, default: date) -> date:
     value = spark.conf.get(key, None)
@@ -33,6 +36,10 @@ def as_of_date(spark: SparkSession) -> date:
     return _setting(spark, "salesmart.as_of", DEFAULT_AS_OF)
 
 
+def predict_from(spark: SparkSession) -> date:
+    return _setting(spark, "salesmart.predict_from", DEFAULT_PREDICT_FROM)
+
+
 # Insert time at which the example snapshot was taken: rows inserted before
 # it are in the snapshot, later rows arrive through incremental loads.
 DEFAULT_SNAPSHOT_TIME = datetime(2024, 7, 1, tzinfo=timezone.utc)

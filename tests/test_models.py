@@ -4,21 +4,43 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import forecast, imputation
+from salesmart.plans import forecast, imputation, propensity
 from salesmart.tables import read_tables
 from tests.conftest import data_dir
 from tests.oracle import duck
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_imputation_beats_majority_on_held_out_items(spark, scale):
+@pytest.mark.parametrize("scale, as_of", [("sf0.01", date(2024, 10, 1)), ("sf0.1", date(2024, 10, 1)), ("sf0.1", date(2024, 4, 1)), ("sf0.1", date(2023, 7, 1))])
+def test_likely_customers_order_more_often(spark, scale, as_of):
+    """Judged by what happened in the 90 days after."""
+    t = read_tables(spark, data_dir(scale))
+    found = {r["cust_id"]: r["probability"] for r in propensity.customers_likely_to_order(t, as_of).collect()}
+    after = t.order_headers.where(F.col("created_date").between(F.lit(as_of), F.date_add(F.lit(as_of), 89)))
+    came = {r[0] for r in after.select("cust_id").distinct().collect()}
+    best = sorted(found, key=lambda c: (-found[c], c))
+    share = len(came & set(best)) / len(best)
+    assert len(best) > 1000 and all(0 <= p <= 1 for p in found.values())
+    assert sum(c in came for c in best[: len(best) // 10]) / (len(best) // 10) >= 1.8 * share
+    assert np.mean([(found[c] - (c in came)) ** 2 for c in best]) < share * (1 - share)
+
+
+def test_predictions_do_not_look_ahead(spark):
+    t = read_tables(spark, data_dir("odd"))
+    as_of = date(2023, 10, 1)
+    past = t.replace(order_headers=t.order_headers.where(F.col("created_date") < F.lit(as_of)))
+    assert sorted(propensity.customers_likely_to_order(t, as_of).collect()) == sorted(propensity.customers_likely_to_order(past, as_of).collect())
+    assert propensity.customers_likely_to_order(t, date(2019, 1, 1)).count() == 0
+
+
+@pytest.mark.parametrize("scale, bar", [("sf0.01", 0.7), ("odd", 0.7), ("sf0.1", 0.8)])
+def test_imputation_beats_majority_on_held_out_items(spark, scale, bar):
     items = read_tables(spark, data_dir(scale)).catalog_items
     scored = imputation.cross_validated(items)
     n, hits = scored.agg(F.count("*"), F.count_if("correct")).first()
     groups = items.where(F.col("category").isNotNull()).groupBy(imputation.category_group().alias("g")).count()
     majority = groups.agg(F.max("count")).first()[0]
     assert n == items.where(F.col("category").isNotNull()).count()
-    assert hits / n >= 0.7 and hits > majority
+    assert hits / n >= bar and hits > majority
 
 
 def test_imputation_fills_only_missing_categories(spark):

@@ -156,22 +156,27 @@ def dedup_lines(stream: DataFrame, sink_folder: str, checkpoint: str, available_
 
     Copies share their ``inserted_at``.  The folder is partitioned by its month
     (``inserted_month``), and a micro-batch is compared with the stored months
-    that it touches, so nothing is kept in a state store.  A batch that is run
-    again after a failure finds its own rows stored and adds only what is missing.
+    and insert times that it touches, so nothing is kept in a state store.  A
+    batch that is run again after a failure finds its own rows stored and adds
+    only what is missing.
     """
     columns = stream.columns
     stored_schema = T.StructType([*stream.schema.fields, T.StructField("inserted_month", T.StringType())])
     sink = ParquetFolder(sink_folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        month = F.date_format(utc_day("inserted_at"), "yyyy-MM")
-        rows = batch.distinct().withColumn("inserted_month", F.coalesce(month, F.lit("none")))
-        first, last = rows.agg(F.min("inserted_month"), F.max("inserted_month")).first()
+        month = F.coalesce(F.date_format(utc_day("inserted_at"), "yyyy-MM"), F.lit("none"))
+        rows = batch.distinct().withColumn("inserted_month", month)
+        times = F.unix_micros("inserted_at")
+        first, last, earliest, latest = batch.agg(F.min(month), F.max(month), F.min(times), F.max(times)).first()
         stored = sink.read(batch.sparkSession, stored_schema)
         if stored is not None and first is not None:
-            seen = stored.where(F.col("inserted_month").between(first, last)).select(*[F.col(c).alias(f"seen_{c}") for c in columns])
+            inserted = F.col("inserted_at")
+            same_time = inserted.isNull() if earliest is None else inserted.isNull() | inserted.between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
+            seen = stored.where(F.col("inserted_month").between(first, last) & same_time).select(*[F.col(c).alias(f"seen_{c}") for c in columns])
             rows = rows.join(seen, [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in columns], "left_anti")
-        rows.write.partitionBy("inserted_month").mode("append").parquet(sink_folder)
+        # Each month goes to few tasks, and so to few files.
+        rows.hint("rebalance", "inserted_month").write.partitionBy("inserted_month").mode("append").parquet(sink_folder)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 

@@ -61,7 +61,7 @@ def _snapshot(spark: SparkSession, source: DataFrame, table: str) -> DataFrame:
     return loads.snapshot_of(source, settings.snapshot_time(spark))
 
 
-def _report(name: str) -> Job:
+def report(name: str) -> Job:
     """A job that computes a report, replaces its table and folder, and returns the published rows."""
     spec = reports.REPORTS_BY_NAME[name]
 
@@ -84,16 +84,16 @@ def _over_tables(plan: Callable[..., DataFrame], *parameters: Callable[[SparkSes
     return job
 
 
-customer_order_count_report = _report("customer_order_count")
-customer_order_total_report = _report("customer_order_total")
-item_quantity_report = _report("item_quantity")
-category_quantity_report = _report("category_quantity")
-item_list_amount_report = _report("item_list_amount")
-category_amount_report = _report("category_amount")
-salesperson_commission_report = _report("salesperson_commission")
-unsold_items_report = _report("unsold_items")
-customers_without_ship_to_report = _report("customers_without_ship_to")
-invalid_postal_codes_report = _report("invalid_postal_codes")
+customer_order_count_report = report("customer_order_count")
+customer_order_total_report = report("customer_order_total")
+item_quantity_report = report("item_quantity")
+category_quantity_report = report("category_quantity")
+item_list_amount_report = report("item_list_amount")
+category_amount_report = report("category_amount")
+salesperson_commission_report = report("salesperson_commission")
+unsold_items_report = report("unsold_items")
+customers_without_ship_to_report = report("customers_without_ship_to")
+invalid_postal_codes_report = report("invalid_postal_codes")
 
 # Report variants, analytics and data-quality checks
 

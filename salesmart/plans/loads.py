@@ -365,26 +365,6 @@ WHERE created_date > {_SNAPSHOT_MARK.replace('{table}', 'order_details')}
    OR {_SNAPSHOT_MARK.replace('{table}', 'order_details')} IS NULL
 """
 
-
-def _current_view_sql(t: str) -> str:
-    mark = _SNAPSHOT_MARK.replace("{table}", t)
-    return (
-        f"SELECT * FROM {t} WHERE inserted_at < TIMESTAMPTZ '{{snapshot_time}}' UNION ALL "
-        f"SELECT * FROM {t} WHERE created_date > {mark} OR {mark} IS NULL"
-    )
-
-
-CUSTOMER_ORDER_TOTAL_CURRENT_SQL = f"""
-WITH cv AS ({_current_view_sql('customers')}),
-     ov AS ({_current_view_sql('order_headers')}),
-     lv AS ({_current_view_sql('order_details')})
-SELECT c.cust_id, c.cust_name,
-       CAST(SUM(l.item_quantity * l.detail_unit_price) AS DECIMAL(18,2)) AS total_order,
-       DATE '{{run_date}}' AS "current_date"
-FROM cv c LEFT JOIN ov o ON o.cust_id = c.cust_id LEFT JOIN lv l ON l.order_id = o.order_id
-GROUP BY c.cust_id, c.cust_name
-"""
-
 LATE_ORDER_LINES_SQL = f"""
 SELECT * FROM order_details
 WHERE inserted_at >= TIMESTAMPTZ '{{snapshot_time}}'

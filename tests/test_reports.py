@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -27,8 +28,6 @@ def test_report_matches_plain_computation(scale, name):
 
 
 def _bag(df):
-    from collections import Counter
-
     return Counter(tuple(r) for r in df.collect())
 
 
@@ -55,9 +54,21 @@ def test_report_job_publishes_to_table_and_folder(spark, name):
 
 def test_all_reports_hold_every_report_row(scale):
     tables, data = scale
-    rows = reports.all_reports(tables, RUN_DATE).groupBy("report").count().collect()
-    expected = {name: sum(report_rows(name, data, RUN_DATE).values()) for name in reports.REPORTS_BY_NAME}
-    assert {r["report"]: r["count"] for r in rows} == {name: n for name, n in expected.items() if n}
+    places = {
+        "customer_order_count": ("id", "name", "quantity"),
+        "customer_order_total": ("id", "name", "amount"),
+        "item_quantity": ("id", "name", "quantity"),
+        "category_quantity": ("name", "quantity"),
+        "item_list_amount": ("id", "name", "amount"),
+        "category_amount": ("name", "amount"),
+        "salesperson_commission": ("id", "amount", "commission"),
+    }
+    expected = Counter()
+    for name in reports.REPORTS_BY_NAME:
+        for row, n in report_rows(name, data, RUN_DATE).items():
+            values = dict(zip((*places.get(name, ("id", "name")), "current_date"), row, strict=True))
+            expected[(name, *(values.get(c) for c in ("id", "name", "quantity", "amount", "commission", "current_date")))] += n
+    assert Counter(tuple(r) for r in reports.all_reports(tables, RUN_DATE).collect()) == expected
 
 
 @pytest.mark.parametrize("name", ["item_quantity", "category_quantity", "item_list_amount", "category_amount"])

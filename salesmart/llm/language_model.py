@@ -110,7 +110,7 @@ def _blocks(order: int, block_bytes: int):
 
         def settled() -> Iterator[pa.RecordBatch]:
             docs = pa.Table.from_batches(pending)
-            first = {"block": pa.array([block], pa.int64()), "docs": pa.array([_packed(docs)], pa.binary()), "place": pa.array([0], pa.int32()), "word": pa.nulls(1, pa.binary()), "string": pa.array([0], pa.int64()), "n": pa.array([0], pa.int64())}
+            first = {"block": pa.array([block], pa.int64()), "docs": pa.array([_packed(docs)], pa.binary()), "word": pa.nulls(1, pa.binary()), "string": pa.array([0], pa.int64()), "n": pa.array([0], pa.int64())}
             yield pa.RecordBatch.from_pydict(first)
             yield from _contents(block, docs, order).to_batches(max_chunksize=1 << 18)
 
@@ -128,7 +128,7 @@ def _blocks(order: int, block_bytes: int):
 
 
 def _contents(block: int, docs: pa.Table, order: int) -> pa.Table:
-    """The distinct words, then the distinct strings of a block, both sorted and with their counts in its training texts."""
+    """The distinct words and strings of a block, with their counts in its training texts."""
     words: Counter[bytes] = Counter()
     others: set[bytes] = set()
     strings, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -148,19 +148,18 @@ def _contents(block: int, docs: pa.Table, order: int) -> pa.Table:
         (others if held_out else words).update(tokens)
         pending.append(strings_of(raw, order) | np.uint64(0 if held_out else 1 << 63))
         size += len(pending[-1])
-        if size > 2 << 20:
+        if size > 4 << 20:
             settle()
     settle()
-    vocabulary = sorted(others | words.keys())
-    n = len(vocabulary) + len(strings)
+    unseen = others - words.keys()
+    n_words = len(words) + len(unseen)
     return pa.table(
         {
-            "block": pa.array(np.full(n, block), pa.int64()),
-            "docs": pa.nulls(n, pa.binary()),
-            "place": pa.array(np.arange(n), pa.int32()),
-            "word": pa.concat_arrays([pa.array(vocabulary, pa.binary()), pa.nulls(len(strings), pa.binary())]),
-            "string": pa.array(np.concatenate([np.zeros(len(vocabulary), np.int64), strings.astype(np.int64)])),
-            "n": pa.array(np.concatenate([np.array([words[w] for w in vocabulary], np.int64), counts])),
+            "block": pa.array(np.full(n_words + len(strings), block), pa.int64()),
+            "docs": pa.nulls(n_words + len(strings), pa.binary()),
+            "word": pa.concat_arrays([pa.array([*words, *unseen], pa.binary()), pa.nulls(len(strings), pa.binary())]),
+            "string": pa.array(np.concatenate([np.zeros(n_words, np.int64), strings.astype(np.int64)])),
+            "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(unseen), np.int64), counts])),
         }
     )
 
@@ -175,26 +174,19 @@ def _counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _scored(order: int, train_tokens: int, vocabulary: int):
     def scored(packed: pa.Table, values: pa.Table) -> pa.Table:
         docs = pa.ipc.open_stream(packed["docs"][0].as_buffer()).read_all()
-        value = np.empty(len(values))
-        value[values["place"].to_numpy()] = values["value"].to_numpy()
-        # The values come in the order of the block's sorted words and strings, which the texts still tell.
-        words, strings, found = set(), np.zeros(0, np.uint64), []
-        for text in docs["text"]:
-            raw = (text.as_py() or "").encode().lower()
-            words.update(raw.split(), [b""])
-            found.append(strings_of(raw, order))
-            if sum(map(len, found)) > 2 << 20:
-                strings, found = np.unique(np.concatenate([strings, *found])), []
-        strings = np.unique(np.concatenate([strings, *found]))
-        counts = dict(zip(sorted(words), value.tolist(), strict=False))
-        log_p = value[len(words) :]
+        is_word = values["word"].is_valid().to_numpy()
+        value = values["value"].to_numpy()
+        counts = dict(zip(values["word"].drop_null().to_pylist(), value[is_word].tolist(), strict=True))
+        strings = values["string"].to_numpy()[~is_word].astype(np.uint64)
+        by_string = np.argsort(strings)
+        strings, log_p = strings[by_string], value[~is_word][by_string]
         rows = []
         for text in docs["text"]:
             raw = (text.as_py() or "").encode().lower()
             seen = np.array([counts[t] for t in raw.split()] + [counts[b""]])
+            own, times = np.unique(strings_of(raw, order), return_counts=True)
             base = np.log10(seen + 1).sum() - len(seen) * np.log10(train_tokens + vocabulary + 1)
-            score = log_p[np.searchsorted(strings, strings_of(raw, order))].sum()
-            rows.append((len(seen), int((seen > 0).sum()), float(base), float(score)))
+            rows.append((len(seen), int((seen > 0).sum()), float(base), float(times @ log_p[np.searchsorted(strings, own)])))
         n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ((),) * 4
         return pa.table(
             {
@@ -223,15 +215,15 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     if not 3 <= order <= 6:
         raise ValueError("order must be from 3 to 6")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    listed = stored(rows.mapInArrow(_blocks(order, block_bytes), "block long, docs binary, place int, word binary, string long, n long"), "block-contents", "zstd")
+    listed = stored(rows.mapInArrow(_blocks(order, block_bytes), "block long, docs binary, word binary, string long, n long"), "block-contents", "zstd")
     texts, listed = listed.where("docs is not null").select(F.col("block").alias("text_block"), "docs"), listed.where("docs is null").drop("docs")
     blocks = texts.select("text_block").count()
-    of_words, of_strings = listed.where("word is not null"), listed.where("word is null")
 
-    words = stored(of_words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = stored(listed.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
+    strings = stored(listed.where("word is null").groupBy("string").agg(F.sum("n").alias("n")), "string-counts", "zstd")
     pairs = np.zeros((256, 256))
-    for r in of_strings.groupBy(F.col("string").bitwiseAND(F.lit(0xFFFF).cast("long")).alias("pair")).agg(F.sum("n").alias("n")).collect():  # 65,536 rows at most
+    for r in strings.groupBy(F.col("string").bitwiseAND(F.lit(0xFFFF).cast("long")).alias("pair")).agg(F.sum("n").alias("n")).collect():  # 65,536 rows at most
         pairs[r["pair"] >> 8, r["pair"] & 0xFF] = r["n"]
 
     def predicted(group: pa.Table) -> pa.Table:
@@ -241,11 +233,10 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
 
     # All strings with the same two bytes before the last meet in one part.
     part = F.pmod(F.xxhash64(F.shiftright("string", 8).bitwiseAND(F.lit(0xFFFF).cast("long"))), F.lit(max(8, 4 * blocks)))
-    strings = of_strings.groupBy("string").agg(F.sum("n").alias("n"))
     lengths = strings.groupBy(part.alias("part")).applyInArrow(predicted, "string long, value double")
-    values = of_words.select("block", "place", "word").join(words, "word").select("block", "place", F.col("n").cast("double").alias("value")).unionByName(
-        of_strings.select("block", "place", "string").join(lengths, "string").select("block", "place", "value")
-    )
+    values = (
+        listed.where("word is not null").select("block", "word").join(words, "word").select("block", "word", F.lit(0).cast("long").alias("string"), F.col("n").cast("double").alias("value"))
+    ).unionByName(listed.where("word is null").select("block", "word", "string").join(lengths, "string").select("block", "word", "string", "value"))
     schema = "key long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = texts.groupBy("text_block").cogroup(values.groupBy("block")).applyInArrow(_scored(order, size["tokens"] or 0, size["kinds"] or 0), schema)
     return scored.withColumnRenamed("key", key)

@@ -97,7 +97,7 @@ def code_lengths(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, ord
 def _packed(docs: pa.Table) -> bytes:
     """A table as a compressed Arrow stream."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as stream:
         stream.write_table(docs)
     return sink.getvalue().to_pybytes()
 

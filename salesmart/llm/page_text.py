@@ -20,12 +20,15 @@ not depend on which pages share its task, and no host has to fit into one.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import html
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +56,6 @@ ASIDE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice notices popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 TEMPLATES = 4  # for each host; a tree that resembles none of them is a template of its own
-DEPTH = 12  # containers further down belong to the slot above them
 
 CONTAINERS = "array<struct<parent: int, tag: string, name: string, aside: boolean>>"
 BLOCKS = "array<struct<container: int, heading: boolean, text: string, links: int, aside: boolean>>"
@@ -151,61 +153,115 @@ def side_matter(containers: list[dict], size: list[int]) -> list[bool]:
     return out
 
 
+def next_row(above: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The next row of the table of best totals, when one more sibling may pair up for ``gains``."""
+    row = above.copy()
+    np.maximum(above[1:], above[:-1] + gains, out=row[1:])
+    return np.maximum.accumulate(row)
+
+
+def match_siblings(gains: Callable[[int], np.ndarray], n: int, m: int) -> Iterator[tuple[int, int]]:
+    """The pairs of the best match in order between two runs of ``n`` and ``m`` siblings, last pair first.
+
+    ``gains(i)`` tells what sibling ``i`` of the first run is worth with each
+    of the second.  Only some rows of the table are kept and the others
+    computed again, so memory grows with ``m`` times the root of ``n``.
+    """
+    step = math.isqrt(n) + 1
+    row = np.zeros(m + 1, np.int64)
+    kept = [row]
+    for i in range(n):
+        row = next_row(row, gains(i))
+        if (i + 1) % step == 0:
+            kept.append(row)
+    i, j = n, m
+    while i and j:
+        first = (i - 1) // step * step
+        rows = [kept[first // step]]
+        for k in range(first, i):
+            rows.append(next_row(rows[-1], gains(k)))
+        while i > first and j:
+            best = rows[i - first][j]
+            i -= 1
+            if best > rows[i - first][j]:
+                j = int(np.searchsorted(rows[i + 1 - first], best)) - 1
+                yield i, j
+
+
 def align(page: list[dict], template: list[dict]) -> tuple[int, list[int]]:
     """Simple tree matching of two trees of containers: the number of pairs, and for each of the page's its partner or -1.
 
     Only containers with equal tags pair up, and order is kept; of equally
-    many pairs those with equal class names are preferred.
+    many pairs those with equal class names are preferred.  Equal subtrees
+    share a number and are compared once, and siblings that are equal from the
+    start pair up at once, which no other match betters.
     """
-    def children(tree: list[dict]) -> list[list[int]]:
-        depth, out = [0] * len(tree), [[] for _ in tree]
-        for i, c in enumerate(tree[1:], 1):
-            depth[i] = depth[c["parent"]] + 1
-            if depth[i] <= DEPTH:
-                out[c["parent"]].append(i)
-        return out
-
-    below_page, below_template = children(page), children(template)
-    tables: dict[tuple[int, int], list[list[int]]] = {}
+    numbers: dict[tuple, int] = {}
+    kinds: list[tuple[str, str, tuple[int, ...], int]] = []  # tag, class names, kinds of the children, size
 
-    def score(x: int, y: int) -> int:
-        if page[x]["tag"] != template[y]["tag"]:
+    def read(tree: list[dict]) -> tuple[list[list[int]], list[int]]:
+        below: list[list[int]] = [[] for _ in tree]
+        for i, c in enumerate(tree[1:], 1):
+            below[c["parent"]].append(i)
+        kind = [0] * len(tree)
+        for i in range(len(tree) - 1, -1, -1):
+            inner = tuple(kind[k] for k in below[i])
+            shape = (tree[i]["tag"], tree[i]["name"], inner)
+            kind[i] = numbers.setdefault(shape, len(kinds))
+            if kind[i] == len(kinds):
+                kinds.append((*shape, 1 + sum(kinds[k][3] for k in inner)))
+        return below, kind
+
+    def differ_from(xs: Sequence[int], ys: Sequence[int]) -> int:
+        return next((i for i, (x, y) in enumerate(zip(xs, ys, strict=False)) if x != y), min(len(xs), len(ys)))
+
+    worth: dict[tuple[int, int], int] = {}
+
+    def known(a: int, b: int) -> int | None:
+        """What two kinds of subtrees are worth together, or None if that takes a table not yet made."""
+        (tag, name, xs, size), (other_tag, other_name, ys, _) = kinds[a], kinds[b]
+        if tag != other_tag:
             return 0
-        xs, ys = below_page[x], below_template[y]
-        own = 1000 + (page[x]["name"] == template[y]["name"])
-        if not xs or not ys:
-            return own
-        if len(xs) * len(ys) > 10_000:  # long runs of siblings, such as table rows, are matched one by one
-            return own + sum(score(i, j) for i, j in zip(xs, ys, strict=False))
-        table = [[0] * (len(ys) + 1)]
-        for i in xs:
-            above, row = table[-1], [0]
-            for k, j in enumerate(ys):
-                row.append(max(row[k], above[k + 1], above[k] + score(i, j)))
-            table.append(row)
-        tables[x, y] = table
-        return table[-1][-1] + own
+        if a == b:
+            return 1001 * size
+        return worth.get((a, b)) if xs and ys else 1000 + (name == other_name)
+
+    def gains(xs: Sequence[int], ys: Sequence[int]) -> Callable[[int], np.ndarray]:
+        distinct, place = np.unique(np.array(ys, np.int64), return_inverse=True)
+        of_kind = functools.lru_cache(64)(lambda x: np.array([known(x, y) for y in distinct.tolist()], np.int64)[place])
+        return lambda i: of_kind(xs[i])
+
+    below_page, page_kinds = read(page)
+    below_template, template_kinds = read(template)
+    waiting = [(page_kinds[0], template_kinds[0])]
+    while waiting:
+        a, b = waiting[-1]
+        if known(a, b) is None:
+            same = differ_from(kinds[a][2], kinds[b][2])
+            xs, ys = kinds[a][2][same:], kinds[b][2][same:]
+            others = set(ys)
+            if inner := [(x, y) for x in set(xs) for y in others if known(x, y) is None]:
+                waiting += inner
+                continue
+            row, gain = np.zeros(len(ys) + 1, np.int64), gains(xs, ys)
+            for i in range(len(xs) if ys else 0):
+                row = next_row(row, gain(i))
+            worth[a, b] = 1000 + (kinds[a][1] == kinds[b][1]) + sum(1001 * kinds[k][3] for k in kinds[a][2][:same]) + int(row[-1])
+        waiting.pop()
 
     partner = [-1] * len(page)
     pairs, rest = 0, [(0, 0)]
-    score(0, 0)
     while rest:
         x, y = rest.pop()
         partner[x] = y
         pairs += 1
-        xs, ys, table = below_page[x], below_template[y], tables.get((x, y))
-        if table is None:
-            rest += [(i, j) for i, j in zip(xs, ys, strict=False) if page[i]["tag"] == template[j]["tag"]]
-            continue
-        i, j = len(xs), len(ys)
-        while i and j:
-            if table[i][j] == table[i - 1][j]:
-                i -= 1
-            elif table[i][j] == table[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                rest.append((xs[i], ys[j]))
+        xs, ys = below_page[x], below_template[y]
+        inner, others = [page_kinds[i] for i in xs], [template_kinds[j] for j in ys]
+        same = differ_from(inner, others)
+        rest += zip(xs[:same], ys[:same], strict=True)
+        if same < min(len(xs), len(ys)):
+            found = match_siblings(gains(inner[same:], others[same:]), len(xs) - same, len(ys) - same)
+            rest += [(xs[same + i], ys[same + j]) for i, j in found]
     return pairs, partner
 
 

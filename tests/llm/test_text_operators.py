@@ -249,6 +249,18 @@ def test_constant_blocks_go_whatever_the_ids_and_the_first_layout(spark):
     assert texts_of(spark, flat[:1] * 9) == [f"All rights kept\n\n{prose(0, 30)}"] * 9
 
 
+def test_long_and_deep_trees_are_matched_exactly():
+    def tree(*children):
+        return [{"parent": -1, "tag": "", "name": ""}, *({"parent": p, "tag": t, "name": n} for p, t, n in children)]
+
+    # Sections and rows in turn; the page has one more section in front, which moves all others on by one.
+    rows = [(0, ("section", "div")[i % 2], "abc"[i % 3]) for i in range(400)]
+    pairs, partner = page_text.align(tree((0, "section", "new"), *rows), tree(*rows))
+    assert (pairs, partner) == (401, [0, -1, *range(1, 401)])
+    deep = [(i, "div", "") for i in range(2000)]
+    assert page_text.align(tree(*deep), tree(*deep, (2000, "p", ""))) == (2001, list(range(2001)))
+
+
 def test_templates_tell_side_matter_without_names(spark, monkeypatch):
     from pyspark import cloudpickle
 

@@ -10,6 +10,7 @@ keep every line (quantiles, distinct buyers) split hot keys instead.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from functools import reduce
 
@@ -406,19 +407,21 @@ def report_totals_reconciliation(t: SalesTables, run_date: date) -> DataFrame:
 
 
 def approx_distinct_buyers_per_item(t: SalesTables, relative_sd: float = 0.02) -> DataFrame:
-    """Estimated distinct customers per catalogue item (HyperLogLog++).
+    """Estimated distinct customers per catalogue item (HyperLogLog).
 
     Repeated lines change no sketch, so they need no collapsing first.  An
-    order with a huge number of lines joins through the hot-key split; each
-    task then keeps one small sketch per item, so an item on every receipt
-    costs the same as any other.
+    order with a huge number of lines joins through the hot-key split, and an
+    item on every receipt is one sketch for each task.  Sketches grow with
+    their buyers, so the many items with few buyers stay small, and a task
+    with many items sorts its rows and holds one sketch at a time.
     """
     lines = t.order_details.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "item_id")
     buyers = t.order_headers.where(F.col("cust_id").isNotNull()).select("order_id", "cust_id")
+    registers = min(max(math.ceil(2 * math.log2(1.04 / relative_sd)), 4), 21)  # as a power of two; the error is 1.04 / sqrt(registers)
     return (
         split_hot_key_join(lines, buyers, "order_id", "inner")
         .groupBy("item_id")
-        .agg(F.approx_count_distinct("cust_id", relative_sd).cast("double").alias("approx_buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("cust_id").cast("long"), registers)).cast("double").alias("approx_buyers"))
         .join(t.catalog_items.select("item_id"), "item_id", "left_semi")
     )
 

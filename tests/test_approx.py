@@ -69,3 +69,12 @@ def test_line_revenue_quantiles_rank_error(spark, scale):
             positions = [i + 1 for i, v in enumerate(vs) if abs(v - got[cat][col]) < 1e-9]
             assert positions, (cat, col)
             assert min(abs(r - q * n) for r in positions) <= 0.01 * n + 1
+
+
+def test_distinct_buyers_hold_one_sketch_at_a_time(spark):
+    # Sketches of a fixed size would be kept for all items of a task at once; these fall back to sorted rows.
+    from tests.test_plans import plan
+
+    steps = plan(analytics.approx_distinct_buyers_per_item(read_tables(spark, data_dir("sf0.01"))))
+    sketches = [step for step in steps.split("\n\n") if "(cust_id" in step and "Functions" in step]
+    assert len(sketches) == 2 and all(") ObjectHashAggregate" in step for step in sketches)

@@ -114,6 +114,27 @@ def test_pairs_of_a_large_order_are_counted_in_blocks(spark):
     assert found == {(a, b): 1 + ((a, b) == (3, 59)) for a in range(60) for b in range(a + 1, 60)}
 
 
+def test_partner_counts_are_whole_however_they_are_spread(spark):
+    rows = [(o, i) for o in range(60) for i in range(30) if i == 0 or (o * 7 + i * i) % 5 == 0]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # many small chunks
+    try:
+        held = order_lines(spark, rows).repartition(3)
+        found = baskets.partner_counts(held, block_items=4, share_orders=20, chunk_partners=40).collect()
+        near = baskets.partner_counts(held, best=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    on = {i: {o for o, j in rows if j == i} for i in range(30)}
+    exact = {(a, b, len(on[a]), len(on[b]), len(on[a] & on[b])) for a in on for b in on if a != b and on[a] & on[b]}
+    got = [(r["item_id"], r["partner_id"], r["orders"], r["partner_orders"], r["together"]) for r in found]
+    assert len(got) == len(exact) and set(got) == exact
+    # Only partners that cannot be among the two most alike are left out.
+    kept = {(r["item_id"], r["partner_id"]) for r in near}
+    for a in on:
+        alike = sorted((-t / (n + m - t), b) for i, b, n, m, t in exact if i == a)
+        assert {(a, b) for like, b in alike if like <= alike[min(1, len(alike) - 1)][0]} <= kept
+    assert len(kept) < len(exact)
+
+
 def test_partners_rank_by_exact_fraction_then_orders_then_id(spark):
     # Items 2 and 3 share half of their orders with item 1 (1 of 2 and 2 of 4); item 4 shares as much as item 2.
     rows = [(1, 1), (1, 2), (1, 4), (2, 1), (2, 3), (3, 1), (3, 3), (4, 3)] + [(1, 2), (None, 5), (4, None)]

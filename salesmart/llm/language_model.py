@@ -11,7 +11,9 @@ remaining bytes are equally likely.
 
 Neither the trie nor the vocabulary has to fit anywhere.  Each task cuts its
 documents into blocks of a bounded size and stores them compressed, beside a
-list of the distinct strings and words of each block.  The lists are counted
+list of the distinct strings and words of each block.  A task holds the
+compressed texts and the list of one block, and a few megabytes of plain text
+at a time.  The lists are counted
 over the whole corpus by ordinary aggregation, and each block gets back the
 values for what it holds.  Strings are parted by two bytes of context; the
 largest part has about 2% of all distinct strings.
@@ -19,11 +21,11 @@ largest part has about 2% of all distinct strings.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,29 +33,43 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import small_batches, stored
 
 EDGE = 0xFF  # never a byte of UTF-8: stands before and after each text
+PIECE = 1 << 20  # bytes of text that are split into words and strings at a time
 
 
-def strings_of(text: bytes, order: int) -> np.ndarray:
-    """For each byte of the text and its end mark the string of its context and itself, as one number."""
-    data = np.frombuffer(bytes([EDGE]) * order + text + bytes([EDGE]), np.uint8).astype(np.uint64)
-    n = len(text) + 1
-    out = np.zeros(n, np.uint64)
-    for i in range(order + 1):
-        out = (out << np.uint64(8)) | data[i : i + n]
-    return out
+def strings_of(text: bytes, order: int, most: int = PIECE) -> Iterator[np.ndarray]:
+    """For each byte of the text and its end mark the string of its context and itself, as one number.
+
+    Long texts give several arrays of up to ``most`` strings.
+    """
+    data = np.frombuffer(bytes([EDGE]) * order + text + bytes([EDGE]), np.uint8)
+    for start in range(0, len(text) + 1, most):
+        piece = data[start : start + most + order].astype(np.uint64)
+        n = len(piece) - order
+        out = np.zeros(n, np.uint64)
+        for i in range(order + 1):
+            out <<= np.uint64(8)
+            out |= piece[i : i + n]
+        yield out
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, place = np.unique(keys, return_inverse=True)
-    return found, np.bincount(place, counts, len(found)).astype(np.int64)
+    """The distinct keys in ascending order with the sums of their counts."""
+    if not len(keys):
+        return keys, counts
+    by_key = np.argsort(keys, kind="stable")  # quick on runs that are in order already
+    keys, counts = keys[by_key], counts[by_key]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts, first)
 
 
-def code_lengths(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int) -> np.ndarray:
+def code_lengths(strings: np.ndarray, counts: np.ndarray, triples: tuple[np.ndarray, np.ndarray], pairs: np.ndarray, order: int) -> np.ndarray:
     """The log10 probability of the last byte of each string after the others.
 
-    ``strings`` are distinct and complete for every context of two bytes that
-    they contain; a count of 0 marks a string to be scored that was not seen.
-    ``pairs[a, b]`` counts all pairs of successive bytes.
+    ``strings`` are distinct, in ascending order, and complete for every context
+    of three bytes that they contain; a count of 0 marks a string to be scored
+    that was not seen.  ``triples`` are the distinct strings of three bytes with
+    their counts, complete for every context of two bytes.  ``pairs[a, b]``
+    counts all pairs of successive bytes.
     """
     n = len(strings)
     log_p, done = np.zeros(n), np.zeros(n, bool)
@@ -81,7 +97,7 @@ def code_lengths(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, ord
         # What the symbols seen in this context count for in the next shorter one.
         n_ruled_out = kinds
         if level > 2:
-            shorter, shorter_seen = _summed(keys & np.uint64((1 << 8 * level) - 1), seen)
+            shorter, shorter_seen = triples if level == 3 else _summed(keys & np.uint64((1 << 8 * level) - 1), seen)
             there = shorter_seen[np.searchsorted(shorter, keys & np.uint64((1 << 8 * level) - 1))]
             ruled_out = np.bincount(context, there * (seen > 0))[context][row]
             keys, seen = shorter, shorter_seen
@@ -94,116 +110,149 @@ def code_lengths(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, ord
     return log_p
 
 
-def _packed(docs: pa.Table) -> bytes:
-    """A table as a compressed Arrow stream."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as stream:
-        stream.write_table(docs)
-    return sink.getvalue().to_pybytes()
+def code_lengths_by_context(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int, most: int = 1 << 19) -> np.ndarray:
+    """``code_lengths`` of strings in any order that are complete for every context of two bytes.
+
+    Contexts of three bytes are taken together up to about ``most`` strings, so
+    that the many intermediate arrays stay small.
+    """
+    context = strings >> np.uint64(8) & np.uint64(0xFFFFFF)
+    rows = np.argsort(context)
+    context = context[rows]
+    starts = np.searchsorted(context, np.unique(context[::most]))
+    triples = _summed(strings & np.uint64(0xFFFFFF), counts)
+    out = np.empty(len(strings))
+    for part in np.split(rows, starts[1:]):
+        part = part[np.argsort(strings[part])]
+        out[part] = code_lengths(strings[part], counts[part], triples, pairs, order)
+    return out
 
 
-def _blocks(order: int, block_bytes: int):
+def _lowered(docs: pa.RecordBatch) -> pa.Array:
+    return pc.ascii_lower(pc.fill_null(docs["text"], ""))
+
+
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, then an empty token for the end of each; and the row of each token's text."""
+    split = pc.ascii_split_whitespace(texts)
+    words, rows = pc.list_flatten(split), pc.list_parent_indices(split)
+    filled = pc.not_equal(words, "")
+    tokens = pa.concat_arrays([words.filter(filled).cast(pa.binary()), pa.array([b""] * len(texts), pa.binary())])
+    return tokens, np.concatenate([rows.filter(filled).to_numpy(), np.arange(len(texts))])
+
+
+def _word_counts(words: pa.Table) -> pa.Table:
+    return words.group_by("word", use_threads=False).aggregate([("n", "sum")]).select(["word", "n_sum"]).rename_columns(["word", "n"])
+
+
+class TextBlock:
+    """Documents as a compressed Arrow stream, with their distinct words and strings and the counts of these in training texts."""
+
+    def __init__(self, order: int) -> None:
+        self.order = order
+        self.size = 0
+        self.sink = pa.BufferOutputStream()
+        self.stream = None
+        self.words = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
+        self.strings, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, docs: pa.RecordBatch) -> None:
+        if not self.stream:
+            self.stream = pa.ipc.new_stream(self.sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6)))
+        self.stream.write_batch(docs)
+        self.size += docs.nbytes
+        words, strings, size = [self.words], [], 0
+        for piece in small_batches([docs], size=PIECE):
+            texts, trained = _lowered(piece), pc.invert(piece["held_out"]).cast(pa.int64()).to_numpy()
+            tokens, rows = _tokens(texts)
+            words.append(_word_counts(pa.table({"word": tokens, "n": trained[rows]})))
+            for text, n in zip(texts.cast(pa.binary()), trained.tolist(), strict=True):
+                for own in strings_of(text.as_py(), self.order):
+                    strings.append(own | np.uint64(n << 63))
+                    size += len(own)
+                    if size >= PIECE:
+                        self._add_strings(strings)
+                        size = 0
+        self._add_strings(strings)
+        self.words = _word_counts(pa.concat_tables(words))
+        pa.default_memory_pool().release_unused()  # else a worker keeps it, also for later tasks
+
+    def _add_strings(self, marked: list[np.ndarray]) -> None:
+        """Count strings whose top bit tells that they are from a training text, and empty the list."""
+        if not marked:
+            return
+        found, n = np.unique(np.concatenate(marked), return_counts=True)
+        marked.clear()
+        n[found >> np.uint64(63) == 0] = 0
+        self.strings, self.counts = _summed(np.concatenate([self.strings, found & np.uint64((1 << 63) - 1)]), np.concatenate([self.counts, n]))
+
+    def rows(self, block: int, most: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+        """One row with the packed documents, then the words, then the strings."""
+
+        def batch(n: pa.Array | np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
+            empty = pa.nulls(len(n), pa.binary())
+            return pa.RecordBatch.from_pydict({"block": np.full(len(n), block), "docs": empty, "word": empty, "string": np.zeros(len(n), np.int64), "n": n} | columns)
+
+        self.stream.close()
+        yield batch(np.zeros(1, np.int64), docs=pa.array([self.sink.getvalue().to_pybytes()], pa.binary()))
+        for words in self.words.to_batches(max_chunksize=most):
+            yield batch(words["n"], word=words["word"])
+        for i in range(0, len(self.strings), most):
+            yield batch(self.counts[i : i + most], string=self.strings[i : i + most].view(np.int64))
+
+
+def _blocks(order: int, block_bytes: int, block_items: int):
     """Cut a task's documents into blocks: one row with the packed documents of each, then its contents."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, pending = TaskContext.get().partitionId() << 32, 0, []
-
-        def settled() -> Iterator[pa.RecordBatch]:
-            docs = pa.Table.from_batches(pending)
-            first = {"block": pa.array([block], pa.int64()), "docs": pa.array([_packed(docs)], pa.binary()), "word": pa.nulls(1, pa.binary()), "string": pa.array([0], pa.int64()), "n": pa.array([0], pa.int64())}
-            yield pa.RecordBatch.from_pydict(first)
-            yield from _contents(block, docs, order).to_batches(max_chunksize=1 << 18)
-
-        for batch in batches:
-            for part in small_batches([batch]):
-                pending.append(part)
-                size += part.nbytes
-                if size >= block_bytes:
-                    yield from settled()
-                    block, size, pending = block + 1, 0, []
-        if pending:
-            yield from settled()
+        number, block = TaskContext.get().partitionId() << 32, TextBlock(order)
+        for docs in small_batches(batches):
+            block.add(docs)
+            if block.size >= block_bytes or len(block.words) + len(block.strings) >= block_items:
+                yield from block.rows(number)
+                number, block = number + 1, TextBlock(order)
+        if block.size:
+            yield from block.rows(number)
 
     return cut
 
 
-def _contents(block: int, docs: pa.Table, order: int) -> pa.Table:
-    """The distinct words and strings of a block, with their counts in its training texts."""
-    words: Counter[bytes] = Counter()
-    others: set[bytes] = set()
-    strings, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    pending: list[np.ndarray] = []
-    size = 0
-
-    def settle() -> None:
-        nonlocal strings, counts, pending, size
-        if pending:
-            more, times = _counted(np.concatenate(pending))
-            strings, counts = _summed(np.concatenate([strings, more]), np.concatenate([counts, times]))
-        pending, size = [], 0
-
-    for text, held_out in zip(docs["text"], docs["held_out"].to_pylist(), strict=True):
-        raw = (text.as_py() or "").encode().lower()
-        tokens = [*raw.split(), b""]
-        (others if held_out else words).update(tokens)
-        pending.append(strings_of(raw, order) | np.uint64(0 if held_out else 1 << 63))
-        size += len(pending[-1])
-        if size > 4 << 20:
-            settle()
-    settle()
-    unseen = others - words.keys()
-    n_words = len(words) + len(unseen)
-    return pa.table(
-        {
-            "block": pa.array(np.full(n_words + len(strings), block), pa.int64()),
-            "docs": pa.nulls(n_words + len(strings), pa.binary()),
-            "word": pa.concat_arrays([pa.array([*words, *unseen], pa.binary()), pa.nulls(len(strings), pa.binary())]),
-            "string": pa.array(np.concatenate([np.zeros(n_words, np.int64), strings.astype(np.int64)])),
-            "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(unseen), np.int64), counts])),
-        }
-    )
-
-
-def _counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct strings with their counts in training texts, which the top bit marks."""
-    found, n = np.unique(codes, return_counts=True)
-    trained = found >> np.uint64(63) == 1
-    return found & np.uint64((1 << 63) - 1), np.where(trained, n, 0)
-
-
 def _scored(order: int, train_tokens: int, vocabulary: int):
     def scored(packed: pa.Table, values: pa.Table) -> pa.Table:
-        docs = pa.ipc.open_stream(packed["docs"][0].as_buffer()).read_all()
-        is_word = values["word"].is_valid().to_numpy()
-        value = values["value"].to_numpy()
-        counts = dict(zip(values["word"].drop_null().to_pylist(), value[is_word].tolist(), strict=True))
-        strings = values["string"].to_numpy()[~is_word].astype(np.uint64)
+        is_word, value = values["word"].is_valid().to_numpy(), values["value"].to_numpy()
+        known, counts = values["word"].drop_null().combine_chunks(), value[is_word]
+        strings = values["string"].to_numpy()[~is_word].view(np.uint64)
         by_string = np.argsort(strings)
         strings, log_p = strings[by_string], value[~is_word][by_string]
-        rows = []
-        for text in docs["text"]:
-            raw = (text.as_py() or "").encode().lower()
-            seen = np.array([counts[t] for t in raw.split()] + [counts[b""]])
-            own, times = np.unique(strings_of(raw, order), return_counts=True)
-            base = np.log10(seen + 1).sum() - len(seen) * np.log10(train_tokens + vocabulary + 1)
-            rows.append((len(seen), int((seen > 0).sum()), float(base), float(times @ log_p[np.searchsorted(strings, own)])))
-        n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ((),) * 4
-        return pa.table(
-            {
-                "key": docs["key"],
-                "held_out": docs["held_out"],
-                "n_tokens": pa.array(n_tokens, pa.int64()),
-                "n_known": pa.array(n_known, pa.int64()),
-                "train_tokens": pa.array([train_tokens] * len(rows), pa.int64()),
-                "base_score": pa.array(base, pa.float64()),
-                "score": pa.array(score, pa.float64()),
-            }
-        )
+        del is_word, value, by_string
+        parts = []
+        for docs in small_batches(pa.ipc.open_stream(packed["docs"][0].as_buffer()), size=4 * PIECE):
+            texts = _lowered(docs)
+            tokens, rows = _tokens(texts)
+            seen = counts[pc.index_in(tokens, value_set=known).to_numpy()]
+            n_tokens = np.bincount(rows)
+            score = [sum(float(log_p[np.searchsorted(strings, np.sort(own))].sum()) for own in strings_of(text.as_py(), order)) for text in texts.cast(pa.binary())]
+            parts.append(
+                pa.table(
+                    {
+                        "key": docs["key"],
+                        "held_out": docs["held_out"],
+                        "n_tokens": pa.array(n_tokens, pa.int64()),
+                        "n_known": pa.array(np.bincount(rows, seen > 0).astype(np.int64)),
+                        "train_tokens": pa.array(np.full(len(texts), train_tokens), pa.int64()),
+                        "base_score": pa.array(np.bincount(rows, np.log10(seen + 1)) - n_tokens * np.log10(train_tokens + vocabulary + 1)),
+                        "score": pa.array(score, pa.float64()),
+                    }
+                )
+            )
+            del texts, tokens, rows, seen
+            pa.default_memory_pool().release_unused()
+        return pa.concat_tables(parts)
 
     return scored
 
 
-def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", order: int = 5, block_bytes: int = 32 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", order: int = 5, block_bytes: int = 32 << 20, block_items: int = 2 << 20) -> DataFrame:
     """Score every whole text by a model of the texts that are not ``held_out``.
 
     ``score`` is the log10 probability of the text, with ASCII letters
@@ -211,11 +260,13 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     their own frequency with one added, ``n_tokens`` their number, ``n_known``
     how many of them the training texts contain, ``train_tokens`` the number
     there.  A null or empty text is just its end.  ``order`` is from 3 to 6.
+    A block of documents ends with ``block_bytes`` of text or ``block_items``
+    distinct words and strings, which bounds what a task holds.
     """
     if not 3 <= order <= 6:
         raise ValueError("order must be from 3 to 6")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    listed = stored(rows.mapInArrow(_blocks(order, block_bytes), "block long, docs binary, word binary, string long, n long"), "block-contents", "zstd")
+    listed = stored(rows.mapInArrow(_blocks(order, block_bytes, block_items), "block long, docs binary, word binary, string long, n long"), "block-contents", "zstd")
     texts, listed = listed.where("docs is not null").select(F.col("block").alias("text_block"), "docs"), listed.where("docs is null").drop("docs")
     blocks = texts.select("text_block").count()
 
@@ -227,8 +278,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         pairs[r["pair"] >> 8, r["pair"] & 0xFF] = r["n"]
 
     def predicted(group: pa.Table) -> pa.Table:
-        group = group.sort_by("string")
-        values = code_lengths(group["string"].to_numpy().astype(np.uint64), group["n"].to_numpy(), pairs, order)
+        values = code_lengths_by_context(group["string"].to_numpy().view(np.uint64), group["n"].to_numpy(), pairs, order)
         return pa.table({"string": group["string"], "value": pa.array(values)})
 
     # All strings with the same two bytes before the last meet in one part.

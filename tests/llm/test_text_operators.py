@@ -3,10 +3,12 @@
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -135,6 +137,37 @@ def test_language_model_takes_odd_and_empty_tables(odd, empty):
     assert language_model.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_language_model_does_not_depend_on_the_size_of_blocks(spark, odd):
+    def scores(**limits):
+        rows = language_model.score_documents(odd, F.col("doc_id") == 5, **limits).collect()
+        return sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in rows)
+
+    assert scores() == scores(block_items=1)
+
+
+def test_language_model_predicts_the_same_in_small_groups_of_contexts():
+    text = prose(7, 3000).encode()
+    strings, counts = np.unique(np.concatenate(list(language_model.strings_of(text, 5, most=1000))), return_counts=True)
+    assert counts.sum() == len(text) + 1
+    pairs = np.zeros((256, 256))
+    np.add.at(pairs, ((strings >> np.uint64(8) & np.uint64(0xFF)).astype(int), (strings & np.uint64(0xFF)).astype(int)), counts)
+    mixed = np.random.default_rng(1).permutation(len(strings))
+    one, many = (language_model.code_lengths_by_context(strings[mixed], counts[mixed], pairs, 5, most) for most in (1 << 19, 10))
+    assert np.allclose(one, many) and (one < 0).any()
+
+
+def test_language_model_lists_a_long_text_in_little_memory():
+    text = prose(8, 2000) * 1000
+    docs = pa.RecordBatch.from_pydict({"key": [1], "text": [text], "held_out": [False]})
+    tracemalloc.start()
+    block = language_model.TextBlock(5)
+    block.add(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert block.counts.sum() == len(text) + 1
+    assert peak < 10 * len(text)  # all strings at once would be 8 bytes for each byte of text, several times over
+
+
 def test_shards_hold_every_row_once_in_a_stable_random_order(spark, odd, empty):
     docs = documents(spark, [(i, prose(i, 5)) for i in range(500)]).unionByName(odd)
 

Repair a warehouse with one comparison for folder and database (warehouse_cycle)

Symptom: a repair read the source and all stored rows four times for each table.
Evidence: with 4.75 million order lines, four jobs of the repair read 9,514,692 rows each and wrote 106 MB of shuffle data; the pair for the database returned the same rows as the pair for the folder.
Fix: the deltas of folder and database are compared first. If they are alike, one comparison with the source serves both; if not, each is compared on its own as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1764 -> 1525 s, shuffle 5.29 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 7.93 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6982 -> 4532 s, shuffle 33.75 -> 23.20 GB, spill 0.83 -> 0.49 GB, read 72.48 -> 46.82 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1637 -> 1262 s, shuffle 5.10 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 7.77 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,28 +31,38 @@ from salesmart.tables import SalesTables
 RUN_SUMMARY = "table_name string, mark date, rows_appended bigint, rows_stored bigint"
 
 
-def missing_rows(source: DataFrame, stored: DataFrame, cursor: str = "created_date") -> DataFrame:
-    """The rows of ``source`` that ``stored`` lacks, as bags: a row twice in the source and once stored is lacking once.
+def _day(df: DataFrame, cursor: str) -> Column:
+    return utc_day(cursor) if isinstance(df.schema[cursor].dataType, T.TimestampType) else F.col(cursor).cast("date")
+
 
-    Rows are first summed up by day of ``cursor``: their number and two sums
-    of row hashes.  Only the days on which the two tables differ are compared
-    row by row, so a table that lacks a few late rows is not shuffled whole.
+def differing_days(source: DataFrame, stored: DataFrame, cursor: str = "created_date") -> DataFrame:
+    """The days of ``cursor`` on which two tables do not hold the same bag of rows.
+
+    Each day is summed up by its number of rows and two sums of row hashes.
+    The result has one row for each calendar day at most, whatever the size of
+    the tables, and is computed once.
     """
-    day = utc_day(cursor) if isinstance(source.schema[cursor].dataType, T.TimestampType) else F.col(cursor).cast("date")
 
     def days(df: DataFrame, sign: int) -> DataFrame:
         hashes = [F.xxhash64(F.lit(seed), *source.columns).cast("decimal(20,0)") for seed in (0, 1)]
-        return df.select(day.alias("day"), F.lit(sign).alias("n"), *((h * sign).alias(f"h{i}") for i, h in enumerate(hashes)))
+        return df.select(_day(source, cursor).alias("day"), F.lit(sign).alias("n"), *((h * sign).alias(f"h{i}") for i, h in enumerate(hashes)))
 
-    differing = (
+    return fix(
         days(source, 1).unionByName(days(stored, -1)).groupBy("day").agg(F.sum("n").alias("n"), F.sum("h0").alias("h0"), F.sum("h1").alias("h1"))
         .where("n <> 0 OR h0 <> 0 OR h1 <> 0").select("day")
     )
-    # One row for each calendar day at most, which is small whatever the tables' size.
-    differing = F.broadcast(fix(differing))
+
+
+def missing_rows(source: DataFrame, stored: DataFrame, cursor: str = "created_date") -> DataFrame:
+    """The rows of ``source`` that ``stored`` lacks, as bags: a row twice in the source and once stored is lacking once.
+
+    Only the days on which the two tables differ are compared row by row, so a
+    table that lacks a few late rows is not shuffled whole.
+    """
+    differing = F.broadcast(differing_days(source, stored, cursor))
 
     def on_those_days(df: DataFrame) -> DataFrame:
-        return df.join(differing, day.eqNullSafe(differing["day"]), "left_semi")
+        return df.join(differing, _day(source, cursor).eqNullSafe(differing["day"]), "left_semi")
 
     return on_those_days(source).exceptAll(on_those_days(stored.select(*source.columns)))
 
@@ -114,14 +124,19 @@ class Warehouse:
         """Append what the loads missed, so that the stored rows equal the source rows.
 
         Late rows carry dates before the mark and some rows have no date, so
-        no mark finds them.  Folder and database are compared on their own:
-        one that an interrupted load left behind catches up as well.
+        no mark finds them.  The source is compared once when folder and
+        database hold the same deltas; one that an interrupted load left
+        behind is compared on its own and catches up as well.
         """
         def lacking(spec: LoadSpec, source: DataFrame, _snapshot: DataFrame):
-            spark, appended = source.sparkSession, {}
-            for sink in self._sinks(spec.table):
-                have = self._with_snapshot(spark, spec.table, sink, source.schema)
-                rows = fix(source if have is None else missing_rows(source, have))
+            spark, sinks = source.sparkSession, self._sinks(spec.table)
+            deltas = [sink.read(spark, source.schema) for sink in sinks]
+            alike = all(d is None for d in deltas) or all(d is not None for d in deltas) and differing_days(*deltas).isEmpty()
+            rows, appended = None, {}
+            for sink in sinks:
+                if rows is None or not alike:
+                    have = self._with_snapshot(spark, spec.table, sink, source.schema)
+                    rows = fix(source if have is None else missing_rows(source, have))
                 appended[isinstance(sink, ParquetFolder)] = rows.count()
                 sink.append(rows)
             return None, appended[True]

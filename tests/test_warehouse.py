@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import loads, reports
+from salesmart.plans import warehouse as plans
 from salesmart.plans.warehouse import Warehouse, missing_rows
 from salesmart.sources import ParquetFolder
 from salesmart.tables import read_tables
@@ -66,6 +67,27 @@ def test_runs_start_from_what_is_stored(spark, scratch):
         assert bag(folder) == bag(database.select(*folder.columns))
 
 
+def test_repair_compares_the_source_once_unless_folder_and_database_differ(spark, scratch, monkeypatch):
+    compared = []
+    monkeypatch.setattr(plans, "missing_rows", lambda *args: compared.append(args) or missing_rows(*args))
+    schema = "cust_id long, cust_name string, salesman_id long, created_date date"
+    day = date(2001, 1, 1)
+    # Made-up customers: a repeated row, rows without a date or a name, and a late row.
+    source = spark.createDataFrame([(1, "a", 1, day), (2, None, None, None), (2, None, None, None), (3, "c", 1, day), (4, "d", 1, RUN)], schema)
+    warehouse(scratch).take_snapshot({"customers": source.where("cust_id = 1")})
+    warehouse(scratch).load({"customers": source})
+    assert summary(warehouse(scratch).repair({"customers": source})) == {"customers": (None, 3, 5)}
+    assert len(compared) == 1
+
+    more = source.unionByName(spark.createDataFrame([(5, None, 2, None), (5, None, 2, None)], schema))
+    ParquetFolder(f"{scratch}/customers_filtered").append(more.where("cust_id = 5").limit(1))  # the database lacks this row
+    assert summary(warehouse(scratch).repair({"customers": more}))["customers"][2] == 7
+    assert len(compared) == 3
+    for part in ("", "database/"):
+        held = ParquetFolder(f"{scratch}/{part}customers_filtered").read(spark, more.schema)
+        assert bag(held) == bag(more.where("cust_id > 1"))
+
+
 def test_reports_read_the_stored_tables_alone(spark, scratch):
     t = read_tables(spark, data_dir("odd"))
     early = {n: loads.snapshot_of(df, datetime(2023, 1, 1, tzinfo=timezone.utc)) for n, df in t.as_dict().items()}

Add up row hashes as long integers when tables are compared (warehouse_cycle)

Symptom: finding the days on which source and stored rows differ took more CPU time than comparing the rows themselves.
Evidence: over 9.5 million order lines the sums by day took 28.5 executor CPU seconds, the comparison row by row 15.3. The hashes were added up as decimals of 30 digits.
Fix: each hash is added up as two signed halves in long integers; all 128 bits still take part.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1764 -> 1525 s, shuffle 5.29 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 7.93 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6982 -> 4532 s, shuffle 33.75 -> 23.20 GB, spill 0.83 -> 0.49 GB, read 72.48 -> 46.82 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1637 -> 1262 s, shuffle 5.10 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 7.77 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -38,19 +38,20 @@ def _day(df: DataFrame, cursor: str) -> Column:
 def differing_days(source: DataFrame, stored: DataFrame, cursor: str = "created_date") -> DataFrame:
     """The days of ``cursor`` on which two tables do not hold the same bag of rows.
 
-    Each day is summed up by its number of rows and two sums of row hashes.
-    The result has one row for each calendar day at most, whatever the size of
-    the tables, and is computed once.
+    Each day is summed up by its number of rows and the sums of the halves of
+    two row hashes; halves with a sign stay small when they are added up as
+    long integers.  The result has one row for each calendar day at most,
+    whatever the size of the tables, and is computed once.
     """
 
     def days(df: DataFrame, sign: int) -> DataFrame:
-        hashes = [F.xxhash64(F.lit(seed), *source.columns).cast("decimal(20,0)") for seed in (0, 1)]
-        return df.select(_day(source, cursor).alias("day"), F.lit(sign).alias("n"), *((h * sign).alias(f"h{i}") for i, h in enumerate(hashes)))
+        hashes = [F.xxhash64(F.lit(seed), *source.columns) for seed in (0, 1)]
+        halves = [half for h in hashes for half in (F.shiftright(h, 32), F.shiftright(F.shiftleft(h, 32), 32))]
+        return df.select(_day(source, cursor).alias("day"), F.lit(sign).alias("n"), *((half * sign).alias(f"h{i}") for i, half in enumerate(halves)))
 
-    return fix(
-        days(source, 1).unionByName(days(stored, -1)).groupBy("day").agg(F.sum("n").alias("n"), F.sum("h0").alias("h0"), F.sum("h1").alias("h1"))
-        .where("n <> 0 OR h0 <> 0 OR h1 <> 0").select("day")
-    )
+    sums = ("n", "h0", "h1", "h2", "h3")
+    by_day = days(source, 1).unionByName(days(stored, -1)).groupBy("day").agg(*(F.sum(c).alias(c) for c in sums))
+    return fix(by_day.where(" OR ".join(f"{c} <> 0" for c in sums)).select("day"))
 
 
 def missing_rows(source: DataFrame, stored: DataFrame, cursor: str = "created_date") -> DataFrame:

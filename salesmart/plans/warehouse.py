Read the snapshot once for each load (warehouse_cycle)

Symptom: each load read the stored rows of a table twice, for the greatest date and for their number.
Evidence: with 4.2 million order lines in the snapshot, each of three loads read 4.2 million rows for the date and 4.4 to 4.8 million for the number.
Fix: one pass over the snapshot gives both; after the load only the appended rows are counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1764 -> 1525 s, shuffle 5.29 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 7.93 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6982 -> 4532 s, shuffle 33.75 -> 23.20 GB, spill 0.83 -> 0.49 GB, read 72.48 -> 46.82 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1637 -> 1262 s, shuffle 5.10 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 7.77 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -115,9 +115,13 @@ class Warehouse:
         nothing is stored.
         """
         def new_rows(spec: LoadSpec, source: DataFrame, snapshot: DataFrame):
-            on_empty = "all" if snapshot.isEmpty() else "dated"
-            result = incremental_load(source, snapshot, self._sinks(spec.table), table=spec.table, on_empty=on_empty)
-            return result.mark, result.rows_appended
+            spark, sinks = source.sparkSession, self._sinks(spec.table)
+            # The snapshot is read once, for its greatest date and its size.
+            latest, held = snapshot.agg(F.max("created_date"), F.count(F.lit(1))).first()
+            dates = spark.range(0, 1, 1, 1).select(F.lit(latest).cast(source.schema["created_date"].dataType).alias("created_date"))
+            result = incremental_load(source, dates, sinks, table=spec.table, on_empty="dated" if held else "all")
+            deltas = next(s for s in sinks if isinstance(s, ParquetFolder)).read(spark, source.schema)
+            return result.mark, result.rows_appended, held + deltas.count()
 
         return self._run(sources, new_rows)
 
@@ -140,12 +144,15 @@ class Warehouse:
                     rows = fix(source if have is None else missing_rows(source, have))
                 appended[isinstance(sink, ParquetFolder)] = rows.count()
                 sink.append(rows)
-            return None, appended[True]
+            return None, appended[True], self.stored(spark, spec.table).count()
 
         return self._run(sources, lacking)
 
     def _run(self, sources: dict[str, DataFrame], step: Callable) -> DataFrame:
-        """One step for every table in load order; the first failure stops the run and keeps earlier tables' rows."""
+        """One step for every table in load order; the first failure stops the run and keeps earlier tables' rows.
+
+        A step returns its mark, the rows that it appended and the rows stored after it.
+        """
         require_columns(sources)
         spark = next(iter(sources.values())).sparkSession
         summary = []
@@ -153,8 +160,7 @@ class Warehouse:
             if spec.table in sources:
                 source = sources[spec.table]
                 snapshot = self._snapshot(spec.table).read(spark, source.schema)
-                mark, appended = step(spec, source, source.limit(0) if snapshot is None else snapshot)
-                summary.append((spec.table, mark, appended, self.stored(spark, spec.table).count()))
+                summary.append((spec.table, *step(spec, source, source.limit(0) if snapshot is None else snapshot)))
         return spark.createDataFrame(summary, RUN_SUMMARY)
 
     def publish(self, spark: SparkSession, run_date: date) -> DataFrame:

@@ -67,6 +67,16 @@ def test_runs_start_from_what_is_stored(spark, scratch):
         assert bag(folder) == bag(database.select(*folder.columns))
 
 
+def test_load_counts_stored_rows_without_reading_them_all_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(Warehouse, "stored", None)
+    day = date(2001, 1, 1)
+    source = spark.createDataFrame([(1, "a", 1, None), (1, "a", 1, None), (2, "b", 1, day)], "cust_id long, cust_name string, salesman_id long, created_date date")
+    assert summary(warehouse(scratch).load({"customers": source})) == {"customers": (None, 3, 3)}
+    other = f"{scratch}/other"
+    warehouse(other).take_snapshot({"customers": source.where("created_date IS NULL")})
+    assert summary(warehouse(other).load({"customers": source})) == {"customers": (None, 1, 3)}
+
+
 def test_repair_compares_the_source_once_unless_folder_and_database_differ(spark, scratch, monkeypatch):
     compared = []
     monkeypatch.setattr(plans, "missing_rows", lambda *args: compared.append(args) or missing_rows(*args))

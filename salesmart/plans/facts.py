Join lines, orders and customers once for the published reports (warehouse_cycle)

Symptom: three reports each joined the order totals with the orders and added them up by customer.
Evidence: with 1.1 million orders, each of these reports read all orders and wrote 29 to 39 MB of shuffle data, twice in warehouse_cycle: 210 of its 470 MB.
Fix: the totals for each customer are stored once, as the totals for each order and item already are, and all three reports start from them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1764 -> 1525 s, shuffle 5.29 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 7.93 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6982 -> 4532 s, shuffle 33.75 -> 23.20 GB, spill 0.83 -> 0.49 GB, read 72.48 -> 46.82 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1637 -> 1262 s, shuffle 5.10 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 7.77 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -71,6 +71,8 @@ def order_facts(tables: SalesTables, order_filter=None) -> DataFrame:
 
 def customer_facts(tables: SalesTables, order_filter=None) -> DataFrame:
     """Per non-NULL ``cust_id`` of an order: lines, priced lines and revenue."""
+    if order_filter is None and "customer_facts" in tables.shared:
+        return tables.shared["customer_facts"]
     return (
         order_facts(tables, order_filter)
         .where(F.col("cust_id").isNotNull())
@@ -95,13 +97,15 @@ def salesperson_facts(tables: SalesTables, order_filter=None) -> DataFrame:
 
 
 def share_line_aggregates(t: SalesTables) -> SalesTables:
-    """Compute the per-order and per-item line aggregates once for several reports.
+    """Compute the line aggregates per order, item and customer once for several reports.
 
     Each report prunes the aggregate to the columns it needs, so separate
-    reports never share a scan of the order lines on their own.  Storing both
-    aggregates in the checkpoint folder turns one scan of the lines for each
-    report into one for each aggregate, and a lost executor costs a re-read.
+    reports never share a scan of the order lines, or their join with the
+    orders, on their own.  Storing the aggregates in the checkpoint folder
+    turns one scan of the lines for each report into one for each aggregate,
+    and a lost executor costs a re-read.
     """
-    if "lines_per_order" in t.shared:
+    if "customer_facts" in t.shared:
         return t
-    return t.with_shared(lines_per_order=fix(lines_per_order(t)), lines_per_item=fix(lines_per_item(t)))
+    t = t.with_shared(lines_per_order=fix(lines_per_order(t)), lines_per_item=fix(lines_per_item(t)))
+    return t.with_shared(customer_facts=fix(customer_facts(t)))

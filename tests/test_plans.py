@@ -9,6 +9,7 @@ import pytest
 
 from salesmart.operators.marks import rows_after
 from salesmart.plans import analytics, quality, reports
+from salesmart.plans.facts import share_line_aggregates
 from salesmart.tables import read_tables
 from tests.conftest import data_dir
 
@@ -47,6 +48,16 @@ def test_commission_aggregates_lines_before_joining(spark):
     assert "HashAggregate" in text[scan : scan + 2000]
 
 
+def test_customer_reports_share_the_join_of_lines_and_orders(spark):
+    t = read_tables(spark, data_dir("sf0.01"))
+    t.as_dict()
+    shared = share_line_aggregates(t)
+    for build in (reports.customer_order_count, reports.customer_order_total, reports.salesperson_commission):
+        text = plan(build(shared, RUN))
+        assert "customers.parquet" in text and "order_headers.parquet" not in text and "order_details.parquet" not in text
+        assert sorted(build(shared, RUN).collect()) == sorted(build(t, RUN).collect())
+
+
 LIBRARY_QUERIES = {
     **{spec.name: (lambda t, s=spec: s.build(t, RUN)) for spec in reports.REPORTS},
     "customer_monthly_orders": analytics.customer_monthly_orders,

@@ -167,10 +167,10 @@ def dedup_lines(stream: DataFrame, sink_folder: str, checkpoint: str, available_
     def write(batch: DataFrame, batch_id: int) -> None:
         month = F.coalesce(F.date_format(utc_day("inserted_at"), "yyyy-MM"), F.lit("none"))
         rows = batch.distinct().withColumn("inserted_month", month)
-        times = F.unix_micros("inserted_at")
-        first, last, earliest, latest = batch.agg(F.min(month), F.max(month), F.min(times), F.max(times)).first()
         stored = sink.read(batch.sparkSession, stored_schema)
-        if stored is not None and first is not None:
+        if stored is not None:  # else there is nothing to compare with, and the batch is read only once
+            times = F.unix_micros("inserted_at")
+            first, last, earliest, latest = batch.agg(F.min(month), F.max(month), F.min(times), F.max(times)).first()
             inserted = F.col("inserted_at")
             same_time = inserted.isNull() if earliest is None else inserted.isNull() | inserted.between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
             seen = stored.where(F.col("inserted_month").between(first, last) & same_time).select(*[F.col(c).alias(f"seen_{c}") for c in columns])

@@ -7,7 +7,7 @@ from salesmart.plans import analytics, reports
 from salesmart.streaming.jobs import ITEM_TOTALS, SALESPERSON_TOTALS, current_totals, with_commission, with_owner
 from salesmart.tables import read_tables
 from tests.conftest import data_dir
-from datetime import date
+from datetime import date, datetime
 
 
 def land(df, folder, pieces):
@@ -86,6 +86,22 @@ def test_dedup_keeps_one_row_per_set_of_copies(spark, scratch):
     assert same_bag(spark.read.parquet(sink).select(*lines.columns), lines.distinct())
 
 
+def test_dedup_reads_a_batch_once_when_nothing_is_stored(spark, scratch):
+    # Made-up lines: copies in the same and in a later batch, with and without values.
+    schema = "order_id long, item_id long, inserted_at timestamp"
+    at = datetime(2001, 1, 1, 12)
+    lines = spark.createDataFrame([(1, 1, at), (1, 1, at), (None, None, at), (None, None, at), (2, None, None), (2, None, None)], schema).coalesce(1)
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    rows_read = []
+    for _ in range(2):
+        append_files(lines, landing)
+        query = streaming.dedup_lines(streaming.read_file_stream(spark, landing, lines.schema), sink, ckpt)
+        query.awaitTermination()
+        rows_read += [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    assert rows_read[0] == 6
+    assert same_bag(spark.read.parquet(sink).select(*lines.columns), lines.distinct())
+
+
 def test_quarantine_splits_every_row_once(spark, scratch):
     ship_to = read_tables(spark, data_dir("odd")).ship_to
     landing = f"{scratch}/landing"
